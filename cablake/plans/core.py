@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cablake.functions import calendar_date, duration_seconds, exact_pct, money_sum, trip_cost
 from cablake.operators.enrich import attach_zones
+from cablake.plans.reference_sql import ENRICHED_CTE, exact_pct as _pct_sql, money_sum as _sum_sql
 
 ENRICHED_VIEW = "yellow_taxi_zone_view"
 
@@ -103,6 +104,44 @@ def time_taken_seconds(df: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL for each question, over the raw tables.
+ENRICH_TRIPS_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
+
+DAILY_DROPOFFS_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT CAST(tpep_dropoff_datetime AS DATE) AS day_of_month, dolocationid AS DOLocationID,
+       COUNT(*) AS num_of_drops, MAX(total_amount) AS highest_fee_of_day,
+       MAX(passenger_count) AS highest_passenger_count_of_day
+FROM enriched GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST
+"""
+
+PICKUP_BOROUGHS_SQL = f"WITH {ENRICHED_CTE} SELECT DISTINCT PUBorough FROM enriched"
+
+DAILY_BOROUGH_REVENUE_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date, PUBorough, {_sum_sql('total_amount')} AS total_revenue
+FROM enriched GROUP BY 1, 2 ORDER BY total_revenue DESC NULLS FIRST
+"""
+
+DAILY_TRIP_SHARE_SQL = f"""
+WITH {ENRICHED_CTE},
+per_day AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS date, COUNT(*) AS trips_count FROM enriched GROUP BY 1)
+SELECT date, trips_count, {_pct_sql('trips_count', '(SELECT COUNT(*) FROM enriched)')} AS perc_trips
+FROM per_day ORDER BY trips_count DESC
+"""
+
+TIPS_ABOVE_COST_SQL = f"""
+WITH {ENRICHED_CTE},
+tips AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+         tpep_dropoff_datetime - tpep_pickup_datetime AS time_taken,
+         trip_distance, tip_amount, total_amount,
+         CAST(ROUND(CAST(total_amount - tip_amount AS DECIMAL(38,9)), 2) AS DECIMAL(38,2)) AS trip_cost
+  FROM enriched)
+SELECT * FROM tips WHERE tip_amount > trip_cost AND total_amount > 0
+ORDER BY trip_date ASC NULLS LAST, tip_amount DESC
+"""
+
 __all__ = [
     "ENRICHED_VIEW", "enrich_trips", "daily_dropoffs", "pickup_boroughs", "daily_borough_revenue",
     "daily_trip_share", "tips_above_cost", "preview_rows", "time_taken_seconds", "duration_seconds",
