@@ -26,6 +26,7 @@ def spark(scratch: str) -> SparkSession:
         .appName("cablake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
