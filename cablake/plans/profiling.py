@@ -46,30 +46,43 @@ def _distinct_key(f: T.StructField) -> Column:
 
 def table_statistics(df: DataFrame) -> DataFrame:
     """Per column: row count, NULL count, exact distinct count of non-NULL
-    values, and smallest and largest value as text."""
+    values, and smallest and largest value as text.
+
+    Counts, minima and maxima are one aggregate.  Distinct counts come from one
+    narrow pass: every non-NULL value becomes a (column, value text) pair --
+    the text of a value is unique to it once -0.0 is folded into 0.0 -- and two
+    hash aggregates count the distinct pairs per column, combining repeats
+    map-side before each shuffle."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs += [
             F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(_distinct_key(f)).alias(f"_d{i}"),
             F.min(c).cast("string").alias(f"_min{i}"),
             F.max(c).cast("string").alias(f"_max{i}"),
         ]
-    stats = df.agg(*aggs)
-    structs = [
+    basic = df.agg(*aggs)
+    basic_rows = _rows_per_column(basic, [
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.col("_rows").alias("row_count"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_d{i}").cast("long").alias("distinct_count"),
             F.col(f"_min{i}").alias("min_value"),
             F.col(f"_max{i}").alias("max_value"),
         )
         for i, f in enumerate(fields)
-    ]
-    return _rows_per_column(stats, structs)
+    ])
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), _distinct_key(f).cast("string").alias("_v")) for i, f in enumerate(fields)
+    ])).alias("_p")).select("_p._i", "_p._v").where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return basic_rows.join(distinct, "_i", "left").select(
+        "column_name", "row_count", "null_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        "min_value", "max_value",
+    )
 
 
 def load_audit(trips: DataFrame, batch_rows: int = LOAD_BATCH_ROWS) -> DataFrame:
