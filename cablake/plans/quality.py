@@ -300,19 +300,53 @@ _BAD_TIME_SQL = " OR ".join(_bad_time(i) for i in _TIME_POSITIONS)
 _BAD_NUMBER_SQL = " OR ".join([_bad_int(i) for i in _INT_POSITIONS] + [_bad_double(i) for i in _DOUBLE_POSITIONS]
                               + [f"(n = 19 AND {_bad_double(19)})"])
 
-QUARANTINE_CSV_LINES_SQL = f"""
-WITH l AS (SELECT DISTINCT file_name, line_no, line FROM trip_csv_lines),
+_CSV_CLASSIFIED_CTES = f"""
+l AS (SELECT DISTINCT file_name, line_no, line FROM trip_csv_lines),
 f AS (SELECT file_name, MAX(line_no) AS last, MAX(CASE WHEN line_no = 1 THEN line END) AS header FROM l GROUP BY 1),
 k AS (SELECT file_name, last,
              CASE WHEN string_split(lower(trim(header)), ',') = string_split('{_STD}', ',') THEN 18
                   WHEN string_split(lower(trim(header)), ',') = string_split('{_STD},airport_fee', ',') THEN 19
                   ELSE 0 END AS n FROM f),
 x AS (SELECT l.*, k.n, k.last, string_split(l.line, ',') AS fs FROM l JOIN k USING (file_name)),
-r AS (SELECT file_name, line_no, line,
+r AS (SELECT file_name, line_no, line, n, last, fs,
              CASE WHEN n = 0 THEN 'not_trip_file'
                   WHEN line_no = 1 OR (line_no = last AND line = '') THEN NULL
                   WHEN len(fs) <> n THEN 'field_count'
                   WHEN {_BAD_TIME_SQL} THEN 'bad_time'
-                  WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END AS reason FROM x)
+                  WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END AS reason FROM x)"""
+
+QUARANTINE_CSV_LINES_SQL = f"""
+WITH {_CSV_CLASSIFIED_CTES}
 SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL
 """
+
+
+def _typed_csv_field(i: int) -> str:
+    name, dtype = TRIP_FIELDS[i - 1]
+    f = f"NULLIF(fs[{i}], '')"
+    kind = dtype.simpleString()
+    if name in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        return f"strptime({f}, '%Y-%m-%d %H:%M:%S') AS {name}"
+    if kind in ("int", "bigint"):
+        return f"CAST(regexp_extract({f}, '^[+-]?[0-9]+') AS {'INTEGER' if kind == 'int' else 'BIGINT'}) AS {name}"
+    if kind == "double":
+        return f"CAST({f} AS DOUBLE) AS {name}"
+    return f"{f} AS {name}"
+
+
+# Typed rows of the CSV files whose every data line is valid.
+CSV_LOADED_TRIPS_CTE = f"""{_CSV_CLASSIFIED_CTES},
+bad AS (SELECT DISTINCT file_name FROM r WHERE reason IS NOT NULL),
+loaded AS (
+  SELECT CAST(line_no - 2 AS BIGINT) AS index, file_name AS source_file,
+         {", ".join(_typed_csv_field(i) for i in range(1, 19))},
+         CASE WHEN n = 19 THEN CAST(NULLIF(fs[19], '') AS DOUBLE) END AS airport_fee,
+         NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}})', 1), '') AS source_month
+  FROM r WHERE n > 0 AND line_no > 1 AND NOT (line_no = last AND line = '')
+         AND file_name NOT IN (SELECT file_name FROM bad))"""
+
+_TRIP_COLUMN_LIST = ", ".join(n for n, _ in TRIP_FIELDS)
+
+LOAD_CSV_TO_LAKE_SQL = f"WITH {CSV_LOADED_TRIPS_CTE} SELECT {_TRIP_COLUMN_LIST}, source_file, source_month FROM loaded"
+
+LOAD_CSV_TO_JDBC_SQL = f"WITH {CSV_LOADED_TRIPS_CTE} SELECT index, source_file, {_TRIP_COLUMN_LIST} FROM loaded"
