@@ -70,3 +70,14 @@ def new_work_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table name."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder below the
+    session's checkpoint folder (shared storage on a cluster) and return it
+    read back.  This cuts the lineage like ``checkpoint()``, but stores
+    compressed columns written by the vectorised Parquet writer, which is far
+    cheaper for wide rows than serialising them."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/cablake-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

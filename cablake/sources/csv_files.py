@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cablake.runtime import broadcast_if_small, materialize
 from cablake.schemas import SOURCED_TRIP_SCHEMA, conform
 from cablake.sources.csv_lines import parse_csv_lines
 
@@ -34,7 +35,7 @@ def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
         F.sum("_n").over(Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    splits = splits.select("_path", "_split", "_first", before.alias("_before"))
+    splits = broadcast_if_small(splits.select("_path", "_split", "_first", before.alias("_before")))
     return raw.join(splits, ["_path", "_split"]).select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
@@ -44,8 +45,11 @@ def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_trip_csv(spark: SparkSession, *paths: str):
     """Typed trip rows of the valid trip CSV files among ``paths``, the rejected
-    files with their reasons, and the lines that cannot be loaded."""
-    return parse_csv_lines(read_csv_lines(spark, *paths))
+    files with their reasons, and the lines that cannot be loaded.  The
+    numbered lines are written once to the session's checkpoint folder, so the
+    text is read and numbered a single time however many results are taken
+    from it."""
+    return parse_csv_lines(materialize(read_csv_lines(spark, *paths), "csv-lines"))
 
 
 def csv_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:

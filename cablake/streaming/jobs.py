@@ -173,7 +173,7 @@ def stream_csv_ingest(spark: SparkSession, source_dir: str, lake_path: str, quar
     lines = read_stream(spark, source_dir, CSV_LINE_SCHEMA, files_per_batch)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        trips, rejected, quarantine = parse_csv_lines(batch)
+        trips, rejected, quarantine = parse_csv_lines(batch, materialize=False)
         (trips.select(*TRIP_COLUMNS, "source_file", "source_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_month", "source_file").parquet(lake_path))
