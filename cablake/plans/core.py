@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cablake.functions import calendar_date, duration_seconds, exact_pct, money_sum, trip_cost
+from cablake.functions import calendar_date, exact_pct, money_sum, trip_cost
 from cablake.operators.enrich import attach_zones
 from cablake.plans.reference_sql import ENRICHED_CTE, exact_pct as _pct_sql, money_sum as _sum_sql
 
@@ -144,5 +144,5 @@ ORDER BY trip_date ASC NULLS LAST, tip_amount DESC
 
 __all__ = [
     "ENRICHED_VIEW", "enrich_trips", "daily_dropoffs", "pickup_boroughs", "daily_borough_revenue",
-    "daily_trip_share", "tips_above_cost", "preview_rows", "time_taken_seconds", "duration_seconds",
+    "daily_trip_share", "tips_above_cost", "preview_rows", "time_taken_seconds",
 ]

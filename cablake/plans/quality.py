@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.functions import exact_money, money_sum, month_label, month_of_file, month_start
+from cablake.functions import money_sum, month_label, month_of_file, month_start
 from cablake.plans.reference_sql import money_sum as _msum
 from cablake.plans.reference_sql import source_month as _smonth
 from cablake.runtime import broadcast_if_small
@@ -43,17 +43,22 @@ def violations(trips: DataFrame, zones: DataFrame) -> DataFrame:
         trips.join(pu_ids, F.col("pulocationid") == F.col("_pu_known"), "left")
         .join(do_ids, F.col("dolocationid") == F.col("_do_known"), "left")
     )
-    parts = F.lit(0).cast("decimal(38,6)")
+    # Amounts in whole micro-dollars: exact long arithmetic per row (a metered
+    # amount has at most a few decimals), much cheaper than wide decimals.
+    def micros(c: str):
+        return F.round(F.col(c) * F.lit(1_000_000.0)).cast("long")
+
+    parts = F.lit(0).cast("long")
     for c in TOTAL_PARTS:
-        parts = parts + F.coalesce(exact_money(c), F.lit(0).cast("decimal(38,6)"))
-    total = exact_money("total_amount")
+        parts = parts + F.coalesce(micros(c), F.lit(0).cast("long"))
+    total = micros("total_amount")
     checks = {
         "null_time": F.col(PICK).isNull() | F.col(DROP).isNull(),
         "negative_duration": F.col(DROP) < F.col(PICK),
         "outside_month": month_label(PICK) != month_of_file("source_file"),
         "unknown_zone": F.col("_pu_known").isNull() | F.col("_do_known").isNull(),
         "negative_total": F.col("total_amount") < 0,
-        "total_mismatch": total.isNull() | (F.abs(total - parts) > F.lit(0.01).cast("decimal(10,2)")),
+        "total_mismatch": total.isNull() | (F.abs(total - parts) > F.lit(10_000)),
     }
     codes = F.array_compact(F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in RULES]))
     return x.select(*SOURCED_TRIP_SCHEMA.fieldNames(), codes.alias("violations"))

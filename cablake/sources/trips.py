@@ -8,7 +8,7 @@ file (a row dated outside its file's month stays in that month).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablake.functions.timekeys import month_of_file
@@ -36,20 +36,30 @@ def scan_sample(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
     """The first ``n`` rows of a Parquet source in stored order (files by
     path, rows by their place in the file), each with its 0-based position.
 
-    Only rows whose in-file index is below ``n`` can be among the first ``n``,
-    so the scan keeps at most ``n`` rows per file before ordering.
-    """
-    raw = spark.read.parquet(path)
-    cols = raw.columns
-    candidates = (
-        raw.select(
-            *cols,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
+    Files are taken in order from the source's file listing (metadata only)
+    and read one at a time until ``n`` rows are found, so a large table costs
+    one file's scan rather than a scan of everything; within a file only rows
+    whose index is below the rows still missing are kept."""
+    files = sorted(spark.read.parquet(path).inputFiles())
+    cols = spark.read.parquet(path).columns
+    parts: list[DataFrame] = []
+    found = 0
+    for f in files:
+        if found >= n:
+            break
+        need = n - found
+        part = (
+            spark.read.parquet(f)
+            .select(*cols, F.col("_metadata.row_index").alias("_row"))
+            .where(F.col("_row") < need)
+            .select((F.col("_row") + found).cast("long").alias("position"), *cols)
         )
-        .where(F.col("_row") < n)
-        .orderBy("_file", "_row")
-        .limit(n)
-    )
-    pos = F.row_number().over(Window.orderBy("_file", "_row")) - 1
-    return candidates.select(pos.cast("long").alias("position"), *cols)
+        got = part.count()
+        parts.append(part)
+        found += got
+    if not parts:
+        return spark.read.parquet(path).select(F.lit(None).cast("long").alias("position"), *cols).limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

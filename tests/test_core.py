@@ -172,3 +172,21 @@ def test_scan_sample_positions(spark):
     assert [r.position for r in got] == list(range(37))
     assert [r.vendorid for r in got] == [x["vendorid"] for x in first]
     assert [r.total_amount for r in got] == [x["total_amount"] for x in first]
+
+
+def test_scan_sample_spans_files_in_order(spark, scratch):
+    import tempfile
+    from cablake.sources.trips import scan_sample
+    from tests.builders import trip, trips_df
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    for name, count in [("a", 3), ("b", 5), ("c", 4)]:
+        trips_df(spark, [trip(trip_distance=float(i), source_file=name) for i in range(count)]).coalesce(1).write.parquet(
+            f"{folder}/{name}")
+    import glob
+    import shutil
+    flat = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    for name in ["a", "b", "c"]:
+        shutil.copy(glob.glob(f"{folder}/{name}/*.parquet")[0], f"{flat}/{name}.parquet")
+    got = sorted((r.position, r.source_file, r.trip_distance) for r in scan_sample(spark, flat, 6).collect())
+    assert got == [(0, "a", 0.0), (1, "a", 1.0), (2, "a", 2.0), (3, "b", 0.0), (4, "b", 1.0), (5, "b", 2.0)]
+    assert scan_sample(spark, flat, 100).count() == 12
