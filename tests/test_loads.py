@@ -162,3 +162,25 @@ def test_csv_to_jdbc_indexes(spark, scratch):
     per_file = out.groupBy("source_file").agg(F.min("index").alias("lo"), F.max("index").alias("hi"),
                                              F.count(F.lit(1)).alias("n")).collect()
     assert per_file and all(r.lo == 0 and r.hi == r.n - 1 for r in per_file)
+
+
+def test_create_table_append_and_parallel_read(spark, scratch):
+    url = jobs.embedded_database_url(fresh(scratch))
+    rows = read_trips(spark, tables("sf0.01")).select(*TRIP_SCHEMA.fieldNames())
+    jdbc.create_table(rows, url, "trips_probe")
+    assert jdbc.read_table(spark, url, "trips_probe").count() == 0
+    jdbc.write_table(rows, url, "trips_probe", mode="append")
+    jdbc.write_table(rows.limit(10), url, "trips_probe", mode="append")
+    parallel = jdbc.read_table_parallel(spark, url, "trips_probe", "pulocationid", partitions=4)
+    assert parallel.rdd.getNumPartitions() == 4
+    assert parallel.count() == rows.count() + 10
+
+
+def test_permanent_enriched_view(spark, scratch):
+    from cablake.plans import core as core_plans
+    from cablake.sinks.lake import create_enriched_view
+    work = fresh(scratch)
+    spark.read.parquet(f"{tables('odd')}/yellow_trips.parquet").write.option("path", f"{work}/t").saveAsTable("view_trips")
+    spark.read.parquet(f"{tables('odd')}/taxi_zones.parquet").write.option("path", f"{work}/z").saveAsTable("view_zones")
+    view = create_enriched_view(spark, "view_enriched", "view_trips", "view_zones")
+    assert_matches_sql(view, core_plans.ENRICH_TRIPS_SQL, tables("odd"))
