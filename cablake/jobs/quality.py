@@ -111,4 +111,8 @@ def failure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.failure_messages(_logs(spark, tables_dir))
 
 
+def file_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.file_arrival_delay(read_table(spark, tables_dir, "source_files"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n != "annotations"]

@@ -86,3 +86,7 @@ def weekday_hour_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.trip_distance_histogram(trips(spark, tables_dir))
+
+
+def refund_rate_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.refund_rate_by_vendor(trips(spark, tables_dir))

@@ -190,6 +190,30 @@ def source_file_check(fetches: DataFrame) -> DataFrame:
     )
 
 
+def file_arrival_delay(fetches: DataFrame) -> DataFrame:
+    """Per requested file: attempts, when the first usable copy arrived (status
+    200 and the format's signature), the hours from the end of the file's
+    month to that arrival, and the attempts that failed before it."""
+    fmt, magic = F.col("file_format"), F.lower(F.col("magic_hex"))
+    signature = F.coalesce(*[F.when(fmt == k, F.lit(v)) for k, v in FILE_SIGNATURES.items()])
+    usable = (F.col("http_status") == 200) & F.coalesce(magic.startswith(signature), F.lit(False))
+    g = fetches.groupBy("file_name", "source_month").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min(F.when(usable, F.col("requested_at"))).alias("first_usable_at"),
+    )
+    month_end = F.timestamp_add("MONTH", F.lit(1), month_start(F.col("source_month")))
+    with_first = fetches.join(g.select("file_name", "first_usable_at"), "file_name")
+    failed = with_first.groupBy("file_name").agg(
+        F.count(F.when(F.col("first_usable_at").isNull() | (F.col("requested_at") < F.col("first_usable_at")), 1))
+        .alias("failed_before_usable")
+    )
+    return g.join(failed, "file_name").select(
+        "file_name", "source_month", "attempts", "first_usable_at",
+        (F.timestamp_diff("SECOND", month_end, F.col("first_usable_at")) / 3600.0).alias("delay_hours"),
+        "failed_before_usable",
+    )
+
+
 def quarantine_csv_lines(lines: DataFrame) -> DataFrame:
     """Every raw CSV line that cannot be loaded, with its reason."""
     return quarantined_lines(lines)
@@ -355,3 +379,17 @@ _TRIP_COLUMN_LIST = ", ".join(n for n, _ in TRIP_FIELDS)
 LOAD_CSV_TO_LAKE_SQL = f"WITH {CSV_LOADED_TRIPS_CTE} SELECT {_TRIP_COLUMN_LIST}, source_file, source_month FROM loaded"
 
 LOAD_CSV_TO_JDBC_SQL = f"WITH {CSV_LOADED_TRIPS_CTE} SELECT index, source_file, {_TRIP_COLUMN_LIST} FROM loaded"
+
+FILE_ARRIVAL_DELAY_SQL = """
+WITH u AS (SELECT *, COALESCE(http_status = 200 AND ((file_format = 'parquet' AND starts_with(lower(magic_hex), '50415231'))
+                         OR (file_format = 'csv.gz' AND starts_with(lower(magic_hex), '1f8b'))), false) AS ok
+           FROM source_files),
+g AS (SELECT file_name, source_month, COUNT(*) AS attempts, MIN(requested_at) FILTER (WHERE ok) AS first_usable_at
+      FROM u GROUP BY 1, 2)
+SELECT g.file_name, g.source_month, g.attempts, g.first_usable_at,
+       date_diff('second', CAST(g.source_month || '-01' AS TIMESTAMP) + INTERVAL 1 MONTH, g.first_usable_at) / 3600.0
+         AS delay_hours,
+       (SELECT COUNT(*) FROM u WHERE u.file_name = g.file_name
+          AND (g.first_usable_at IS NULL OR u.requested_at < g.first_usable_at)) AS failed_before_usable
+FROM g
+"""

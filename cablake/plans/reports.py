@@ -323,6 +323,19 @@ def store_and_forward_share(trips: DataFrame) -> DataFrame:
     return g.withColumn("stored_pct", exact_pct(F.col("stored_first"), F.col("rows")))
 
 
+def refund_rate_by_vendor(trips: DataFrame) -> DataFrame:
+    """Per vendor and source month: trips, refund rows (negative total), the
+    refunds' share of trips and the refunded amount (a negative sum)."""
+    refund = F.col("total_amount") < 0
+    g = trips.groupBy("vendorid", month_of_file("source_file").alias("source_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(refund, 1)).alias("refunds"),
+        money_sum(F.when(refund, F.col("total_amount"))).alias("refunded_amount"),
+    )
+    return g.select("vendorid", "source_month", "trips", "refunds",
+                    exact_pct(F.col("refunds"), F.col("trips")).alias("refund_pct"), "refunded_amount")
+
+
 def weekday_hour_grid(trips: DataFrame) -> DataFrame:
     """Trips and mean distance per weekday (1 Monday .. 7 Sunday) and hour."""
     return (
@@ -502,3 +515,11 @@ WITH b AS (SELECT CAST(CASE WHEN trip_distance < 0 THEN -1 WHEN trip_distance >=
 g AS (SELECT bucket, COUNT(*) AS trips FROM b GROUP BY 1)
 SELECT bucket, trips, {_pct('trips', '(SELECT COUNT(*) FROM yellow_trips)')} AS share_pct FROM g
 """
+
+REFUND_RATE_BY_VENDOR_SQL = f"""
+WITH g AS (SELECT vendorid, {_smonth()} AS source_month, COUNT(*) AS trips,
+                  COUNT(*) FILTER (WHERE total_amount < 0) AS refunds,
+                  {_msum('CASE WHEN total_amount < 0 THEN total_amount END')} AS refunded_amount
+           FROM yellow_trips GROUP BY 1, 2)
+SELECT vendorid, source_month, trips, refunds, {_pct('refunds', 'trips')} AS refund_pct, refunded_amount FROM g
+"""
