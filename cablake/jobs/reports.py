@@ -90,3 +90,7 @@ def trip_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refund_rate_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.refund_rate_by_vendor(trips(spark, tables_dir))
+
+
+def monthly_route_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.monthly_route_growth(trips(spark, tables_dir))

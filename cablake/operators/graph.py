@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cablake.runtime import checkpoint_dir
 
-CHECK_EVERY = 10
+CHECK_EVERY = 3
 
 
 def _cut(df: DataFrame) -> DataFrame:

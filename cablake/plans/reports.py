@@ -336,6 +336,25 @@ def refund_rate_by_vendor(trips: DataFrame) -> DataFrame:
                     exact_pct(F.col("refunds"), F.col("trips")).alias("refund_pct"), "refunded_amount")
 
 
+def monthly_route_growth(trips: DataFrame) -> DataFrame:
+    """Trips per route (pickup zone to drop-off zone, both known) and pickup
+    month, against the calendar month before (NULL when the route had no
+    trips then), with the change in percent.  The comparison window runs over
+    one row per route and month."""
+    routed = trips.where(
+        F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull() & F.col(PICK).isNotNull()
+    )
+    g = routed.groupBy(
+        "pulocationid", "dolocationid", month_label(PICK).alias("pickup_month"),
+        (F.year(PICK) * 12 + F.month(PICK)).alias("_m"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    prev = F.sum("trips").over(Window.partitionBy("pulocationid", "dolocationid").orderBy("_m").rangeBetween(-1, -1))
+    return g.withColumn("prev_month_trips", prev).select(
+        "pulocationid", "dolocationid", "pickup_month", "trips", "prev_month_trips",
+        exact_ratio_pct(F.col("trips") - F.col("prev_month_trips"), F.col("prev_month_trips")).alias("change_pct"),
+    )
+
+
 def weekday_hour_grid(trips: DataFrame) -> DataFrame:
     """Trips and mean distance per weekday (1 Monday .. 7 Sunday) and hour."""
     return (
@@ -523,3 +542,15 @@ WITH g AS (SELECT vendorid, {_smonth()} AS source_month, COUNT(*) AS trips,
            FROM yellow_trips GROUP BY 1, 2)
 SELECT vendorid, source_month, trips, refunds, {_pct('refunds', 'trips')} AS refund_pct, refunded_amount FROM g
 """
+
+MONTHLY_ROUTE_GROWTH_SQL = """
+WITH g AS (SELECT pulocationid, dolocationid, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+                  year(tpep_pickup_datetime) * 12 + month(tpep_pickup_datetime) AS m, COUNT(*) AS trips
+           FROM yellow_trips
+           WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+           GROUP BY 1, 2, 3, 4)
+SELECT g.pulocationid, g.dolocationid, g.pickup_month, g.trips, p.trips AS prev_month_trips,
+       CAST(sign(g.trips - p.trips) * ((abs(g.trips - p.trips) * 20000 + p.trips) // (2 * p.trips)) / 100
+            AS DECIMAL(38,2)) AS change_pct
+FROM g LEFT JOIN g p ON p.pulocationid = g.pulocationid AND p.dolocationid = g.dolocationid AND p.m = g.m - 1
+"""
