@@ -35,7 +35,10 @@ def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
         F.sum("_n").over(Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    splits = broadcast_if_small(splits.select("_path", "_split", "_first", before.alias("_before")))
+    # One row per input split: written once, so sizing and broadcasting it
+    # do not read the text again.
+    splits = broadcast_if_small(materialize(splits.select("_path", "_split", "_first", before.alias("_before")),
+                                            "csv-splits"))
     return raw.join(splits, ["_path", "_split"]).select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
