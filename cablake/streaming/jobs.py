@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cablake.functions import calendar_date, exact_money, month_of_file, round_cents
 from cablake.operators.enrich import attach_zones
-from cablake.plans.logs import ATTEMPT, FAILURE_PREFIXES, SUCCESS_PREFIX
+from cablake.plans.logs import ATTEMPT, FAILURE_PREFIXES, SUCCESS_PREFIX, line_stamp
 from cablake.schemas import LAKE_TRIP_SCHEMA, SOURCED_TRIP_SCHEMA, TRIP_COLUMNS
 from cablake.sinks.lake import read_lake
 from cablake.sources.csv_lines import parse_csv_lines
@@ -210,9 +210,7 @@ def stream_task_outcomes(spark: SparkSession, source_dir: str, result_path: str,
     """Per loader attempt: lines so far, the latest logged time and the
     outcome ('running' until a closing line arrives), kept current."""
     logs = read_stream(spark, source_dir, TASK_LOG_SCHEMA, files_per_batch)
-    stamp = F.regexp_extract("line", r"^\[(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3})\+0000\]", 1)
-    parsed = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))
-    logged_at = F.when(parsed.isNotNull(), F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")))
+    logged_at = line_stamp(F.col("line"))
     failed = F.lit(False)
     for p in FAILURE_PREFIXES:
         failed = failed | F.col("line").contains(" - " + p)
