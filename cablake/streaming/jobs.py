@@ -136,13 +136,55 @@ def stream_borough_revenue(spark: SparkSession, source_dir: str, zones: DataFram
 
 def stream_dedupe_trips(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Append each distinct trip row once to ``output_path``.  The rows already
-    passed on are state in the checkpoint, and the Parquet file sink commits
-    each batch exactly once, so a restart never emits a copy twice."""
+    """Append each distinct trip row once to ``output_path``.
+
+    Copies of a row share their ``source_file`` (it is one of the columns),
+    so the output, partitioned by source file, is itself the memory of what
+    was passed on: each micro-batch drops its own copies (a hash aggregate that
+    combines copies map-side, so a group of copies never lands in one task),
+    removes rows already present in the output partitions of its own files,
+    and appends the rest.  No state grows with the stream, and a batch replayed
+    after a failure finds its rows already written and adds nothing."""
     trips = read_stream(spark, source_dir, SOURCED_TRIP_SCHEMA, files_per_batch)
-    distinct = trips.dropDuplicates()
-    _run(distinct.writeStream.format("parquet").option("path", output_path).outputMode("append"), checkpoint)
-    return spark.read.schema(SOURCED_TRIP_SCHEMA).parquet(output_path)
+    cols = SOURCED_TRIP_SCHEMA.fieldNames()
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates()
+        files = [r[0] for r in fresh.select("source_file").distinct().collect()]
+        if not files:
+            return
+        seen = _read_partitions(batch.sparkSession, output_path, SOURCED_TRIP_SCHEMA, "source_file", files)
+        if seen is not None:
+            same = [fresh[c].eqNullSafe(seen[c]) for c in cols]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            fresh = fresh.join(seen, cond, "left_anti")
+        fresh.write.mode("append").partitionBy("source_file").parquet(output_path)
+
+    _run(trips.writeStream.foreachBatch(emit), checkpoint)
+    return _read_or_empty(spark, output_path, SOURCED_TRIP_SCHEMA)
+
+
+def _read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                     values: list[str]) -> DataFrame | None:
+    """The rows of the named partitions of a partitioned Parquet folder (only
+    those partitions are listed and read), or None before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path).where(F.col(column).isin(values))
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def load_new_months(spark: SparkSession, source_dir: str, lake_path: str, checkpoint: str,

@@ -124,3 +124,13 @@ def test_stream_csv_ingest_quarantines_rejected_files(spark, scratch):
     assert q == [(1, "field_count"), (2, "field_count"), (3, "field_count")]
     # Nothing new: a further run changes nothing.
     assert streaming.stream_csv_ingest(spark, incoming, lake, quarantine, ck).count() == 2
+
+
+def test_stream_dedupe_replayed_batch_adds_nothing(spark, scratch):
+    incoming, out, ck = _folders(scratch)
+    rows = [trip(), trip(), trip(vendorid=2), trip(vendorid=2, source_file="yellow_tripdata_2024-02_p00-0.parquet")]
+    _arrive(trips_df(spark, rows), incoming)
+    assert streaming.stream_dedupe_trips(spark, incoming, out, ck).count() == 3
+    # The batch is processed again from scratch (its progress record was lost after the write).
+    again = streaming.stream_dedupe_trips(spark, incoming, out, ck + "_lost")
+    assert again.count() == 3
