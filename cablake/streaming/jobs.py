@@ -88,12 +88,18 @@ def stream_daily_dropoffs(spark: SparkSession, source_dir: str, zones: DataFrame
 
 def stream_hourly_zone_pickups(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
                                files_per_batch: int | None = None, allowed_lateness: str | None = None) -> DataFrame:
-    """Trips and revenue per one-hour event-time window and pickup zone."""
+    """Trips and revenue per one-hour event-time window and pickup zone.
+
+    Without ``allowed_lateness`` every record counts, however late, and the
+    result holds all windows after each batch.  With it (e.g. "2 hours") a
+    watermark lets Spark finalise a window once the watermark passes its end:
+    the window is appended exactly once to the result, its state is dropped,
+    and records later than that are ignored."""
     trips = read_stream(spark, source_dir, SOURCED_TRIP_SCHEMA, files_per_batch).where(
         F.col("tpep_pickup_datetime").isNotNull()
     )
     if allowed_lateness:
-        trips = trips.withWatermark("tpep_pickup_datetime", allowed_lateness)
+        return _hourly_with_watermark(spark, trips, result_path, checkpoint, allowed_lateness)
     agg = trips.groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w"), "pulocationid").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(exact_money("total_amount")).alias("_revenue"),
@@ -105,18 +111,45 @@ def stream_hourly_zone_pickups(spark: SparkSession, source_dir: str, result_path
             "pulocationid", "trips", round_cents(F.col("_revenue")).alias("revenue"),
         )
 
-    if allowed_lateness:
-        # With a watermark each window is final once the watermark passes its
-        # end; append mode emits it exactly once into the Parquet file sink.
-        final = agg.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "pulocationid", "trips", round_cents(F.col("_revenue")).alias("revenue"),
-        )
-        _run(final.writeStream.format("parquet").option("path", result_path).outputMode("append"), checkpoint)
-        return spark.read.parquet(result_path)
     return _complete_aggregate(spark, agg, result_path, checkpoint, finish)
 
 
+# Watermarks need zoned timestamps.  A wall-clock time is mapped to the instant
+# that reads the same in UTC (microseconds since the wall-clock epoch), which no
+# session time zone or daylight-saving change can move, and mapped back after.
+def _wall_epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _as_instant(wall):
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _wall_epoch(), wall))
+
+
+def _as_wall(instant):
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _wall_epoch())
+
+
+def _hourly_with_watermark(spark: SparkSession, trips: DataFrame, result_path: str, checkpoint: str,
+                           allowed_lateness: str) -> DataFrame:
+    timed = trips.withColumn("_event", _as_instant(F.col("tpep_pickup_datetime"))).withWatermark(
+        "_event", allowed_lateness
+    )
+    agg = timed.groupBy(F.window("_event", "1 hour").alias("w"), "pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(exact_money("total_amount")).alias("_revenue"),
+    )
+    final = agg.select(
+        _as_wall(F.col("w.start")).alias("window_start"), _as_wall(F.col("w.end")).alias("window_end"),
+        "pulocationid", "trips", round_cents(F.col("_revenue")).alias("revenue"),
+    )
+    _run(final.writeStream.format("parquet").option("path", result_path).outputMode("append"), checkpoint)
+    return _read_or_empty(spark, result_path, T.StructType([
+        T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+        T.StructField("pulocationid", T.IntegerType()), T.StructField("trips", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+    ]))
+
+
 def stream_borough_revenue(spark: SparkSession, source_dir: str, zones: DataFrame, result_path: str,
                            checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Revenue per pickup date and pickup borough, kept current.  Trips are

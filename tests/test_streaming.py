@@ -134,3 +134,23 @@ def test_stream_dedupe_replayed_batch_adds_nothing(spark, scratch):
     # The batch is processed again from scratch (its progress record was lost after the write).
     again = streaming.stream_dedupe_trips(spark, incoming, out, ck + "_lost")
     assert again.count() == 3
+
+
+def test_hourly_windows_with_allowed_lateness(spark, scratch):
+    incoming, out, ck = _folders(scratch)
+    first = [trip(tpep_pickup_datetime=dt.datetime(2024, 5, 1, 9, 10), total_amount=2.0),
+             trip(tpep_pickup_datetime=dt.datetime(2024, 5, 1, 9, 40), total_amount=3.0)]
+    later = [trip(tpep_pickup_datetime=dt.datetime(2024, 5, 1, 13, 5), total_amount=4.0)]
+    too_late = [trip(tpep_pickup_datetime=dt.datetime(2024, 5, 1, 9, 50), total_amount=100.0)]
+    _arrive(trips_df(spark, first), incoming)
+    streaming.stream_hourly_zone_pickups(spark, incoming, out, ck, allowed_lateness="1 hour")
+    _arrive(trips_df(spark, later), incoming)
+    streaming.stream_hourly_zone_pickups(spark, incoming, out, ck, allowed_lateness="1 hour")
+    _arrive(trips_df(spark, too_late), incoming)
+    _arrive(trips_df(spark, [trip(tpep_pickup_datetime=dt.datetime(2024, 5, 1, 16, 0))]), incoming)
+    got = sorted(tuple(r) for r in streaming.stream_hourly_zone_pickups(
+        spark, incoming, out, ck, allowed_lateness="1 hour").collect())
+    # The 09:00 window is final once the watermark passes 10:00 and is written once; the record
+    # that arrives after that, more than an hour late, is the one the caller chose to drop.
+    assert got[0] == (dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 1, 10), 1, 2, decimal.Decimal("5.00"))
+    assert [g[0] for g in got].count(dt.datetime(2024, 5, 1, 9)) == 1
