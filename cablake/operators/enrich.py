@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.runtime import broadcast_if_small
+from cablake.runtime import BROADCAST_MAX_ROWS, broadcast_if_small
 
 ENRICH_COLUMNS = ["PUBorough", "PUZone", "DOBorough", "DOZone", "service_zone"]
 
 
-def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def attach_zones(trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every trip column unchanged, then PUBorough, PUZone, DOBorough, DOZone
     and the pickup zone's service_zone.  ``zones`` must already have its
-    missing-value tokens turned into NULL (see ``sources.zones.clean_zones``)."""
-    z = broadcast_if_small(zones.select("locationid", "borough", "zone", "service_zone"))
+    missing-value tokens turned into NULL (see ``sources.zones.clean_zones``).
+    A lookup above ``max_broadcast_rows`` rows is joined by a shuffle."""
+    z = broadcast_if_small(zones.select("locationid", "borough", "zone", "service_zone"), max_broadcast_rows)
     pu = z.select(
         F.col("locationid").alias("_pu_id"),
         F.col("borough").alias("PUBorough"),

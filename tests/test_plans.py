@@ -73,3 +73,25 @@ def test_a_hot_month_is_written_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     files = [f for f in os.listdir(f"{path}/source_month=2024-01") if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+def test_oversized_lookup_falls_back_to_a_shuffle_join(spark):
+    from cablake.operators import enrich
+    from tests.compare import rows_of
+
+    trips, zones = core.trips(spark, tables("odd")), core.zones(spark, tables("odd"))
+    broadcast = enrich.attach_zones(trips, zones)
+    shuffled = enrich.attach_zones(trips, zones, max_broadcast_rows=1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        assert "SortMergeJoin" in plan(shuffled) or "ShuffledHashJoin" in plan(shuffled)
+        assert sorted(rows_of(shuffled), key=str) == sorted(rows_of(broadcast), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        if old_aqe is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
