@@ -94,3 +94,7 @@ def refund_rate_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_route_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.monthly_route_growth(trips(spark, tables_dir))
+
+
+def route_fare_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.route_fare_drift(trips(spark, tables_dir))

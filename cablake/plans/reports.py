@@ -355,6 +355,30 @@ def monthly_route_growth(trips: DataFrame) -> DataFrame:
     )
 
 
+def route_fare_drift(trips: DataFrame) -> DataFrame:
+    """Fare per mile of metered trips (distance and fare positive) per route
+    and pickup month -- total fare over total miles -- against the calendar
+    month before, with the change in percent; a tariff change shows as a step
+    on many routes at once."""
+    metered = trips.where(
+        F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull() & F.col(PICK).isNotNull()
+        & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)
+    )
+    g = metered.groupBy(
+        "pulocationid", "dolocationid", month_label(PICK).alias("pickup_month"),
+        (F.year(PICK) * 12 + F.month(PICK)).alias("_m"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("fare_amount") / F.sum("trip_distance")).alias("fare_per_mile"),
+    )
+    w = Window.partitionBy("pulocationid", "dolocationid").orderBy("_m").rangeBetween(-1, -1)
+    prev = F.max("fare_per_mile").over(w)
+    return g.withColumn("prev_fare_per_mile", prev).select(
+        "pulocationid", "dolocationid", "pickup_month", "trips", "fare_per_mile", "prev_fare_per_mile",
+        ((F.col("fare_per_mile") - F.col("prev_fare_per_mile")) * 100 / F.col("prev_fare_per_mile")).alias("change_pct"),
+    )
+
+
 def weekday_hour_grid(trips: DataFrame) -> DataFrame:
     """Trips and mean distance per weekday (1 Monday .. 7 Sunday) and hour."""
     return (
@@ -554,3 +578,16 @@ SELECT g.pulocationid, g.dolocationid, g.pickup_month, g.trips, p.trips AS prev_
             AS DECIMAL(38,2)) AS change_pct
 FROM g LEFT JOIN g p ON p.pulocationid = g.pulocationid AND p.dolocationid = g.dolocationid AND p.m = g.m - 1
 """
+
+ROUTE_FARE_DRIFT_SQL = """
+WITH g AS (SELECT pulocationid, dolocationid, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+                  year(tpep_pickup_datetime) * 12 + month(tpep_pickup_datetime) AS m, COUNT(*) AS trips,
+                  SUM(fare_amount) / SUM(trip_distance) AS fare_per_mile
+           FROM yellow_trips
+           WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+             AND trip_distance > 0 AND fare_amount > 0
+           GROUP BY 1, 2, 3, 4)
+SELECT g.pulocationid, g.dolocationid, g.pickup_month, g.trips, g.fare_per_mile, p.fare_per_mile AS prev_fare_per_mile,
+       (g.fare_per_mile - p.fare_per_mile) * 100 / p.fare_per_mile AS change_pct
+FROM g LEFT JOIN g p ON p.pulocationid = g.pulocationid AND p.dolocationid = g.dolocationid AND p.m = g.m - 1
+"""
