@@ -8,7 +8,10 @@ old window state.
 
 Aggregate results are written after every micro-batch in complete mode by
 ``foreachBatch``, which replaces the result table with the current totals;
-replaying a batch after a failure writes the same result again.
+replaying a batch after a failure writes the same result again.  Incremental
+lake loads use the Parquet file sink, whose commit log lands each batch
+exactly once; de-duplication and CSV ingestion write per batch in a way that a
+replayed batch cannot add copies (see each function).
 """
 
 from __future__ import annotations
