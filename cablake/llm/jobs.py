@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablake.llm import decontaminate, line_dedup, packing, quality, simhash
+from cablake.llm import decontaminate, language_model, licenses, line_dedup, packing, quality, sharding, simhash, substring_dedup, top_k
 from cablake.runtime import read_table
 
 
@@ -56,3 +56,44 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids of each piece."""
     packed = packing.pack(read_table(spark, tables_dir, "documents"), byte_ranks())
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A uniform shuffle of all documents into 24 shards whose row counts
+    differ by one at most; a size and a checksum stand for the text."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"))
+    return sharding.shuffle_to_shards(rows, 24).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the largest inner
+    product, over components in whole 64ths."""
+    whole = "transform(embedding, x -> floor(64 * double(x)))"
+    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < float('Infinity'))"
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), F.expr(whole).alias("vector"))
+    best = top_k.top_products(vectors, vectors.where("id % 20 = 0"), 20)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a language model of four folds
+    of five; the fifth is held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    scores = language_model.score_documents(documents, documents.where(_fold() != 1))
+    return scores.select("doc_id", (_fold() == 1).alias("held_out"), *scores.columns[1:])
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents;
+    a checksum stands for the bytes."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text handled at once; a longer document is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
 
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
@@ -55,11 +55,22 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Different values in order."""
+    x = np.sort(x)
+    new = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=new[1:])
+    return x[new]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all of them."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x = x ^ (x >> np.uint64(33))
+    x *= np.uint64(0xFF51AFD7ED558CCD)
+    x ^= x >> np.uint64(33)
+    x *= np.uint64(0xC4CEB9FE1A85EC53)
+    x ^= x >> np.uint64(33)
+    return x
 
 
 @dataclass
@@ -97,7 +108,7 @@ def split_words(buffer: np.ndarray, offsets: np.ndarray) -> Words:
     lasts = offsets[1:][offsets[1:] > 0] - 1
     ends[lasts] = ~gap[lasts]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    power, inverse = _powers(max(SLICE_BYTES, 1 << n.bit_length()) + 1)
+    power, inverse = _powers(max(SLICE_BYTES, 1 << (n - 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE[FOLD[buffer]] * power[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * inverse[start])
@@ -113,6 +124,19 @@ def hash_words(words: list[str]) -> np.ndarray:
     return split_words(buffer, offsets).hash
 
 
+def split_sliced(column: pa.Array) -> Words:
+    """The words of all texts of a column, split slice by slice; starts and
+    ends count from the beginning of each slice."""
+    buffer, offsets = text_buffer(column)
+    parts = [split_words(buffer[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slices(offsets)]
+    if len(parts) < 2:
+        return parts[0] if parts else split_words(buffer, offsets)
+    docs, words = np.cumsum([0, *(len(p.first) - 1 for p in parts)]), np.cumsum([0, *(len(p.doc) for p in parts)])
+    return Words(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("start", "end", "hash")),
+                 np.concatenate([p.doc + d for p, d in zip(parts, docs)]),
+                 np.concatenate([*(p.first[:-1] + w for p, w in zip(parts, words)), words[-1:]]))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``key`` so that no key is cut: each
     table yielded holds all rows of its keys."""
