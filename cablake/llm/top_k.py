@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 16_384
 HEAD_ROWS = 4096
 CHUNK_ROWS = 2048
+# From this share of pairs left open by the bounds, all pairs of a chunk are multiplied at once.
+DENSE_SHARE = 0.02
 # Relative room for rounding in bounds; scores themselves are computed without a rotation.
 SLACK = 1e-9
 
@@ -69,17 +71,23 @@ class QueryBlock:
                 part = order[i:i + CHUNK_ROWS]
                 room = SLACK * (1 + length * size[part[0]])
                 live = np.flatnonzero(length * size[part[0]] + room >= floor)
-                found = []
+                found, turned_part = [], rows[part] @ self.rotation
+                rest_part = np.linalg.norm(turned_part[:, self.lead:], axis=1)
                 for j in range(0, len(live), CHUNK_ROWS):
                     q = live[j:j + CHUNK_ROWS]
-                    chunk = rows[part] @ self.rotation
-                    bound = lead[q] @ chunk[:, :self.lead].T + rest[q, None] * np.linalg.norm(chunk[:, self.lead:], axis=1)
-                    a, b = np.nonzero(bound + room[q, None] >= floor[q, None])
-                    for at in range(0, len(a), 1 << 16):
-                        x, y = q[a[at:at + (1 << 16)]], part[b[at:at + (1 << 16)]]
+                    bound = lead[q] @ turned_part[:, :self.lead].T
+                    bound += rest[q, None] * rest_part
+                    open_pairs = bound >= (floor - room)[q, None]
+                    if open_pairs.mean() > DENSE_SHARE:
+                        scores = self.vectors[q] @ rows[part].T
+                        x, y = np.nonzero(open_pairs & (scores >= floor[q, None]))
+                        x, y, score = q[x], part[y], scores[x, y]
+                    else:
+                        x, y = np.nonzero(open_pairs)
+                        x, y = q[x], part[y]
                         score = np.einsum("ij,ij->i", self.vectors[x], rows[y])
-                        good = (score >= floor[x]) & (self.ids[x] != ids[y])
-                        found.append((x[good], score[good], ids[y][good]))
+                    good = (score >= floor[x]) & (self.ids[x] != ids[y])
+                    found.append((x[good], score[good], ids[y][good]))
                 if found:
                     kept = [np.concatenate([old, *new]) for old, new in zip(kept, zip(*found))]
                     best = _best(*kept, self.k)
