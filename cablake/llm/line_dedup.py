@@ -101,7 +101,9 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
 
     # Byte comparison: of each different text, the first place is kept.
     by_document = F.collect_list(F.struct("line", "lines", "hash"))
-    pieces = texts.join(repeated.groupBy("doc_id", "text_hash").agg(by_document.alias("chunks")), ["doc_id", "text_hash"])
+    chunks_of = repeated.groupBy("doc_id", "text_hash").agg(by_document.alias("chunks"))
+    # A sort-merge join of the texts holds neither side in memory, however much repeats.
+    pieces = texts.join(chunks_of.hint("merge"), ["doc_id", "text_hash"])
     pieces = pieces.select("doc_id", "text_hash", "text", F.explode("chunks").alias("chunk")).select(
         F.struct("doc_id", "text_hash", "chunk.line").alias("place"), "chunk.hash", _piece(F.col("text"), F.col("chunk")).alias("piece"))
     kept = pieces.groupBy("hash", "piece").agg(F.min("place").alias("place")).select("place.*")
@@ -114,4 +116,4 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     text = F.when(spans.isNull(), documents["text"]).otherwise(_without(documents["text"], spans)).alias("text")
     removed = F.coalesce(F.aggregate(spans, F.lit(0), lambda n, chunk: n + chunk["lines"]), F.lit(0)).alias("removed_lines")
     columns = [text if c == "text" else documents[c] for c in documents.columns if c != "removed_lines"]
-    return documents.join(dropped, same, "left").select(*columns, removed)
+    return documents.join(dropped.hint("merge"), same, "left").select(*columns, removed)
