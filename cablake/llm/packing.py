@@ -34,14 +34,15 @@ _WIDE_GAP = re.compile(r"\s (?:\s|$)")
 
 
 class PieceIds(dict):
-    """Token ids (unsigned 32-bit, little-endian) of pieces of text, kept for
-    pieces that return; starts anew when it holds too many."""
+    """Token ids, as bytes of numbers of type ``width``, of pieces of text
+    that follow a space.  They are kept for pieces that return; the store
+    starts anew when it holds too many."""
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 400_000) -> None:
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[str], list[int]], width: str, most: int = 400_000) -> None:
+        self.encode, self.width, self.most = encode, width, most
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece), "<u4").tobytes()
+        ids = np.array(self.encode(" " + piece), self.width).tobytes()
         if len(piece) < 40:
             if len(self) >= self.most:
                 self.clear()
@@ -52,9 +53,9 @@ class PieceIds(dict):
         """The ids of a text.  A token never spans the place before a space
         that follows another character, so the text is cut there."""
         if _WIDE_GAP.search(text):
-            return np.array(self.encode(text), "<u4").tobytes()
+            return np.array(self.encode(text), self.width).tobytes()
         first, *rest = text.split(" ")
-        return b"".join([self[first] if first else b"", *map(self.__getitem__, [" " + x for x in rest])])
+        return np.array(self.encode(first), self.width).tobytes() + b"".join(map(self.__getitem__, rest))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,16 +73,17 @@ def tokenize(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        pieces = PieceIds(encoding.encode_ordinary)
+        pieces = PieceIds(encoding.encode_ordinary, width)
         vectors = np.random.default_rng(5).standard_normal((size, DIMENSIONS)).astype(np.float32)
-        end = np.array([END_ID], "<u4").tobytes()
+        end = np.array([END_ID], width).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [np.frombuffer(pieces.text(t.as_py() or "") + end, "<u4") for t in part.column(1)]
-                means = np.array([vectors[x].mean(0) for x in ids], np.float64).reshape(-1, DIMENSIONS)
+                texts = [pieces.text(text or "") + end for text in part.column(1).to_pylist()]
+                ids = [np.frombuffer(text, width) for text in texts]
+                means = np.array([np.full(len(x), 1 / len(x), np.float32) @ vectors[x] for x in ids], np.float64).reshape(-1, DIMENSIONS)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([x.astype(width).tobytes() for x in ids], pa.binary()),
+                    [part.column(0), pa.array(texts, pa.binary()),
                      pa.array([len(x) for x in ids], pa.int64()), *map(pa.array, means.T)], names)
 
     names = ["doc_id", "ids", "tokens", *(f"x{i}" for i in range(DIMENSIONS))]
