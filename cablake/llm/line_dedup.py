@@ -1,8 +1,9 @@
 """Removal of multi-line passages that repeat across documents.
 
 A document is cut into chunks of whole lines.  A chunk ends after a line where
-a rolling hash over the hashes of the last few lines hits a given remainder,
-so boundaries depend on nearby content alone: lines inserted or removed
+a rolling hash over the hashes of the last few lines hits a given remainder
+and did not hit it one line before, so chunks have at least two lines, four on
+average, and boundaries depend on nearby content alone: lines inserted or removed
 elsewhere do not shift them, and a repeated passage is cut alike everywhere.
 Chunks of several lines that occur more than once are removed but for the
 first occurrence, after their bytes were compared.
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from cablake.llm.skew import spread_join
 from cablake.runtime import materialize
 
-# Lines seen by the rolling hash, and the mean number of lines of a chunk.
+# Lines seen by the rolling hash, and one in how many of them hits.
 WINDOW = 2
-MEAN_LINES = 3
+HIT = 2
 
 
 def _lines(text: Column) -> Column:
@@ -35,17 +36,17 @@ def _chunks(text: Column) -> Column:
     """
     hashes = F.transform(_lines(text), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)).otherwise(F.lit(0)))
 
-    def is_end(hashes: Column, i: Column) -> Column:
+    def is_hit(hashes: Column, i: Column) -> Column:
         # Each step of the rolling hash multiplies by 31; 31 bits of a line's hash keep the sum within a long.
         rolled = F.lit(0).cast("long")
         for back in range(WINDOW - 1, -1, -1):
             rolled = rolled * 31 + F.coalesce(F.get(hashes, i - back), F.lit(0)).bitwiseAND(0x7FFFFFFF)
-        return F.pmod(rolled, F.lit(MEAN_LINES)) == 0
+        return F.pmod(rolled, F.lit(HIT)) == 0
 
     # transform over an array of one array binds that array, so that it is computed once.
     def cut(hashes: Column) -> Column:
         last = F.size(hashes) - 1
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | is_end(hashes, i))
+        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | is_hit(hashes, i) & ~is_hit(hashes, i - 1))
         return F.flatten(F.transform(F.array(ends), lambda ends: pieces(hashes, ends)))
 
     def pieces(hashes: Column, ends: Column) -> Column:
