@@ -8,9 +8,12 @@ iterations, and convergence is tested on a single scalar per checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cablake.operators import components
 from cablake.runtime import checkpoint_dir
 
 CHECK_EVERY = 3
@@ -22,7 +25,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+             max_iter: int | None = None) -> DataFrame:
     """Stationary ranks of a random walk with restart.
 
     ``nodes(id)`` and ``edges(src, dst, weight)``: from ``u`` the walk moves
@@ -33,6 +36,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Every node gets a zero-weight edge to itself so that it appears in each
     iteration's aggregate, and each dangling node an edge to NULL that
     collects the mass to spread uniformly.
+
+    It ends when ranks change by less than ``tol`` in total; reaching
+    ``max_iter`` rounds before that raises an error.
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -45,7 +51,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = _cut(nodes.select("id", F.lit(1.0 / n).alias("rank")))
     base, keep = (1.0 - damping) / n, damping
     previous = ranks
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = ranks.join(steps, ranks["id"] == steps["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         )
@@ -53,44 +59,35 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = contrib.select(
             F.col("dst").alias("id"), (F.lit(base) + F.lit(keep) * (F.col("c") + spread / n)).alias("rank")
         ).where(F.col("id").isNotNull())
-        if i % CHECK_EVERY == 0 or i == max_iter:
+        if i % CHECK_EVERY == 0:
             ranks = _cut(ranks)
             delta = ranks.join(previous.withColumnRenamed("rank", "_old"), "id").agg(
                 F.sum(F.abs(F.col("rank") - F.col("_old")))
             ).first()[0]
             previous = ranks
-            if delta is not None and delta < tol:
-                break
-    return ranks
+            if delta is None or delta < tol:
+                return ranks
+            if max_iter is not None and i >= max_iter:
+                raise RuntimeError(f"ranks still change by {delta} after {i} rounds")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph given by ``edges(a, b)``:
-    ``component_id`` = the smallest node id in the component.  Labels spread
-    along edges (each node takes the smallest label among itself and its
-    neighbours) until no label changes."""
-    both = _cut(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = _cut(both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
-    for _ in range(max_iter):
-        offered = both.join(labels, both["b"] == labels["id"]).select(F.col("a").alias("id"), "label")
-        new = offered.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component_id")
-
-
-def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
+    ``component_id`` = the smallest node id in the component."""
+    return components.connected_components(edges).select(
+        F.col("node").alias("id"), F.col("component").alias("component_id"))
+
+
+def label_propagation(edges: DataFrame, max_iter: int | None = None) -> DataFrame:
     """Communities of a weighted undirected graph ``edges(a, b, weight)`` (one
-    row per unordered pair) by synchronous label propagation: every node
-    adopts the label carrying the largest total edge weight among its
-    neighbours and itself (its own label weighted by its self-loop weight;
-    on a tie it keeps its own label, else takes the smaller), until labels
-    stop changing."""
+    row per unordered pair) by label propagation.
+
+    A node moves to the label with the largest total edge weight among its
+    neighbours when that exceeds what it has at its own label (its self-loop
+    included); of several such labels it takes the smallest.  In each round a
+    changing half of the nodes may move, so that neighbours do not swap labels
+    for ever.  It ends when no node gains by moving; reaching ``max_iter``
+    rounds before that raises an error."""
     pairs = edges.where(F.col("a") != F.col("b"))
     both = _cut(
         pairs.select("a", "b", "weight").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
@@ -100,16 +97,21 @@ def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
     own = ids.join(loops, "id", "left").select("id", F.coalesce("_self", F.lit(0)).cast("double").alias("_self"))
     own = _cut(own)
     labels = _cut(ids.withColumn("label", F.col("id")))
-    for _ in range(max_iter):
+    for turn in count():
+        if turn == max_iter:
+            raise RuntimeError(f"labels still move after {max_iter} rounds")
         votes = both.join(labels, both["b"] == labels["id"]).select(
             F.col("a").alias("id"), "label", "weight", F.lit(0).alias("own"))
         mine = own.join(labels, "id").select("id", "label", F.col("_self").alias("weight"), F.lit(1).alias("own"))
         tally = votes.unionByName(mine).groupBy("id", "label").agg(
             F.sum("weight").alias("w"), F.max("own").alias("own"))
-        best = Window.partitionBy("id").orderBy(F.desc("w"), F.desc("own"), F.asc("label"))
-        new = _cut(tally.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("id", "label"))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        best = tally.groupBy("id").agg(
+            F.max(F.struct("w", "own", (-F.col("label")).alias("low"))).alias("best"),
+            F.max(F.when(F.col("own") == 1, F.col("label"))).alias("label"))
+        gains = F.col("best.own") == 0
+        may_move = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+        moved = _cut(best.select(
+            "id", F.when(gains & may_move, -F.col("best.low")).otherwise(F.col("label")).alias("label"), gains.alias("gains")))
+        labels = moved.select("id", "label")
+        if moved.where("gains").isEmpty():
+            return labels

@@ -6,7 +6,8 @@ judged line by line (see ``csv_lines``).  Line numbers are exact without
 collecting a file into one task: within one input split the rows keep their
 order, so a line's number is the number of lines in the file's earlier
 splits plus its place in its own split.  Splits are few per file, so the
-per-split counts form a small table.
+per-split counts form a small table.  Spark may split a file otherwise each
+time it is read, so the text is read once and stored with its splits.
 """
 
 from __future__ import annotations
@@ -23,20 +24,20 @@ CSV_SUFFIXES = (".csv", ".csv.gz")
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per text line of the given files: file_name, 1-based line_no, line."""
-    raw = spark.read.text(list(paths)).select(
+    raw = materialize(spark.read.text(list(paths)).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
-    )
+    ), "csv-text")
     splits = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = F.coalesce(
         F.sum("_n").over(Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
     # One row per input split: written once, so sizing and broadcasting it
-    # do not read the text again.
+    # do not count the lines again.
     splits = broadcast_if_small(materialize(splits.select("_path", "_split", "_first", before.alias("_before")),
                                             "csv-splits"))
     return raw.join(splits, ["_path", "_split"]).select(
@@ -48,11 +49,8 @@ def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_trip_csv(spark: SparkSession, *paths: str):
     """Typed trip rows of the valid trip CSV files among ``paths``, the rejected
-    files with their reasons, and the lines that cannot be loaded.  The
-    numbered lines are written once to the session's checkpoint folder, so the
-    text is read and numbered a single time however many results are taken
-    from it."""
-    return parse_csv_lines(materialize(read_csv_lines(spark, *paths), "csv-lines"))
+    files with their reasons, and the lines that cannot be loaded."""
+    return parse_csv_lines(read_csv_lines(spark, *paths))
 
 
 def csv_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -8,6 +8,8 @@ file (a row dated outside its file's month stays in that month).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,19 @@ def with_source_month(df: DataFrame, file_col: str = "source_file") -> DataFrame
 
 def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Read monthly trip Parquet files (``..._YYYY-MM....parquet``) that carry
-    no ``source_file`` column, naming each row's file from the scan metadata."""
-    raw = spark.read.parquet(*paths).withColumn("source_file", F.col("_metadata.file_name"))
-    return with_source_month(conform_trips(raw))
+    no ``source_file`` column, naming each row's file from the scan metadata.
+
+    Months may store a column at different types or lack it: files are read
+    with others of the same schema (taken from their footers) and cast to the
+    declared types before they are put together."""
+    alike: dict[str, list[str]] = {}
+    for file in sorted(spark.read.parquet(*paths).inputFiles()):
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    months = [
+        conform_trips(spark.read.parquet(*files).withColumn("source_file", F.col("_metadata.file_name")))
+        for files in alike.values()
+    ]
+    return with_source_month(reduce(DataFrame.unionByName, months))
 
 
 def scan_sample(spark: SparkSession, path: str, n: int = 100) -> DataFrame:

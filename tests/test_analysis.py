@@ -3,6 +3,7 @@ and their accuracy laws."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cablake.jobs import analysis, models
+from cablake.operators.graph import connected_components, label_propagation
 from cablake.plans import approx
 from tests.builders import trip, trips_df
 from tests.conftest import tables
@@ -189,9 +191,41 @@ def test_forecast_beats_seasonal_naive(spark):
     assert r.fe <= 0.8 * r.ne
 
 
-def test_demand_clusters_cover_busy_zones(spark):
+def test_demand_clusters_cover_every_zone(spark):
     got = models.zone_demand_clusters(spark, tables("sf0.01")).collect()
-    busy = Counter(r["pulocationid"] for r in _trips("sf0.01")
+    zones = Counter(r["pulocationid"] for r in _trips("sf0.01")
                    if r["pulocationid"] is not None and r["tpep_pickup_datetime"] is not None)
-    assert {r.pulocationid for r in got} == {z for z, c in busy.items() if c >= 100}
-    assert {r.cluster for r in got} <= set(range(4))
+    assert {r.pulocationid: r.pickups for r in got} == zones
+    assert {r.cluster for r in got} == set(range(4))
+
+
+def test_demand_clusters_tell_profiles_apart(spark):
+    from cablake.plans.models import zone_demand_clusters
+
+    # Made-up zones that are busy at four different hours; one has few pickups.
+    rows = [trip(pulocationid=z, tpep_pickup_datetime=dt.datetime(2024, 1, 1 + i % 28, 5 * (z % 4) + i % 2, 0))
+            for z in range(1, 13) for i in range(900)]
+    got = {r.pulocationid: r.cluster for r in zone_demand_clusters(trips_df(spark, rows)).collect()}
+    assert all((got[a] == got[b]) == (a % 4 == b % 4) for a in got for b in got)
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1500).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(edges).collect()
+    assert len(found) >= 1500 and {r.component_id for r in found} == {0}
+
+
+def test_planted_communities_are_found(spark):
+    # Made-up flows: three groups of ten with strong ties inside and weak ones across.
+    edges = [(a, b, 5.0 if a // 10 == b // 10 else 0.2) for a in range(30) for b in range(a + 1, 30)]
+    labels = {r.id: r.label for r in label_propagation(spark.createDataFrame(edges, "a long, b long, weight double")).collect()}
+    assert all((labels[a] == labels[b]) == (a // 10 == b // 10) for a in labels for b in labels)
+
+
+def test_sample_does_not_depend_on_splits(spark):
+    old, seen = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    for size in (old, "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        seen.append(sorted(map(str, analysis.stratified_trip_sample(spark, tables("sf0.01")).collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert seen[0] == seen[1]

@@ -38,6 +38,23 @@ def test_line_numbers_exact_across_splits(spark, scratch):
     assert sorted((r.line_no, r.line) for r in got) == [(i + 1, t) for i, t in enumerate(lines)]
 
 
+def test_lines_survive_another_split_size(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    lines = [HEADER] + [_line(i) for i in range(3000)]
+    with open(os.path.join(folder, "yellow_tripdata_2021-01_p00-0.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with gzip.open(os.path.join(folder, "yellow_tripdata_2021-02_p00-0.csv.gz"), "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    got = csv_files.read_csv_lines(spark, folder)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        rows = got.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.line_no, r.line) for r in rows) == sorted((i + 1, t) for i, t in enumerate(lines) for _ in range(2))
+
+
 def test_gzip_file_and_conversion(spark, scratch):
     folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
     path = os.path.join(folder, "yellow_tripdata_2021-02_p00-0.csv.gz")

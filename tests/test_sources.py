@@ -47,3 +47,34 @@ def test_monthly_files_name_their_rows(spark, scratch):
     assert out.schema.simpleString() == LAKE_TRIP_SCHEMA.simpleString()
     got = sorted((r.source_file, r.source_month) for r in out.collect())
     assert got == [("yellow_tripdata_2024-01.parquet", "2024-01")] * 2 + [("yellow_tripdata_2024-02.parquet", "2024-02")] * 3
+
+
+def test_months_with_other_types_load_as_one_table(spark, scratch):
+    import tempfile
+
+    from cablake.schemas import SOURCED_TRIP_SCHEMA
+    from cablake.sources.trips import read_trip_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    for month, column in (("01", "2L"), ("02", "2.0D"), ("03", None)):
+        rows = spark.range(3).selectExpr("int(id) as VendorID", *([f"{column} as passenger_count"] if column else []))
+        rows.coalesce(1).write.parquet(f"{folder}/{month}")
+        part = next(f for f in os.listdir(f"{folder}/{month}") if f.startswith("part-"))
+        os.link(f"{folder}/{month}/{part}", f"{folder}/yellow_tripdata_2024-{month}.parquet")
+    got = read_trip_files(spark, *[f"{folder}/yellow_tripdata_2024-{m}.parquet" for m in ("01", "02", "03")])
+    assert got.schema.names[:-1] == SOURCED_TRIP_SCHEMA.names
+    assert sorted((r.source_month, r.passenger_count) for r in got.collect() if r.source_month < "2024-03") == [
+        ("2024-01", 2)] * 3 + [("2024-02", 2)] * 3
+    assert got.where("source_month = '2024-03' AND passenger_count IS NULL").count() == 3
+
+
+def test_percentages_of_very_large_counts(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from cablake.functions import exact_pct
+
+    pairs = [(10**12 + 7919 * i * i, 3 * 10**12 + 104729 * i) for i in range(2000)] + [(1, 0)]
+    got = spark.createDataFrame(pairs, "n long, d long").select("n", "d", exact_pct("n", "d").alias("p")).collect()
+    for r in got:
+        wanted = (Decimal(r.n) * 100 / r.d).quantize(Decimal("0.01"), ROUND_HALF_UP) if r.d else None
+        assert r.p == wanted
