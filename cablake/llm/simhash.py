@@ -26,9 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablake.llm.components import connected_components
-from cablake.llm.skew import spread_join
 from cablake.llm.text import whole_groups
+from cablake.operators.components import connected_components
+from cablake.operators.skew import spread_join
 from cablake.runtime import materialize
 
 SHINGLE_WORDS = 4

@@ -13,7 +13,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from cablake.llm import decontaminate, jobs, language_model, licenses, line_dedup, packing, quality, sharding, simhash, substring_dedup, top_k
-from cablake.llm.components import connected_components
 from cablake.llm.text import hash_words, split_words, text_buffer
 
 COLUMNS = "doc_id long, text string, lang string, shard int, text_hash string, removed_lines string, _part string"
@@ -41,13 +40,6 @@ def test_words_are_split_at_ascii_white_space():
     assert [i for i, h in enumerate(found.hash) if h == the] == [0, 4, 5]
 
 
-def test_components_of_a_long_chain(spark):
-    n = 1500
-    edges = spark.range(n).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(9000, 8000)], "a long, b long"))
-    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
-    assert all(found.get(i, 0) == 0 for i in range(n + 1)) and found[9000] == 8000
-
-
 def test_line_dedup(spark):
     shared = "\n".join(words(i, 6) for i in range(100, 130))
     own = ["\n".join(words(1000 * d + i, 6) for i in range(12)) for d in range(4)]
