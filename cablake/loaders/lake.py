@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cablake.functions import month_of_file
 from cablake.plans.core import ENRICH_TRIPS_SQL, enrich_trips
 from cablake.schemas import LAKE_TRIP_SCHEMA, SOURCED_TRIP_SCHEMA, conform, conform_trips
-from cablake.sinks.lake import clear_months, read_lake, register_external_table, write_months
+from cablake.sinks.lake import LAKE_PARTITIONS, empty_files, read_lake, register_external_table, write_files
+from cablake.sources.csv_files import read_csv_lines
 from cablake.sources.csv_lines import parse_csv_lines
 
 
@@ -28,49 +29,51 @@ class CsvLoad:
     quarantine: DataFrame
 
 
-def _months_between(first: str, last: str) -> list[str]:
-    y, m = map(int, first.split("-"))
-    out = []
-    while f"{y:04d}-{m:02d}" <= last:
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def backfill_lake(spark: SparkSession, trips: DataFrame, lake_path: str, table_name: str,
                   first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Load every month of ``trips`` from ``first_month`` to ``last_month``
     (inclusive, default: all months present) into the lake, replacing exactly
     those months, and register the lake as an external table.
 
-    Loading a range twice gives the same table as loading it once; a month in
-    range with no input rows ends empty.
+    Loading a range twice gives the same table as loading it once.  A source
+    file that a replaced month no longer has ends empty, and so does a month
+    in range without input rows.
     """
-    rows = conform_trips(trips).withColumn("source_month", month_of_file("source_file"))
+    in_range = F.lit(True)
     if first_month is not None:
-        rows = rows.where(F.col("source_month") >= first_month)
+        in_range = in_range & (F.col("source_month") >= first_month)
     if last_month is not None:
-        rows = rows.where(F.col("source_month") <= last_month)
-    write_months(conform(rows, LAKE_TRIP_SCHEMA), lake_path)
-    if first_month is not None and last_month is not None:
-        present = {r[0] for r in rows.select("source_month").distinct().collect()}
-        clear_months(spark, lake_path, [m for m in _months_between(first_month, last_month) if m not in present])
+        in_range = in_range & (F.col("source_month") <= last_month)
+    rows = conform_trips(trips).withColumn("source_month", month_of_file("source_file")).where(in_range)
+    write_files(conform(rows, LAKE_TRIP_SCHEMA), lake_path)
     register_external_table(spark, table_name, lake_path)
+    # Lists of source files are short: a row per file of the lake, not per trip.
+    loaded = rows.select(*LAKE_PARTITIONS).distinct()
+    stale = read_lake(spark, lake_path).where(in_range).select(*LAKE_PARTITIONS).distinct().join(loaded, list(LAKE_PARTITIONS), "left_anti")
+    if first_month is None and last_month is None:
+        stale = stale.join(loaded.select("source_month").distinct(), "source_month", "left_semi")
+    empty_files(spark, table_name, [tuple(r) for r in stale.where("source_month IS NOT NULL").select(*LAKE_PARTITIONS).collect()])
     return read_lake(spark, lake_path)
 
 
 def load_csv_to_lake(spark: SparkSession, lines: DataFrame, lake_path: str, table_name: str) -> CsvLoad:
     """Parse raw CSV lines, load every fully valid trip file into the lake
-    (replacing only the months that received rows) and register the lake.
-    Files that are not trip files or hold an invalid line are rejected whole;
-    their months keep their earlier content."""
+    (replacing only that file's rows) and register the lake.  Files that are
+    not trip files or hold an invalid line are rejected whole; what was loaded
+    from them before stays."""
     trips, rejected, quarantine = parse_csv_lines(lines)
     loaded = conform(trips, LAKE_TRIP_SCHEMA)
-    write_months(loaded, lake_path)
+    write_files(loaded, lake_path)
     register_external_table(spark, table_name, lake_path)
     return CsvLoad(read_lake(spark, lake_path), rejected, quarantine)
 
 
+def csv_files_to_lake(spark: SparkSession, paths: list[str], lake_path: str, table_name: str) -> CsvLoad:
+    """Load trip CSV files (plain or gzip; globs allowed) from storage into the
+    lake, by the rules of ``load_csv_to_lake``."""
+    return load_csv_to_lake(spark, read_csv_lines(spark, *paths), lake_path, table_name)
+
+
 def refresh_consolidated_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, path: str,
                                table_name: str, partitions: int | None = None) -> DataFrame:
     """Store a snapshot of the enriched trips as a named table, laid out by
@@ -105,7 +108,7 @@ def cluster_table(spark: SparkSession, trips: DataFrame, path: str, table_name:
     sorted inside.  The rows are unchanged."""
     cluster_rows(conform_trips(trips), partitions).write.mode("overwrite").parquet(path)
     if table_name:
-        register_external_table(spark, table_name, path, SOURCED_TRIP_SCHEMA, partition_col=None)
+        register_external_table(spark, table_name, path, SOURCED_TRIP_SCHEMA, partition_cols=())
     return spark.read.schema(SOURCED_TRIP_SCHEMA).parquet(path)
 
 

@@ -29,7 +29,7 @@ from cablake.plans.reference_sql import ZONES_CTE
 from cablake.plans.reference_sql import exact_pct as _pct
 from cablake.plans.reference_sql import money_sum as _msum
 from cablake.plans.reference_sql import source_month as _smonth
-from cablake.runtime import broadcast_if_small
+from cablake.runtime import broadcast_if_small, materialize
 
 PICK = "tpep_pickup_datetime"
 DROP = "tpep_dropoff_datetime"
@@ -254,10 +254,10 @@ def fare_outliers_by_route(trips: DataFrame, min_fares: int = 30, z_limit: float
     deviations from the mean fare of their route (routes with at least
     ``min_fares`` positive fares).
 
-    Route statistics are a hash aggregate (bounded by zones squared); joining
-    them back is a broadcast when adaptive execution sees they are small, and
-    a skew-split sort-merge join otherwise.  A window over the route would
-    instead put a whole hot route into one task."""
+    Route statistics are a hash aggregate (bounded by zones squared), stored
+    once and joined back by broadcast after a check of their size, so the trips
+    are not shuffled.  A window over the route would instead put a whole hot
+    route into one task."""
     priced = trips.where(
         F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull() & (F.col("fare_amount") > 0)
     ).select("pulocationid", "dolocationid", PICK, "fare_amount")
@@ -273,7 +273,7 @@ def fare_outliers_by_route(trips: DataFrame, min_fares: int = 30, z_limit: float
     )
     z = (F.col("fare_amount") - F.col("route_mean")) / F.col("route_sd")
     return (
-        priced.join(stats, ["pulocationid", "dolocationid"])
+        priced.join(broadcast_if_small(materialize(stats, "route-fares")), ["pulocationid", "dolocationid"])
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > z_limit)
         .select("pulocationid", "dolocationid", PICK, "fare_amount", "route_mean", "route_sd", "z")

@@ -8,10 +8,9 @@ old window state.
 
 Aggregate results are written after every micro-batch in complete mode by
 ``foreachBatch``, which replaces the result table with the current totals;
-replaying a batch after a failure writes the same result again.  Incremental
-lake loads use the Parquet file sink, whose commit log lands each batch
-exactly once; de-duplication and CSV ingestion write per batch in a way that a
-replayed batch cannot add copies (see each function).
+replaying a batch after a failure writes the same result again.  Lake loads,
+de-duplication and CSV ingestion write per batch in a way that a replayed batch
+cannot add copies (see each function).
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ from pyspark.sql import types as T
 from cablake.functions import calendar_date, exact_money, month_of_file, round_cents
 from cablake.operators.enrich import attach_zones
 from cablake.plans.logs import ATTEMPT, FAILURE_PREFIXES, SUCCESS_PREFIX, line_stamp
-from cablake.schemas import LAKE_TRIP_SCHEMA, SOURCED_TRIP_SCHEMA, TRIP_COLUMNS
-from cablake.sinks.lake import read_lake
+from cablake.schemas import LAKE_TRIP_SCHEMA, SOURCED_TRIP_SCHEMA, conform
+from cablake.sinks.lake import write_files
 from cablake.sources.csv_lines import parse_csv_lines
 
 CSV_LINE_SCHEMA = T.StructType([
@@ -226,16 +225,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def load_new_months(spark: SparkSession, source_dir: str, lake_path: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
     """Keep the month-partitioned lake current: load only trip files not loaded
-    before.  The file source remembers loaded files in the checkpoint and the
-    Parquet sink's commit log makes each batch land exactly once; a run that
-    finds no new file writes nothing."""
+    before.  The file source remembers loaded files in the checkpoint; a run
+    that finds no new file writes nothing.  Each source file arrives whole, and
+    its rows replace what the lake holds of it, so a replayed batch adds no
+    copies and batch loads may write to the same lake."""
     trips = read_stream(spark, source_dir, SOURCED_TRIP_SCHEMA, files_per_batch)
     rows = trips.withColumn("source_month", month_of_file("source_file"))
-    _run(
-        rows.writeStream.format("parquet").option("path", lake_path).partitionBy("source_month").outputMode("append"),
-        checkpoint,
-    )
-    return read_lake(spark, lake_path)
+    _run(rows.writeStream.foreachBatch(lambda batch, batch_id: write_files(batch, lake_path)), checkpoint)
+    return _lake_so_far(spark, lake_path)
 
 
 def stream_csv_ingest(spark: SparkSession, source_dir: str, lake_path: str, quarantine_path: str,
@@ -251,10 +248,8 @@ def stream_csv_ingest(spark: SparkSession, source_dir: str, lake_path: str, quar
     lines = read_stream(spark, source_dir, CSV_LINE_SCHEMA, files_per_batch)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        trips, rejected, quarantine = parse_csv_lines(batch, materialize=False)
-        (trips.select(*TRIP_COLUMNS, "source_file", "source_month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_month", "source_file").parquet(lake_path))
+        trips, rejected, quarantine = parse_csv_lines(batch)
+        write_files(conform(trips, LAKE_TRIP_SCHEMA), lake_path)
         file_reason = rejected.select("file_name", F.col("reason").alias("_file_reason"))
         q = batch.join(file_reason, "file_name").join(
             quarantine.select("file_name", "line_no", "reason"), ["file_name", "line_no"], "left"
@@ -264,23 +259,12 @@ def stream_csv_ingest(spark: SparkSession, source_dir: str, lake_path: str, quar
          .partitionBy("file_name").parquet(quarantine_path))
 
     _run(lines.writeStream.foreachBatch(ingest), checkpoint)
-    return read_csv_lake(spark, lake_path)
+    return _lake_so_far(spark, lake_path)
 
 
-def read_csv_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """The CSV lake with the declared column order (trip columns, source_file,
-    source_month)."""
-    schema = T.StructType(
-        [f for f in LAKE_TRIP_SCHEMA.fields if f.name not in ("source_file", "source_month")]
-        + [T.StructField("source_month", T.StringType()), T.StructField("source_file", T.StringType())]
-    )
-    try:
-        df = spark.read.schema(schema).parquet(lake_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in LAKE_TRIP_SCHEMA.fields])
+def _lake_so_far(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The lake, empty before its first load."""
+    return _read_or_empty(spark, lake_path, LAKE_TRIP_SCHEMA).select(*LAKE_TRIP_SCHEMA.fieldNames())
 
 
 def stream_task_outcomes(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,

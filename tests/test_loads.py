@@ -74,7 +74,29 @@ def test_backfill_casts_months_to_declared_schema(spark, scratch):
     assert {r.airport_fee for r in out.collect()} == {None}
 
 
-def test_csv_lake_keeps_month_of_rejected_file(spark, scratch):
+def test_stream_and_backfill_share_a_lake(spark, scratch):
+    from cablake.streaming import load_new_months
+
+    old, new = _month_rows(spark, "2024-01", 5), _month_rows(spark, "2024-02", 3)
+    for stream_first in (True, False):
+        work = fresh(scratch)
+        new.write.parquet(f"{work}/incoming")
+        loads = [lambda: load_new_months(spark, f"{work}/incoming", f"{work}/lake", f"{work}/checkpoint"),
+                 lambda: lake.backfill_lake(spark, old, f"{work}/lake", "shared_lake_probe")]
+        for load in loads if stream_first else loads[::-1]:
+            stored = load()
+        assert {r.source_month: r["count"] for r in stored.groupBy("source_month").count().collect()} == {"2024-01": 5, "2024-02": 3}
+
+
+def test_backfill_empties_files_that_a_month_no_longer_has(spark, scratch):
+    path = f"{fresh(scratch)}/lake"
+    first = _month_rows(spark, "2024-01", 3)
+    other = first.withColumn("source_file", F.lit("yellow_tripdata_2024-01_p01-0.parquet"))
+    assert lake.backfill_lake(spark, first.unionByName(other), path, "stale_probe").count() == 6
+    assert lake.backfill_lake(spark, other, path, "stale_probe").count() == 3 == spark.table("stale_probe").count()
+
+
+def test_csv_lake_keeps_earlier_rows_of_rejected_files(spark, scratch):
     header = ("vendorid,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,ratecodeid,"
               "store_and_fwd_flag,pulocationid,dolocationid,payment_type,fare_amount,extra,mta_tax,tip_amount,"
               "tolls_amount,improvement_surcharge,total_amount,congestion_surcharge")
@@ -83,10 +105,13 @@ def test_csv_lake_keeps_month_of_rejected_file(spark, scratch):
     path = f"{fresh(scratch)}/lake"
     first = spark.createDataFrame([("yellow_tripdata_2021-01_p00-0.csv.gz", i + 1, t) for i, t in enumerate([header, good, good])], schema)
     assert lake.load_csv_to_lake(spark, first, path, "csv_lake_probe").table.count() == 2
-    # Made-up broken copy of the same month: an error page saved under the data file's name.
+    # A second file of the month arrives: the first keeps its rows.
+    second = first.withColumn("file_name", F.lit("yellow_tripdata_2021-01_p01-0.csv.gz"))
+    assert lake.load_csv_to_lake(spark, second.where("line_no < 3"), path, "csv_lake_probe").table.count() == 3
+    # Made-up broken copy of the first file: an error page saved under its name.
     broken = spark.createDataFrame([("yellow_tripdata_2021-01_p00-0.csv.gz", 1, "<!DOCTYPE html>")], schema)
-    result = lake.load_csv_to_lake(spark, broken, path, "csv_lake_probe")
-    assert result.table.count() == 2
+    result = lake.load_csv_to_lake(spark, broken.unionByName(second), path, "csv_lake_probe")
+    assert result.table.count() == 4
     assert [(r.file_name, r.reason) for r in result.rejected.collect()] == [
         ("yellow_tripdata_2021-01_p00-0.csv.gz", "not_trip_file")]
 
@@ -141,6 +166,23 @@ def test_months_to_jdbc_rerun_after_stop(spark, scratch):
     assert check == {"2024-01": (6, True), "2024-02": (3, True), "2024-03": (None, False)}
 
 
+def test_months_to_jdbc_month_without_rows_and_wrong_counts(spark, scratch):
+    work = fresh(scratch)
+    url = jobs.embedded_database_url(work)
+    db.load_months_to_jdbc(spark, _month_rows(spark, "2024-01", 6), url, f"{work}/staging")
+    again = db.load_months_to_jdbc(spark, _month_rows(spark, "2024-02", 2), url, f"{work}/staging", ["2024-01", "2024-02"])
+    assert {r.table_name: r["count"] for r in again.groupBy("table_name").count().collect()} == {"yellow_taxi_2024_02": 2}
+    with pytest.raises(RuntimeError, match="holds 2 rows"):
+        db.check_count(spark, url, "yellow_taxi_2024_02", 3)
+
+
+def test_tables_are_read_back_over_several_connections(spark, scratch):
+    url = jobs.embedded_database_url(fresh(scratch))
+    source = read_trips(spark, tables("odd"))
+    stored = db.load_parquet_to_jdbc(spark, source, url, "several_probe")
+    assert stored.rdd.getNumPartitions() > 4 and stored.count() == source.count()
+
+
 def test_parquet_to_jdbc_empty_and_twice(spark, scratch):
     url = jobs.embedded_database_url(fresh(scratch))
     empty = db.load_parquet_to_jdbc(spark, trips_df(spark, []), url, "empty_trips")

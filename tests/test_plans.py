@@ -58,20 +58,20 @@ def test_no_python_evaluation(spark, job):
     assert "EvalPython" not in p and "PythonUDF" not in p and "FlatMapGroupsInPandas" not in p
 
 
-def test_a_hot_month_is_written_by_many_tasks(spark, scratch):
+def test_a_large_source_file_is_written_by_many_tasks(spark, scratch):
     import os
 
-    from cablake.sinks.lake import write_months
+    from cablake.sinks.lake import write_files
 
     path = f"{tempfile.mkdtemp(prefix='run-', dir=scratch)}/lake"
-    rows = core.trips(spark, tables("sf0.01")).repartition(12).withColumn("source_month", F.lit("2024-01"))
+    rows = core.trips(spark, tables("sf0.01")).repartition(12).withColumns({"source_month": F.lit("2024-01"), "source_file": F.lit("one")})
     old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     try:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
-        write_months(rows, path)
+        write_files(rows, path)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
-    files = [f for f in os.listdir(f"{path}/source_month=2024-01") if f.endswith(".parquet")]
+    files = [f for f in os.listdir(f"{path}/source_month=2024-01/source_file=one") if f.endswith(".parquet")]
     assert len(files) > 1
 
 
