@@ -115,4 +115,8 @@ def file_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.file_arrival_delay(read_table(spark, tables_dir, "source_files"))
 
 
+def reconcile_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.reconcile_loaded_files(read_table(spark, tables_dir, "source_files"), trips(spark, tables_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n != "annotations"]

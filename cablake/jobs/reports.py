@@ -98,3 +98,7 @@ def monthly_route_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_fare_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.route_fare_drift(trips(spark, tables_dir))
+
+
+def zone_cab_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.zone_cab_balance(trips(spark, tables_dir))

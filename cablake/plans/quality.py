@@ -393,3 +393,37 @@ SELECT g.file_name, g.source_month, g.attempts, g.first_usable_at,
           AND (g.first_usable_at IS NULL OR u.requested_at < g.first_usable_at)) AS failed_before_usable
 FROM g
 """
+
+
+def reconcile_loaded_files(fetches: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per monthly Parquet file that was fetched or has trips: whether its last
+    fetch is usable, its trips, and a status: ``loaded``, ``missing`` (usable,
+    no trips), ``unexpected`` (trips without a usable fetch) or
+    ``not_delivered``."""
+    fetched = source_file_check(fetches.where("file_format = 'parquet'")).select(
+        "file_name", (F.col("verdict") == "ok").alias("usable"))
+    loaded = trips.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("trips"))
+    usable, rows = F.coalesce("usable", F.lit(False)), F.coalesce("trips", F.lit(0))
+    status = (
+        F.when(usable & (rows > 0), "loaded").when(usable, "missing").when(rows > 0, "unexpected").otherwise("not_delivered")
+    )
+    return fetched.join(loaded, "file_name", "full").select(
+        "file_name", month_of_file("file_name").alias("source_month"), usable.alias("usable"),
+        rows.cast("long").alias("trips"), status.alias("status"))
+
+
+RECONCILE_LOADED_FILES_SQL = """
+WITH fetched AS (
+    SELECT file_name, arg_max(COALESCE(http_status = 200 AND starts_with(lower(magic_hex), '50415231'), false),
+                              (requested_at, file_id)) AS usable
+    FROM source_files WHERE file_format = 'parquet' GROUP BY 1
+), loaded AS (SELECT source_file AS file_name, COUNT(*) AS trips FROM yellow_trips GROUP BY 1),
+files AS (
+    SELECT file_name, COALESCE(usable, false) AS usable, COALESCE(trips, 0) AS trips
+    FROM fetched FULL JOIN loaded USING (file_name)
+)
+SELECT file_name, NULLIF(regexp_extract(file_name, '(\\d{4}-\\d{2})', 1), '') AS source_month, usable, trips,
+       CASE WHEN usable AND trips > 0 THEN 'loaded' WHEN usable THEN 'missing'
+            WHEN trips > 0 THEN 'unexpected' ELSE 'not_delivered' END AS status
+FROM files
+"""

@@ -9,7 +9,7 @@ bounded by the calendar and the zone list rather than by the trip count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cablake.functions import (
@@ -591,3 +591,45 @@ SELECT g.pulocationid, g.dolocationid, g.pickup_month, g.trips, g.fare_per_mile,
        (g.fare_per_mile - p.fare_per_mile) * 100 / p.fare_per_mile AS change_pct
 FROM g LEFT JOIN g p ON p.pulocationid = g.pulocationid AND p.dolocationid = g.dolocationid AND p.m = g.m - 1
 """
+
+
+def zone_cab_balance(trips: DataFrame) -> DataFrame:
+    """Per zone and clock hour: rides that end there, rides that start there,
+    the difference, and its running sum over the day.  Where it grows, empty
+    cabs gather; where it falls, they run short.
+
+    Rows that repeat a meter record, such as refunds, are one ride.  An end of
+    a ride without zone or time is left out; its other end still counts."""
+    rides = trips.select(*REFUND_KEY).distinct()
+
+    def end(zone: str, time: str, arrivals: int) -> Column:
+        hour = F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
+        return F.struct(F.col(zone).alias("location_id"), hour.alias("hour_start"),
+                        F.lit(arrivals).alias("arrivals"), F.lit(1 - arrivals).alias("departures"))
+
+    ends = rides.select(F.inline(F.array(end("dolocationid", DROP, 1), end("pulocationid", PICK, 0))))
+    hours = ends.where("location_id IS NOT NULL AND hour_start IS NOT NULL").groupBy("location_id", "hour_start").agg(
+        F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+    # At most 24 rows share a zone and a date.
+    day = Window.partitionBy("location_id", F.to_date("hour_start")).orderBy("hour_start")
+    net = F.col("arrivals") - F.col("departures")
+    return hours.withColumn("net", net).withColumn("day_balance", F.sum("net").over(day))
+
+
+ZONE_CAB_BALANCE_SQL = """
+WITH rides AS (
+    SELECT DISTINCT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid FROM yellow_trips
+), ends AS (
+    SELECT dolocationid AS location_id, date_trunc('hour', tpep_dropoff_datetime) AS hour_start, 1 AS a, 0 AS d FROM rides
+    UNION ALL
+    SELECT pulocationid, date_trunc('hour', tpep_pickup_datetime), 0, 1 FROM rides
+), hours AS (
+    SELECT location_id, hour_start, SUM(a) AS arrivals, SUM(d) AS departures FROM ends
+    WHERE location_id IS NOT NULL AND hour_start IS NOT NULL GROUP BY 1, 2
+)
+SELECT location_id, hour_start, CAST(arrivals AS BIGINT) AS arrivals, CAST(departures AS BIGINT) AS departures,
+       CAST(arrivals - departures AS BIGINT) AS net,
+       CAST(SUM(arrivals - departures) OVER (
+           PARTITION BY location_id, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS day_balance
+FROM hours
+"""

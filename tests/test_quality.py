@@ -26,6 +26,7 @@ CASES = [
     ("csv_header_drift", quality.CSV_HEADER_DRIFT_SQL),
     ("source_file_check", quality.SOURCE_FILE_CHECK_SQL),
     ("file_arrival_delay", quality.FILE_ARRIVAL_DELAY_SQL),
+    ("reconcile_loaded_files", quality.RECONCILE_LOADED_FILES_SQL),
     ("quarantine_csv_lines", quality.QUARANTINE_CSV_LINES_SQL),
     ("profile_columns", profiling.PROFILE_COLUMNS_SQL),
     ("load_audit", profiling.LOAD_AUDIT_SQL),

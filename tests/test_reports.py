@@ -19,7 +19,7 @@ NAMES = [
     "surcharge_totals_by_month", "vendor_daily_stats", "rolling_7day_trips", "day_over_day_change",
     "busiest_hour_per_zone", "running_monthly_revenue", "speed_outliers", "fare_outliers_by_route",
     "refund_pairs", "store_and_forward_share", "weekday_hour_grid", "trip_distance_histogram",
-    "refund_rate_by_vendor", "monthly_route_growth", "route_fare_drift",
+    "refund_rate_by_vendor", "monthly_route_growth", "route_fare_drift", "zone_cab_balance",
 ]
 
 
