@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cablake.jobs.core import trips, zones
+from cablake.loaders.lake import store_statistics
 from cablake.plans import logs as lg
 from cablake.plans import profiling as pf
 from cablake.plans import quality as q
-from cablake.runtime import new_work_dir, read_table, table_path, unique_name
+from cablake.plans import rides
+from cablake.runtime import materialize, new_work_dir, read_table, table_path, unique_name
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +40,16 @@ def dedupe_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out)
 
 
+def curate_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trips that stand as rides, each once, to one table and all
+    other rows with the reason to a second; return the first read back."""
+    out = out_dir or new_work_dir(spark, "curated_trips")
+    judged = materialize(rides.judge_trips(trips(spark, tables_dir), zones(spark, tables_dir)), "judged-trips")
+    judged.where("reason IS NULL").drop("copies", "reason").write.mode("overwrite").parquet(f"{out}/trips")
+    rides.set_aside(judged).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/trips")
+
+
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.late_rows_report(trips(spark, tables_dir))
 
@@ -72,15 +84,14 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_statistics(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
     """Exact per-column statistics of the trip table.  The table is registered
-    in the catalog over its files and the catalog's table and column
-    statistics are computed with it, so the optimizer can use them."""
+    in the catalog over its files, and the statistics are stored beside it as
+    ``<name>_statistics``."""
     name = table_name or unique_name("yellow_trips")
     source = read_table(spark, tables_dir, "yellow_trips")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
               f"LOCATION '{table_path(tables_dir, 'yellow_trips')}'")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    return pf.table_statistics(spark.table(name))
+    return store_statistics(spark, name)
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cablake.jobs.core import trips, zones
 from cablake.plans import reports as r
+from cablake.plans import rides, trends
+from cablake.runtime import read_table
 
 
 def hourly_pickups_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +104,19 @@ def route_fare_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_cab_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.zone_cab_balance(trips(spark, tables_dir))
+
+
+def fleet_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rides.fleet_in_use(trips(spark, tables_dir))
+
+
+def shareable_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rides.shareable_rides(trips(spark, tables_dir))
+
+
+def zone_pair_fare_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.zone_pair_fare_drift(trips(spark, tables_dir))
+
+
+def compare_years_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.compare_years_by_zone(read_table(spark, tables_dir, "trip_csv_lines"), trips(spark, tables_dir))

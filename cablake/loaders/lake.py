@@ -6,6 +6,7 @@ time: rows dated outside their file's month stay in that month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cablake.functions import month_of_file
 from cablake.plans.core import ENRICH_TRIPS_SQL, enrich_trips
+from cablake.plans.profiling import table_statistics
 from cablake.schemas import LAKE_TRIP_SCHEMA, SOURCED_TRIP_SCHEMA, conform, conform_trips
 from cablake.sinks.lake import LAKE_PARTITIONS, empty_files, read_lake, register_external_table, write_files
 from cablake.sources.csv_files import read_csv_lines
@@ -74,29 +76,53 @@ def csv_files_to_lake(spark: SparkSession, paths: list[str], lake_path: str, tab
     return load_csv_to_lake(spark, read_csv_lines(spark, *paths), lake_path, table_name)
 
 
+def store_statistics(spark: SparkSession, table_name: str) -> DataFrame:
+    """Compute exact statistics of every column of a table and store them
+    beside it, as the table ``<table_name>_statistics``.  The catalog's own
+    statistics, which the optimizer reads, are approximate and lack the bounds
+    of text columns; they are refreshed too."""
+    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    stored = f"{table_name}_statistics"
+    # One row per column of the table.
+    table_statistics(spark.table(table_name)).coalesce(1).write.mode("overwrite").saveAsTable(stored)
+    return spark.table(stored)
+
+
 def refresh_consolidated_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, path: str,
                                table_name: str, partitions: int | None = None) -> DataFrame:
     """Store a snapshot of the enriched trips as a named table, laid out by
-    pickup date then pickup location, with table and column statistics.  A
+    pickup date then pickup location, with exact column statistics beside it.  A
     rerun replaces the snapshot whole; later loads into the inputs do not
     change it."""
     enriched = enrich_trips(trips, zones, view_name=None)
     laid_out = cluster_rows(enriched, partitions)
     laid_out.write.mode("overwrite").option("path", path).saveAsTable(table_name)
-    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    store_statistics(spark, table_name)
     return spark.table(table_name)
 
 
-def cluster_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition rows by pickup date, then pickup location, and sort each
-    partition the same way, NULL pickups last.  The pickup time and a row hash
-    follow as range keys so that a single hot (date, location) can still be
-    split across files."""
-    day = F.to_date("tpep_pickup_datetime")
-    keys = [
-        F.asc_nulls_last(day), F.asc_nulls_last("pulocationid"),
-        F.asc_nulls_last("tpep_pickup_datetime"), F.asc(F.xxhash64(*df.columns)),
-    ]
+# What a table can be laid out by, and the column expression behind each key.
+LAYOUT_KEYS = {
+    "pickup_date": "to_date(tpep_pickup_datetime)",
+    "dropoff_date": "to_date(tpep_dropoff_datetime)",
+    "pulocationid": "pulocationid",
+    "dolocationid": "dolocationid",
+    "PUBorough": "PUBorough",
+    "DOBorough": "DOBorough",
+}
+PICKUP_LAYOUT = ("pickup_date", "pulocationid")
+DROPOFF_LAYOUT = ("dropoff_date", "dolocationid")
+ROWS_PER_FILE = 5_000_000
+LEAST_FILES = 8
+
+
+def cluster_rows(df: DataFrame, partitions: int | None = None, layout: Sequence[str] = PICKUP_LAYOUT) -> DataFrame:
+    """Range-partition rows by the keys of ``layout`` in their order and sort
+    each partition the same way, NULL last.  The pickup time and a row hash
+    follow as range keys so that rows with equal keys can still be split across
+    files."""
+    keys = [F.asc_nulls_last(F.expr(LAYOUT_KEYS[key])) for key in layout]
+    keys += [F.asc_nulls_last("tpep_pickup_datetime"), F.asc(F.xxhash64(*df.columns))]
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(*keys)
 
@@ -112,6 +138,19 @@ def cluster_table(spark: SparkSession, trips: DataFrame, path: str, table_name:
     return spark.read.schema(SOURCED_TRIP_SCHEMA).parquet(path)
 
 
+def cluster_consolidated_trips(spark: SparkSession, trips: DataFrame, zones: DataFrame, path: str, table_name: str,
+                               layout: Sequence[str] = DROPOFF_LAYOUT) -> DataFrame:
+    """Store the enriched trips as a named table whose files are laid out by
+    the keys of ``layout`` (see ``LAYOUT_KEYS``), so that filters on its first
+    keys read few files.  Returns the table with ``stored_file``, the file that
+    holds each row.  A rerun replaces the table."""
+    # Parquet footers give the count without reading rows.
+    files = max(LEAST_FILES, -(-trips.count() // ROWS_PER_FILE))
+    laid_out = cluster_rows(enrich_trips(trips, zones, view_name=None), files, layout)
+    laid_out.write.mode("overwrite").option("path", path).saveAsTable(table_name)
+    return spark.table(table_name).select("*", F.col("_metadata.file_name").alias("stored_file"))
+
+
 # Reference SQL over the raw tables, for the loads whose result SQL can state.
 _TRIP_COLUMNS = ", ".join(SOURCED_TRIP_SCHEMA.fieldNames())
 

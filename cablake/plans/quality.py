@@ -329,7 +329,7 @@ _BAD_TIME_SQL = " OR ".join(_bad_time(i) for i in _TIME_POSITIONS)
 _BAD_NUMBER_SQL = " OR ".join([_bad_int(i) for i in _INT_POSITIONS] + [_bad_double(i) for i in _DOUBLE_POSITIONS]
                               + [f"(n = 19 AND {_bad_double(19)})"])
 
-_CSV_CLASSIFIED_CTES = f"""
+CSV_CLASSIFIED_CTES = f"""
 l AS (SELECT DISTINCT file_name, line_no, line FROM trip_csv_lines),
 f AS (SELECT file_name, MAX(line_no) AS last, MAX(CASE WHEN line_no = 1 THEN line END) AS header FROM l GROUP BY 1),
 k AS (SELECT file_name, last,
@@ -345,12 +345,12 @@ r AS (SELECT file_name, line_no, line, n, last, fs,
                   WHEN {_BAD_NUMBER_SQL} THEN 'bad_number' END AS reason FROM x)"""
 
 QUARANTINE_CSV_LINES_SQL = f"""
-WITH {_CSV_CLASSIFIED_CTES}
+WITH {CSV_CLASSIFIED_CTES}
 SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL
 """
 
 
-def _typed_csv_field(i: int) -> str:
+def typed_csv_field(i: int) -> str:
     name, dtype = TRIP_FIELDS[i - 1]
     f = f"NULLIF(fs[{i}], '')"
     kind = dtype.simpleString()
@@ -364,11 +364,11 @@ def _typed_csv_field(i: int) -> str:
 
 
 # Typed rows of the CSV files whose every data line is valid.
-CSV_LOADED_TRIPS_CTE = f"""{_CSV_CLASSIFIED_CTES},
+CSV_LOADED_TRIPS_CTE = f"""{CSV_CLASSIFIED_CTES},
 bad AS (SELECT DISTINCT file_name FROM r WHERE reason IS NOT NULL),
 loaded AS (
   SELECT CAST(line_no - 2 AS BIGINT) AS index, file_name AS source_file,
-         {", ".join(_typed_csv_field(i) for i in range(1, 19))},
+         {", ".join(typed_csv_field(i) for i in range(1, 19))},
          CASE WHEN n = 19 THEN CAST(NULLIF(fs[19], '') AS DOUBLE) END AS airport_fee,
          NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}})', 1), '') AS source_month
   FROM r WHERE n > 0 AND line_no > 1 AND NOT (line_no = last AND line = '')

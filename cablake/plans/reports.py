@@ -283,21 +283,17 @@ def fare_outliers_by_route(trips: DataFrame, min_fares: int = 30, z_limit: float
 REFUND_KEY = ["vendorid", PICK, DROP, "pulocationid", "dolocationid"]
 
 
-def _all_present(cols: list[str]):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def refund_pairs(trips: DataFrame) -> DataFrame:
     """Each refund row (negative total) with the number of positive-total rows
     of the same meter record whose fare is the refund's fare negated.
 
-    Candidates are counted per meter record first, so a record repeated many
-    times reaches the join as one row."""
+    Refunds are few: trips are first reduced to the meter records that refunds
+    name, then counted per record, so a record repeated many times reaches the
+    join as one row."""
+    refunded = trips.where("total_amount < 0").select(*REFUND_KEY, (-F.col("fare_amount")).alias("fare_amount"))
+    refunded = broadcast_if_small(materialize(refunded.dropna().distinct(), "refunded-records"))
     candidates = (
-        trips.where((F.col("total_amount") > 0) & _all_present(REFUND_KEY + ["fare_amount"]))
+        trips.where("total_amount > 0").join(refunded, [*REFUND_KEY, "fare_amount"], "left_semi")
         .groupBy(*REFUND_KEY, F.col("fare_amount").alias("_fare"))
         .agg(F.count(F.lit(1)).alias("_candidates"))
     )

@@ -138,6 +138,19 @@ def test_cluster_layout_law(spark, scratch):
     assert out.count() == read_trips(spark, tables("sf0.01")).count()
 
 
+@pytest.mark.parametrize("layout", [lake.DROPOFF_LAYOUT, ("PUBorough", "dropoff_date"), ("DOBorough", "pulocationid", "pickup_date")])
+def test_consolidated_layout_by_chosen_keys(spark, scratch, layout):
+    out = jobs.cluster_consolidated_trips(spark, tables("odd"), fresh(scratch), layout)
+    assert_matches_sql(out.drop("stored_file"), lake.REFRESH_CONSOLIDATED_TRIPS_SQL, tables("odd"))
+    keys = [F.expr(lake.LAYOUT_KEYS[k]) for k in layout]
+    files = {}
+    for file, *values in out.select("stored_file", *keys).collect():
+        files.setdefault(file, []).append([(v is None, v) if v is not None else (True, 0) for v in values])
+    ranges = sorted((min(rows), max(rows)) for rows in files.values())
+    assert len(ranges) >= 4
+    assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
+
+
 def test_consolidated_snapshot_is_a_snapshot(spark, scratch):
     work = fresh(scratch)
     zones = zones_df(spark, [(1, "Eastvale", "Harbor", "Yellow Zone")])
@@ -146,6 +159,8 @@ def test_consolidated_snapshot_is_a_snapshot(spark, scratch):
     assert first.count() == 2
     stats = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED snap_probe").collect()}
     assert "2 rows" in stats.get("Statistics", "")
+    stored = {r.column_name: (r.row_count, r.min_value) for r in spark.table("snap_probe_statistics").collect()}
+    assert stored["PUBorough"] == (2, "Eastvale")
     again = lake.refresh_consolidated_trips(spark, trips_df(spark, [trip()]), zones, path, "snap_probe")
     assert again.count() == 1
 

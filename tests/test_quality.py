@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cablake.jobs import quality as jobs
-from cablake.plans import logs, profiling, quality
+from cablake.plans import logs, profiling, quality, rides
 from cablake.sources.csv_lines import parse_csv_lines
 from tests.builders import trip, trips_df, zones_df
 from tests.compare import assert_matches_sql
@@ -20,6 +20,7 @@ CASES = [
     ("validate_trip_records", quality.VALIDATE_TRIP_RECORDS_SQL),
     ("duplicate_trip_report", quality.DUPLICATE_TRIP_REPORT_SQL),
     ("dedupe_trips", quality.DEDUPE_TRIPS_SQL),
+    ("curate_trips", rides.CURATE_TRIPS_SQL),
     ("late_rows_report", quality.LATE_ROWS_REPORT_SQL),
     ("zone_key_conflicts", quality.ZONE_KEY_CONFLICTS_SQL),
     ("unmatched_zone_trips", quality.UNMATCHED_ZONE_TRIPS_SQL),
@@ -46,6 +47,26 @@ def test_matches_reference_sql(spark, scale, name, sql):
     assert_matches_sql(df, sql, tables(scale))
 
 
+def test_trips_set_aside_with_their_reason(spark, monkeypatch):
+    early, late = dt.datetime(2024, 2, 1, 9), dt.datetime(2024, 2, 1, 10)
+    rows = [
+        *[trip()] * 6,
+        *[trip(fare_amount=-9.0, total_amount=-9.0, vendorid=2)] * 2,
+        trip(fare_amount=9.0, total_amount=12.0, vendorid=2),
+        trip(fare_amount=8.0, total_amount=12.0, vendorid=2),
+        trip(tpep_pickup_datetime=late, tpep_dropoff_datetime=early),
+        trip(tpep_pickup_datetime=None),
+        trip(dolocationid=77), trip(pulocationid=None),
+    ]
+    # Copies are written in parts of two.
+    monkeypatch.setattr(rides, "COPIES_PER_TASK", 2)
+    zones = zones_df(spark, [(1, "Eastvale", "Harbor", "Yellow Zone"), (2, None, None, None), (2, "Eastvale", None, None)])
+    judged = rides.judge_trips(trips_df(spark, rows), zones)
+    assert judged.where("reason IS NULL").count() == 2
+    reasons = {r.reason: r["count"] for r in rides.set_aside(judged).groupBy("reason").count().collect()}
+    assert reasons == {"repeat": 6, "refund": 1, "refunded": 1, "bad_time": 2, "unknown_zone": 2}
+
+
 def _as_value(text, kind):
     if text is None:
         return None
@@ -81,6 +102,8 @@ def test_table_statistics_stored_in_catalog(spark):
     rows = spark.sql("DESCRIBE TABLE EXTENDED stats_probe vendorid").collect()
     info = {r[0]: r[1] for r in rows}
     assert info.get("distinct_count") not in (None, "NULL")
+    exact = {r.column_name: r for r in spark.table("stats_probe_statistics").collect()}
+    assert exact["store_and_fwd_flag"].max_value == "Y"
 
 
 def test_validation_codes_in_rule_order(spark):

@@ -8,7 +8,7 @@ import decimal
 import pytest
 
 from cablake.jobs import reports as jobs
-from cablake.plans import reports
+from cablake.plans import reports, rides, trends
 from tests.builders import trip, trips_df
 from tests.compare import assert_matches_sql
 from tests.conftest import tables
@@ -30,6 +30,43 @@ def test_matches_reference_sql(spark, scale, name):
     assert_matches_sql(df, getattr(reports, name.upper() + "_SQL"), tables(scale), digits=6)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,plans", [
+    ("fleet_in_use", rides), ("shareable_rides", rides), ("zone_pair_fare_drift", trends), ("compare_years_by_zone", trends),
+])
+def test_ride_and_trend_reports_match_reference_sql(spark, scale, name, plans):
+    df = getattr(jobs, name)(spark, tables(scale))
+    assert_matches_sql(df, getattr(plans, name.upper() + "_SQL"), tables(scale), digits=6)
+
+
+def test_rides_carried_over_midnight_count_on_both_dates(spark):
+    def ride(vendor, start, end):
+        return trip(vendorid=vendor, tpep_pickup_datetime=start, tpep_dropoff_datetime=end)
+
+    d = dt.datetime
+    rows = [
+        ride(1, d(2024, 3, 1, 23, 30), d(2024, 3, 2, 0, 30)),
+        ride(2, d(2024, 3, 1, 23, 45), d(2024, 3, 2, 0, 15)),
+        ride(2, d(2024, 3, 1, 23, 45), d(2024, 3, 2, 0, 15)),
+        ride(3, d(2024, 3, 1, 23, 0), d(2024, 3, 2, 0, 0)),
+        ride(4, d(2024, 3, 2, 0, 30), d(2024, 3, 2, 1, 0)),
+        ride(5, d(2024, 3, 5, 1, 0), d(2024, 3, 5, 5, 0)),
+        ride(6, d(2024, 3, 6, 1, 0), d(2024, 3, 6, 1, 0)),
+    ]
+    got = [tuple(r) for r in rides.fleet_in_use(trips_df(spark, rows)).orderBy("date").collect()]
+    assert got == [
+        (dt.date(2024, 3, 1), 3, d(2024, 3, 1, 23, 45), 1.75),
+        (dt.date(2024, 3, 2), 2, d(2024, 3, 2), 1.25),
+    ]
+
+
+def test_rides_near_a_block_edge_are_shareable(spark):
+    starts = [dt.datetime(2024, 3, 1, 23, 58), dt.datetime(2024, 3, 2, 0, 3), dt.datetime(2024, 3, 2, 0, 8, 1)]
+    frame = trips_df(spark, [trip(tpep_pickup_datetime=t) for t in starts])
+    counts = {w: rides.shareable_rides(frame, w).first().shareable_rides for w in (299, 300, 301, 20_000)}
+    assert counts == {299: 0, 300: 2, 301: 3, 20_000: 3}
+
+
 def test_rolling_window_counts_missing_days_as_zero(spark):
     days = [1, 2, 5, 9]
     rows = [trip(tpep_pickup_datetime=dt.datetime(2024, 3, d, 12)) for d in days for _ in range(d)]
