@@ -17,11 +17,33 @@ from pyspark.sql import functions as F
 
 from cablake.runtime import broadcast_if_small, materialize
 from cablake.schemas import SOURCED_TRIP_SCHEMA, conform
-from cablake.sources.csv_lines import parse_csv_lines
+from cablake.sources.csv_lines import header_columns, header_kind, judge_lines, parse_csv_lines, trip_values
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
 
 
+def split_off_false_gzip(spark: SparkSession, *paths: str) -> tuple[list[str], list[str]]:
+    """The files and folders that ``paths`` name (globs allowed), without files
+    named ``.gz`` that do not start like gzip data, and the names of those.
+    Spark cannot open them, and they would stop the whole load.  Only the first
+    two bytes of each file are read."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    good, false = [], []
+    for pattern in map(hadoop.Path, paths):
+        files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+        for status in files.globStatus(pattern) or []:
+            path = status.getPath()
+            if status.isFile() and path.getName().lower().endswith(".gz"):
+                stream = files.open(path)
+                magic = stream.read(), stream.read()
+                stream.close()
+                if magic != (0x1F, 0x8B):
+                    false.append(path.getName())
+                    continue
+            good.append(path.toString())
+    return good, false
+
+
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per text line of the given files: file_name, 1-based line_no, line."""
     raw = materialize(spark.read.text(list(paths)).select(
@@ -53,15 +75,33 @@ def read_trip_csv(spark: SparkSession, *paths: str):
     return parse_csv_lines(read_csv_lines(spark, *paths))
 
 
+def _clean_trips(spark: SparkSession, source: str) -> DataFrame | None:
+    """Typed rows of one trip file whose lines are a header and valid data
+    lines, checked in one pass that stores nothing; None for any other file."""
+    text = spark.read.text(source).select("value", F.col("_metadata.file_name").alias("source_file"),
+                                          F.col("_metadata.file_block_start").alias("_split"))
+    first = text.where("_split = 0").first()
+    kind = first and spark.range(1).select(header_kind(header_columns(F.lit(first.value)))).first()[0]
+    if kind in (None, "other"):
+        return None
+    is_data = F.col("value") != first.value
+    lines = judge_lines(text.select("source_file", F.col("value").alias("line"), F.lit(kind).alias("_kind"), is_data.alias("_data")))
+    bad, headers = lines.agg(F.count("reason"), F.count(F.when(~F.col("_data"), 1))).first()
+    return lines.where("_data").select(*trip_values(), "source_file") if (bad, headers) == (0, 1) else None
+
+
 def csv_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite one trip CSV file (plain or gzip) as Parquet at the declared
     types and return it read back.  A path without a CSV suffix, or a file that
     is not a valid trip file, raises ``ValueError`` and writes nothing."""
     if not source.lower().endswith(CSV_SUFFIXES):
         raise ValueError(f"not a CSV file: {source}")
-    trips, rejected, _ = read_trip_csv(spark, source)
-    problem = rejected.first()
-    if problem is not None:
-        raise ValueError(f"{problem.file_name} rejected: {problem.reason} ({problem.bad_lines} bad lines)")
+    trips = _clean_trips(spark, source)
+    if trips is None:
+        # Line numbers tell an empty last line, which is allowed, from bad lines.
+        trips, rejected, _ = read_trip_csv(spark, source)
+        problem = rejected.first()
+        if problem is not None:
+            raise ValueError(f"{problem.file_name} rejected: {problem.reason} ({problem.bad_lines} bad lines)")
     conform(trips, SOURCED_TRIP_SCHEMA).write.mode("overwrite").parquet(target)
     return spark.read.schema(SOURCED_TRIP_SCHEMA).parquet(target)

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from cablake.jobs import loads
+from cablake.loaders import lake
 from cablake.plans import quality
 from cablake.sources import csv_files
 from tests.compare import assert_matches_sql
@@ -65,6 +66,42 @@ def test_gzip_file_and_conversion(spark, scratch):
     assert {r.source_file for r in out.collect()} == {"yellow_tripdata_2021-02_p00-0.csv.gz"}
 
 
+def test_conversion_of_plain_files_in_many_splits(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    data = [_line(i) for i in range(1500)]
+    # With an empty last line, a repeated header and a broken line (made up), each in its own file.
+    cases = {"clean": data, "tail": data + [""], "header": data + [HEADER], "broken": data[:700] + ["1,2"] + data[700:]}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        for name, lines in cases.items():
+            path = os.path.join(folder, f"{name}_2021-01.csv")
+            with open(path, "w") as f:
+                f.write("\n".join([HEADER, *lines]) + "\n")
+            if name in ("clean", "tail"):
+                out = csv_files.csv_to_parquet(spark, path, f"{folder}/{name}")
+                assert sorted(r.trip_distance for r in out.select("trip_distance").collect()) == [i + 0.5 for i in range(1500)]
+            else:
+                with pytest.raises(ValueError, match="1 bad lines"):
+                    csv_files.csv_to_parquet(spark, path, f"{folder}/{name}")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_files_that_are_no_gzip_are_reported(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    # Made-up error page, saved unzipped under a data file's name.
+    with open(os.path.join(folder, "yellow_tripdata_2021-05_p00-0.csv.gz"), "w") as f:
+        f.write("<html>Not Found</html>\n")
+    for n in (0, 2):
+        if n:
+            with gzip.open(os.path.join(folder, "yellow_tripdata_2021-06_p00-0.csv.gz"), "wt") as f:
+                f.write("\n".join([HEADER, *map(_line, range(n))]) + "\n")
+        load = lake.csv_files_to_lake(spark, [f"{folder}/*.csv.gz"], f"{folder}/lake{n}", f"no_gzip_{n}")
+        assert load.table.count() == n
+        assert [(r.file_name[16:23], r.reason) for r in load.rejected.collect()] == [("2021-05", "not_gzip")]
+
+
 def test_conversion_refuses_bad_input(spark, scratch):
     folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
     with pytest.raises(ValueError):
