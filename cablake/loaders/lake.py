@@ -88,8 +88,7 @@ def store_statistics(spark: SparkSession, table_name: str) -> DataFrame:
     of text columns; they are refreshed too."""
     spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
     stored = f"{table_name}_statistics"
-    # One row per column of the table.
-    table_statistics(spark.table(table_name)).coalesce(1).write.mode("overwrite").saveAsTable(stored)
+    table_statistics(spark.table(table_name)).write.mode("overwrite").saveAsTable(stored)
     return spark.table(stored)
 
 

@@ -9,7 +9,7 @@ old window state.
 Aggregate results are written after every micro-batch in complete mode by
 ``foreachBatch``, which replaces the result table with the current totals;
 replaying a batch after a failure writes the same result again.  Lake loads,
-de-duplication and CSV ingestion write per batch in a way that a replayed batch
+de-duplication, CSV ingestion and task outcomes write per batch in a way that a replayed batch
 cannot add copies (see each function).
 """
 
@@ -270,21 +270,26 @@ def _lake_so_far(spark: SparkSession, lake_path: str) -> DataFrame:
 def stream_task_outcomes(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Per loader attempt: lines so far, the latest logged time and the
-    outcome ('running' until a closing line arrives), kept current."""
+    outcome ('running' until a closing line arrives), kept current.
+
+    Each batch stores what its own lines say about the attempts they belong
+    to, in a folder of its own that a replay replaces; reading adds the batches
+    up.  So a batch costs as much as its lines, however many attempts there
+    have been, and the stream keeps no state."""
     logs = read_stream(spark, source_dir, TASK_LOG_SCHEMA, files_per_batch)
-    logged_at = line_stamp(F.col("line"))
-    failed = F.lit(False)
+    failure = F.lit(False)
     for p in FAILURE_PREFIXES:
-        failed = failed | F.col("line").contains(" - " + p)
-    agg = logs.groupBy(*ATTEMPT).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.max(logged_at).alias("last_logged_at"),
-        F.max(F.col("line").contains(" - " + SUCCESS_PREFIX)).alias("_success"),
-        F.max(failed).alias("_failed"),
-    )
-
-    def finish(df: DataFrame) -> DataFrame:
-        outcome = F.when(F.col("_success"), "success").when(F.col("_failed"), "failed").otherwise("running")
-        return df.select(*ATTEMPT, "lines", "last_logged_at", outcome.alias("outcome"))
-
-    return _complete_aggregate(spark, agg, result_path, checkpoint, finish)
+        failure = failure | F.col("line").contains(" - " + p)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy(*ATTEMPT).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.max(line_stamp(F.col("line"))).alias("last_logged_at"),
+            F.max(F.col("line").contains(" - " + SUCCESS_PREFIX)).alias("success"),
+            F.max(failure).alias("failed"),
+        ).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+
+    _run(logs.writeStream.foreachBatch(store), checkpoint)
+    outcome = F.when(F.max("success"), "success").when(F.max("failed"), "failed").otherwise("running")
+    return spark.read.parquet(result_path).groupBy(*ATTEMPT).agg(
+        F.sum("lines").alias("lines"), F.max("last_logged_at").alias("last_logged_at"), outcome.alias("outcome"))
