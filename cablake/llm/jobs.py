@@ -20,7 +20,7 @@ def _fold(doc_id: str = "doc_id") -> Column:
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without later copies of repeated multi-line chunks."""
+    """Documents without later copies of repeated multi-line passages."""
     return line_dedup.dedup_lines(read_table(spark, tables_dir, "documents"))
 
 

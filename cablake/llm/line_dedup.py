@@ -1,15 +1,13 @@
 """Removal of multi-line passages that repeat across documents.
 
-A document is cut into chunks of whole lines.  A chunk ends after a line where
-a rolling hash over the hashes of the last few lines hits a given remainder
-and did not hit it one line before, so chunks have at least two lines, four on
-average, and boundaries depend on nearby content alone: lines inserted or removed
-elsewhere do not shift them, and a repeated passage is cut alike everywhere.
-Chunks of several lines that occur more than once are removed but for the
-first occurrence, after their bytes were compared.
-
-All work is in DataFrame expressions.  Only hashes and ids of chunks are
-grouped; of the text, only repeated chunks are compared, each different chunk
+Every two neighbouring lines that are not blank make a pair, with the blank
+lines between them.  A passage of two lines or more repeats exactly if all its
+pairs do, so the repeated pairs together cover every repeated passage from its
+first line to its last, whatever stands around it.  Pairs that occur more than
+once are removed but for the first occurrence, after their bytes were compared.
+
+All work is in DataFrame expressions.  Only hashes and ids of pairs are
+grouped; of the text, only repeated pairs are compared, each different pair
 once per task that holds it.
 """
 
@@ -21,72 +19,72 @@ from pyspark.sql import functions as F
 from cablake.operators.skew import spread_join
 from cablake.runtime import materialize
 
-# Lines seen by the rolling hash, and one in how many of them hits.
-WINDOW = 2
-HIT = 2
-
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _chunks(text: Column) -> Column:
-    """The chunks of a text that may repeat: an array of (first line, number
-    of lines, hash) of every chunk with two lines or more that are not blank.
-    """
+def _pairs(text: Column) -> Column:
+    """The pairs of a text: an array of (first line, number of lines, hash)."""
     hashes = F.transform(_lines(text), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)).otherwise(F.lit(0)))
 
-    def is_hit(hashes: Column, i: Column) -> Column:
-        # Each step of the rolling hash multiplies by 31; 31 bits of a line's hash keep the sum within a long.
-        rolled = F.lit(0).cast("long")
-        for back in range(WINDOW - 1, -1, -1):
-            rolled = rolled * 31 + F.coalesce(F.get(hashes, i - back), F.lit(0)).bitwiseAND(0x7FFFFFFF)
-        return F.pmod(rolled, F.lit(HIT)) == 0
-
     # transform over an array of one array binds that array, so that it is computed once.
-    def cut(hashes: Column) -> Column:
-        last = F.size(hashes) - 1
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | is_hit(hashes, i) & ~is_hit(hashes, i - 1))
-        return F.flatten(F.transform(F.array(ends), lambda ends: pieces(hashes, ends)))
+    def pair_up(hashes: Column) -> Column:
+        filled = F.filter(F.transform(hashes, lambda h, i: F.when(h != 0, i)), lambda i: i.isNotNull())
+        return F.flatten(F.transform(F.array(filled), lambda filled: F.transform(
+            F.slice(filled, 2, F.size(filled)), lambda end, k: pair(hashes, F.get(filled, k), end))))
+
+    def pair(hashes: Column, start: Column, end: Column) -> Column:
+        lines = end - start + 1
+        return F.struct(start.alias("line"), lines.alias("lines"), F.xxhash64(F.slice(hashes, start + 1, lines)).alias("hash"))
 
-    def pieces(hashes: Column, ends: Column) -> Column:
-        def piece(end: Column, k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-            own = F.slice(hashes, start + 1, end - start + 1)
-            several = F.size(F.filter(own, lambda h: h != 0)) > 1
-            return F.struct(start.alias("line"), (end - start + 1).alias("lines"),
-                            F.when(several, F.xxhash64(own)).alias("hash"))
+    return F.flatten(F.transform(F.array(hashes), pair_up))
 
-        return F.filter(F.transform(ends, piece), lambda c: c["hash"].isNotNull())
 
-    return F.flatten(F.transform(F.array(hashes), cut))
+def _with_pieces(text: Column, pairs: Column) -> Column:
+    """``pairs`` of a text, each with its own lines as ``piece``."""
 
+    def piece(lines: Column, pair: Column) -> Column:
+        own = F.array_join(F.slice(lines, pair["line"] + 1, pair["lines"]), "\n")
+        return F.struct(pair["line"].alias("line"), pair["lines"].alias("lines"), pair["hash"].alias("hash"), own.alias("piece"))
 
-def _piece(text: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(_lines(text), chunk["line"] + 1, chunk["lines"]), "\n")
+    return F.flatten(F.transform(F.array(_lines(text)), lambda lines: F.transform(pairs, lambda pair: piece(lines, pair))))
+
+
+def _end_before(dropped: Column, k: Column) -> Column:
+    """The line after the pair before the ``k``-th of ``dropped``."""
+    before = F.get(dropped, k - 1)
+    return F.coalesce(before["line"] + before["lines"], F.lit(0))
 
 
 def _without(text: Column, dropped: Column) -> Column:
-    """The text without the lines of ``dropped``, an ordered array of chunks."""
+    """The text without the lines of ``dropped``, an ordered array of pairs,
+    of which neighbours may share a line."""
 
     def between(lines: Column, k: Column) -> Column:
-        before = F.get(dropped, k - 1)
-        start = F.coalesce(before["line"] + before["lines"], F.lit(0))
+        start = _end_before(dropped, k)
         end = F.coalesce(F.get(dropped, k)["line"], F.size(lines))
-        return F.slice(lines, start + 1, end - start)
+        return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
 
     gaps = F.sequence(F.lit(0), F.size(dropped))
     kept = F.transform(F.array(_lines(text)), lambda lines: F.flatten(F.transform(gaps, lambda k: between(lines, k))))
     return F.array_join(F.flatten(kept), "\n")
 
 
+def _count_lines(dropped: Column) -> Column:
+    own = F.transform(dropped, lambda pair, k: pair["line"] + pair["lines"] - F.greatest(pair["line"], _end_before(dropped, k)))
+    return F.aggregate(own, F.lit(0), lambda total, n: total + n)
+
+
 def dedup_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with later copies of repeated multi-line chunks removed.
+    """``documents`` with later copies of repeated multi-line passages removed.
 
     Adds ``removed_lines`` (int) to the columns of ``documents``, replacing a
     column of that name; ``text`` is what is left, its lines joined as before.
-    The first occurrence, in the smallest ``doc_id`` and there the earliest,
-    stays.  A document without repeated chunks keeps its text unchanged.
+    The first occurrence of two neighbouring lines, in the smallest ``doc_id``
+    and there the earliest, removes the later ones; copies that overlap it stay.
+    Passages are judged on the input.  A document without repeated passages
+    keeps its text unchanged.
 
     A NULL text stays NULL.  A row without ``doc_id`` stays unchanged and is
     no source of copies.  Rows that repeat a ``doc_id`` and its text count as
@@ -95,26 +93,28 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = texts.select("doc_id", "text_hash", F.explode(_chunks(F.col("text"))).alias("chunk"))
-    chunks = materialize(found.select("doc_id", "text_hash", "chunk.*"), "line-chunks")
-    frequent = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    repeated = materialize(spread_join(chunks, frequent, ["hash"]), "repeated-chunks")
+    found = texts.select("doc_id", "text_hash", F.explode(_pairs(F.col("text"))).alias("pair"))
+    pairs = materialize(found.select("doc_id", "text_hash", "pair.*"), "line-pairs")
+    frequent = pairs.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = materialize(spread_join(pairs, frequent, ["hash"]), "repeated-pairs")
 
     # Byte comparison: of each different text, the first place is kept.
     by_document = F.collect_list(F.struct("line", "lines", "hash"))
-    chunks_of = repeated.groupBy("doc_id", "text_hash").agg(by_document.alias("chunks"))
+    pairs_of = repeated.groupBy("doc_id", "text_hash").agg(by_document.alias("pairs"))
     # A sort-merge join of the texts holds neither side in memory, however much repeats.
-    pieces = texts.join(chunks_of.hint("merge"), ["doc_id", "text_hash"])
-    pieces = pieces.select("doc_id", "text_hash", "text", F.explode("chunks").alias("chunk")).select(
-        F.struct("doc_id", "text_hash", "chunk.line").alias("place"), "chunk.hash", _piece(F.col("text"), F.col("chunk")).alias("piece"))
-    kept = pieces.groupBy("hash", "piece").agg(F.min("place").alias("place")).select("place.*")
-    later = repeated.join(kept, ["doc_id", "text_hash", "line"], "left_anti")
+    pieces = texts.join(pairs_of.hint("merge"), ["doc_id", "text_hash"])
+    pieces = pieces.select("doc_id", "text_hash", F.explode(_with_pieces(F.col("text"), F.col("pairs"))).alias("pair")).select(
+        F.struct("doc_id", "text_hash", "pair.line", "pair.lines").alias("place"), "pair.hash", "pair.piece")
+    first = pieces.groupBy("hash", "piece").agg(F.min("place").alias("place")).select("hash", "place.*")
+    # Among equal lines, the next pair can be the same and begin within the first.
+    kept = first.select("doc_id", "text_hash", "hash", F.explode(F.array("line", F.expr("line + lines - 1"))).alias("line"))
+    later = repeated.join(kept, ["doc_id", "text_hash", "hash", "line"], "left_anti")
     dropped = later.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("line", "lines"))).alias("dropped"))
 
     same = (documents["doc_id"] == dropped["doc_id"]) & (F.xxhash64(documents["text"]) == dropped["text_hash"])
     spans = dropped["dropped"]
     text = F.when(spans.isNull(), documents["text"]).otherwise(_without(documents["text"], spans)).alias("text")
-    removed = F.coalesce(F.aggregate(spans, F.lit(0), lambda n, chunk: n + chunk["lines"]), F.lit(0)).alias("removed_lines")
+    removed = F.coalesce(_count_lines(spans), F.lit(0)).alias("removed_lines")
     columns = [text if c == "text" else documents[c] for c in documents.columns if c != "removed_lines"]
     return documents.join(dropped.hint("merge"), same, "left").select(*columns, removed)

@@ -23,11 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove later copies of repeated multi-line chunks; a document that
+    """Remove later copies of repeated multi-line passages; a document that
     consists of nothing else goes."""
     kept = line_dedup.dedup_lines(docs)
     changed = F.col("removed_lines") > 0
-    kept = kept.where(~changed | (F.trim("text") != ""))
+    kept = kept.where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
         kept = kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

@@ -52,6 +52,24 @@ def test_line_dedup(spark):
     assert line_dedup.dedup_lines(docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_line_dedup_finds_short_passages_between_other_lines(spark, gap):
+    passages = {n * 100 + i: gap.join(words(20_000 + n * 1000 + i * 10 + k, 9) for k in range(n)) for n in (2, 3, 4, 5) for i in range(20)}
+    around = lambda seed, text: (words(seed, 9) + gap, text, gap + words(seed + 1, 9))
+    first = [(i, "".join(around(40_000 + 2 * i, text))) for i, text in passages.items()]
+    later = {i + 1000: around(50_000 + 2 * i, text) for i, text in passages.items()}
+    found = {r["doc_id"]: r for r in line_dedup.dedup_lines(docs(spark, first + [(i, "".join(t)) for i, t in later.items()])).collect()}
+    assert all(found[i]["text"] == text and found[i]["removed_lines"] == 0 for i, text in first)
+    for i, (before, text, after) in later.items():
+        assert found[i]["text"] == before + after[1:] and found[i]["removed_lines"] == text.count("\n") + 1
+
+
+def test_line_dedup_keeps_the_first_of_equal_lines(spark):
+    rows = [(1, "a\na\na"), (2, "b\nb\nb\nb\nc"), (3, "x\na\na\na")]
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.dedup_lines(docs(spark, rows)).collect()}
+    assert found == {1: ("a\na\na", 0), 2: ("b\nb\nc", 2), 3: ("x", 3)}
+
+
 def test_substring_dedup_matches_brute_force(spark):
     passage = words(50, 30)
     rows = ODD + [(20, words(51, 20) + passage + words(52, 20)), (21, passage), (22, "q" * 300), (23, "q" * 200 + passage[:60])]
