@@ -67,9 +67,9 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A uniform shuffle of all documents into 24 shards whose row counts
     differ by one at most; a size and a checksum stand for the text."""
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"))
-    return sharding.shuffle_to_shards(rows, 24).withColumn("grown_shard", F.lit(None).cast("int"))
+    return sharding.shuffle_to_shards(read_table(spark, tables_dir, "documents"), 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ hypergeometric).  Each block then deals out its rows in random order by these
 numbers, the rows are exchanged, and each cell is put in random order.  Every
 order of all rows is equally likely, and every shard has its exact size.
 
-Blocks and cells hold a bounded number of rows.  A task draws the numbers of
+Blocks hold a bounded number of rows, cells also a bounded number of bytes on
+average, and rows pass through a cell's task without being held.  A task draws the numbers of
 its own block by halving the list of blocks, with a random stream per half, so
 that all tasks agree without any of them holding the whole matrix.
 """
@@ -20,15 +21,15 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cablake.llm.text import whole_groups
 from cablake.runtime import materialize
 
 BLOCK_ROWS = 1 << 20
 CELL_ROWS = 1 << 20
+CELL_BYTES = 128 << 20
 
 
 def hypergeometric(good: int, bad: int, drawn: int, rng: np.random.Generator) -> int:
@@ -71,8 +72,22 @@ def _sizes(total: int, parts: int) -> np.ndarray:
     return np.array([total // parts + (i < total % parts) for i in range(parts)], np.int64)
 
 
+def _row_bytes(schema: T.StructType) -> Column:
+    """About how many bytes a row holds."""
+    total = F.lit(0).cast("long")
+    for field in schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = value.cast("string")
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            total = total + 8
+            continue
+        total = total + F.coalesce(F.octet_length(value), F.lit(0))
+    return total
+
+
 def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS,
-                      cell_rows: int = CELL_ROWS) -> DataFrame:
+                      cell_rows: int = CELL_ROWS, cell_bytes: int = CELL_BYTES) -> DataFrame:
     """``rows`` with ``shard`` (int, from 0) and ``slot`` (long, the place in
     the shard, gapless from 0).  Sizes of shards differ by one row at most.
 
@@ -85,11 +100,12 @@ def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: i
     names = rows.columns
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     # monotonically_increasing_id holds the partition above 33 bits for the place within it.
-    counts = stored.groupBy(F.shiftright("_row", 33).alias("part")).count().orderBy("part").collect()
-    parts, sizes = np.array([r["part"] for r in counts], np.int64), np.array([r["count"] for r in counts], np.int64)
+    counts = stored.groupBy(F.shiftright("_row", 33).alias("part")).agg(
+        F.count("*").alias("rows"), F.sum(_row_bytes(stored.schema)).alias("bytes")).orderBy("part").collect()
+    parts, sizes = np.array([r["part"] for r in counts], np.int64), np.array([r["rows"] for r in counts], np.int64)
     before, total = np.cumsum(sizes) - sizes, int(sizes.sum())
     per_shard = _sizes(total, shards)
-    split = int(per_shard.max()) // cell_rows + 1
+    split = max(int(per_shard.max()) // cell_rows, sum(r["bytes"] for r in counts) // shards // cell_bytes) + 1
     cells = np.concatenate([_sizes(int(n), split) for n in per_shard])
     starts = np.concatenate([np.cumsum(c) - c for c in cells.reshape(shards, split)])
 
@@ -109,14 +125,17 @@ def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: i
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], [*batch.schema.names, "_cell"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "_cell"):
-            cell = table.column("_cell").to_numpy()
+        current, slots = -1, np.zeros(0, np.int64)
+        for batch in batches:
+            cell = batch.column(batch.num_columns - 1).to_numpy()
             slot = np.zeros(len(cell), np.int64)
             for value in np.unique(cell):
-                own = cell == value
-                slot[own] = starts[value] + np.random.default_rng([seed, 2, int(value)]).permutation(own.sum())
-            kept = table.select(names).append_column("shard", pa.array((cell // split).astype(np.int32)))
-            yield from kept.append_column("slot", pa.array(slot)).to_batches()
+                if value != current:
+                    current, slots = value, starts[value] + np.random.default_rng([seed, 2, int(value)]).permutation(cells[value])
+                own = np.flatnonzero(cell == value)
+                slot[own], slots = slots[:len(own)], slots[len(own):]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(names)], pa.array((cell // split).astype(np.int32)), pa.array(slot)], [*names, "shard", "slot"])
 
     dealing = T.StructType([*stored.schema.fields, T.StructField("_cell", T.LongType())])
     settled = T.StructType([*rows.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])

@@ -5,15 +5,19 @@ from __future__ import annotations
 
 import os
 import random
+import uuid
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cablake.llm import decontaminate, jobs, language_model, licenses, line_dedup, packing, quality, sharding, simhash, substring_dedup, top_k
 from cablake.llm.text import hash_words, split_words, text_buffer
+from cablake.runtime import checkpoint_dir
 
 COLUMNS = "doc_id long, text string, lang string, shard int, text_hash string, removed_lines string, _part string"
 
@@ -126,6 +130,25 @@ def test_shards_are_even_and_complete(spark, sizes):
     assert sharding.shuffle_to_shards(docs(spark, []), 4).count() == 0
 
 
+def test_cells_are_bounded_by_bytes(spark):
+    rows = docs(spark, ODD * 3)
+    found = sharding.shuffle_to_shards(rows, 2, cell_bytes=4000).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(str(r["text"]) for r in found) == sorted(str(t) for _, t in ODD * 3)
+    assert len({r["part"] for r in found}) > 4
+    for shard in (0, 1):
+        slots = sorted(r["slot"] for r in found if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and len(slots) in (16, 17)
+
+
+def test_whole_documents_are_sharded(spark, monkeypatch):
+    folder, shuffle, given = f"{checkpoint_dir(spark)}/sharding-{uuid.uuid4().hex}", sharding.shuffle_to_shards, []
+    docs(spark, ODD).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(sharding, "shuffle_to_shards", lambda rows, *rest: given.append(rows.columns) or shuffle(rows, *rest))
+    found = {(r["size"] - 8, r["text_crc32"]) for r in jobs.shard_documents(spark, folder).collect()}
+    assert found == {(len((t or "").encode()), zlib.crc32((t or "").encode())) for _, t in ODD}
+    assert given == [docs(spark, []).columns]
+
+
 def test_communication_counts_follow_a_uniform_shuffle():
     cells = np.array([5, 5, 5])
     total = np.zeros((4, 3))
