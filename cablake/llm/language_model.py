@@ -8,9 +8,10 @@ size of their count, and all unknown words are one class.
 
 Counts cover every training document.  They stay distributed: words are dealt
 by hash to buckets, and each group of documents asks the buckets for the counts
-of its own words.  Only the network's weights come from a bounded sample, by
-truncated backpropagation.  Its state is carried from window to window, so a
-score covers the complete document.
+of its own words.  The network learns from every training document too, by
+truncated backpropagation in tasks whose weights are averaged after each pass.
+Its state is carried from window to window, so a score covers the complete
+document.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.llm.text import Words, distinct, split_sliced
+from cablake.llm.text import Words, distinct, mix, split_sliced
 from cablake.runtime import materialize
 
 # Text of a group of documents, and text whose words share a bucket.
@@ -99,25 +100,27 @@ class Network:
         return out
 
 
-def train_network(classes: np.ndarray, streams: int = 128, epochs: int = 3, seed: int = 3) -> Network:
-    """Fit a network to one long run of classes, in which ``END`` closes every
-    document, by backpropagation through windows of ``WINDOW`` tokens."""
-    rng = np.random.default_rng(seed)
-    shares = np.bincount(classes, minlength=CLASSES) + 0.5
-    weights = [rng.normal(0, 0.1, (CLASSES, 3 * UNITS)), rng.normal(0, UNITS**-0.5, (UNITS, 3 * UNITS)),
-               np.zeros((UNITS, CLASSES)), np.log(shares / shares.sum())]
-    weights = [w.astype(np.float32) for w in weights]
-    net, mean, square = Network(*weights), [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    length = len(classes) // streams
-    if length < 2:
-        return net
-    rows = np.concatenate([np.full((streams, 1), END), classes[:length * streams].reshape(streams, length)], axis=1)
-    steps = epochs * (-(-length // WINDOW))
-    count = 0
-    for _ in range(epochs):
+class Trainer:
+    """Fits a network by backpropagation through windows of ``WINDOW`` tokens."""
+
+    def __init__(self, weights: list[np.ndarray]) -> None:
+        self.weights = [w.copy() for w in weights]
+        self.mean, self.square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+        self.count = 0
+
+    def read(self, classes: np.ndarray, begun: float, done: float, streams: int = 128) -> None:
+        """Learn from one long run of classes, in which ``END`` closes every
+        document.  ``begun`` and ``done`` are the shares of the whole training
+        before and after it; steps become smaller with them."""
+        if not len(classes):
+            return
+        weights, net = self.weights, Network(*self.weights)
+        # The run is cut into streams of equal length; its first tokens fill up the last one.
+        length = -(-len(classes) // streams)
+        rows = np.concatenate([np.full((streams, 1), END), np.resize(classes, (streams, length))], axis=1)
         h = np.zeros((streams, UNITS), np.float32)
         for begin in range(0, length, WINDOW):
-            count += 1
+            self.count += 1
             seen, wanted = rows[:, begin:begin + WINDOW][:, :length - begin], rows[:, begin + 1:begin + 1 + WINDOW]
             kept, states = [], []
             for t in range(wanted.shape[1]):
@@ -148,13 +151,62 @@ def train_network(classes: np.ndarray, streams: int = 128, epochs: int = 3, seed
             dx[known] = np.add.reduceat(np.concatenate(inputs)[order], first)
             dv, db = flat.T @ flat_wrong, flat_wrong.sum(0)
             du = np.concatenate([k[0] for k in kept[::-1]]).T @ np.concatenate(inners)
-            rate = 0.01 * (1 - 0.9 * count / steps)
-            for w, g, m, s in zip(weights, (dx, du, dv, db), mean, square):
+            rate = 0.01 * (1 - 0.9 * (begun + (done - begun) * min(begin + WINDOW, length) / length))
+            for w, g, m, s in zip(weights, (dx, du, dv, db), self.mean, self.square):
                 np.clip(g, -0.1, 0.1, out=g)
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
-                w -= rate * (m / (1 - 0.9**count)) / (np.sqrt(s / (1 - 0.99**count)) + 1e-7)
-    return net
+                w -= rate * (m / (1 - 0.9**self.count)) / (np.sqrt(s / (1 - 0.99**self.count)) + 1e-7)
+
+
+def new_weights(shares: np.ndarray, seed: int = 3) -> list[np.ndarray]:
+    """Weights to begin with, from the number of tokens of each class."""
+    rng, shares = np.random.default_rng(seed), shares + 0.5
+    weights = [rng.normal(0, 0.1, (CLASSES, 3 * UNITS)), rng.normal(0, UNITS**-0.5, (UNITS, 3 * UNITS)),
+               np.zeros((UNITS, CLASSES)), np.log(shares / shares.sum())]
+    return [w.astype(np.float32) for w in weights]
+
+
+def train_network(classes: np.ndarray, streams: int = 128, epochs: int = 3, seed: int = 3) -> Network:
+    """Fit a network to one long run of classes, in which ``END`` closes every
+    document."""
+    trainer = Trainer(new_weights(np.bincount(classes, minlength=CLASSES), seed))
+    for epoch in range(epochs):
+        trainer.read(classes, epoch / epochs, (epoch + 1) / epochs, streams)
+    return Network(*trainer.weights)
+
+
+def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
+    """Fit a network to all ``runs(classes, totals)``: in each pass every task
+    reads its runs, beginning with the same weights, and the mean of what the
+    tasks have learned, by their numbers of tokens, begins the next pass."""
+    shares = np.zeros(CLASSES)
+    for row in runs.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).collect():
+        shares[row["pos"]] = row["total"]
+    weights = new_weights(shares)
+
+    def read_all(weights: list[np.ndarray], epoch: int):
+        def work(batches):
+            trainer, tokens = Trainer(weights), 0
+            for batch in batches:
+                for run in batch.column(0):
+                    classes = np.frombuffer(run.as_buffer(), np.uint8).astype(np.int64)
+                    trainer.read(classes, epoch / epochs, (epoch + 1) / epochs)
+                    tokens += len(classes)
+            if tokens:
+                learned = b"".join(w.tobytes() for w in trainer.weights)
+                yield pa.RecordBatch.from_arrays([pa.array([learned], pa.binary()), pa.array([tokens])], ["weights", "tokens"])
+        return work
+
+    cuts = np.cumsum([w.size for w in weights])[:-1]
+    for epoch in range(epochs):
+        total, mean = 0, np.zeros(sum(w.size for w in weights))
+        for row in runs.select("classes").mapInArrow(read_all(weights, epoch), "weights binary, tokens long").collect():
+            total += row["tokens"]
+            mean += (np.frombuffer(row["weights"], np.float32) - mean) * (row["tokens"] / total)
+        if total:
+            weights = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(mean, cuts), weights)]
+    return Network(*weights)
 
 
 @dataclass
@@ -267,7 +319,7 @@ def _token_places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.arange(len(words.doc)) + words.doc, first[1:] - 1, first
 
 
-def score_documents(documents: DataFrame, training: DataFrame, sample_documents: int = 2000) -> DataFrame:
+def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` of
     every row of ``documents``, learned from the texts of ``training``.
 
@@ -275,34 +327,33 @@ def score_documents(documents: DataFrame, training: DataFrame, sample_documents:
     of them occur in the ``train_tokens`` training tokens.  ``score`` is the
     base-10 logarithm of the model's probability of the whole text, and
     ``base_score`` the same when every token is drawn by its smoothed count.
-    The network's weights are fitted to at most ``sample_documents`` training
-    documents, chosen by a hash of their id.
+    Counts and the network's weights are learned from all training documents.
 
     A NULL or empty text has the end as its only token.  A NULL ``doc_id``
     stays NULL, repeated rows are scored each, and extra columns are ignored.
     Without training documents every word is unknown.
     """
-    size = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    groups, buckets = size // GROUP_BYTES + 1, size // BUCKET_BYTES + 1
+    size, learned = (d.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for d in (documents, training))
+    buckets = max(size, learned) // BUCKET_BYTES + 1
     vocabulary = materialize(count_words(training, buckets), "word-counts")
     counts = _totals(vocabulary, training.count())
 
     def grouped(rows: DataFrame, groups: int) -> DataFrame:
         return rows.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
 
-    def sample_classes(table: pa.Table, words: Words, count: np.ndarray) -> pa.Table:
+    def run_of_classes(table: pa.Table, words: Words, count: np.ndarray) -> pa.Table:
         # A training text counts itself; without its own words it looks like a new one.
-        _, own, repeats = np.unique(np.column_stack([words.doc.astype(np.uint64), words.hash]), axis=0, return_inverse=True, return_counts=True)
+        _, own, repeats = np.unique(mix(words.hash ^ mix(words.doc.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
         at, ends, first = _token_places(words)
         classes = np.full(first[-1], END, np.uint8)
-        classes[at] = counts.classes(words.hash, np.maximum(count - repeats[own.reshape(-1)], 0))
-        return pa.table({"doc_id": table.column("doc_id"), "classes": pa.array(
-            [classes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
+        classes[at] = counts.classes(words.hash, np.maximum(count - repeats[own], 0))
+        # In an order that does not depend on how rows arrive.
+        texts = sorted((i is None, i or 0, classes[a:b].tobytes()) for i, a, b in zip(table.column("doc_id").to_pylist(), first[:-1], first[1:]))
+        return pa.table({"classes": pa.array([b"".join(t[2] for t in texts)], pa.binary()),
+                         "totals": pa.array([np.bincount(classes, minlength=CLASSES)], pa.list_(pa.int64()))})
 
-    sample = materialize(training.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents), "sample")
-    rows = _with_counts(grouped(sample, 8), vocabulary, buckets, sample_classes, "doc_id long, classes binary").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "classes").collect()
-    network = train_network(np.frombuffer(b"".join(bytes(r["classes"]) for r in rows), np.uint8).astype(np.int64))
+    network = train_on_all(materialize(_with_counts(
+        grouped(training, learned // GROUP_BYTES + 1), vocabulary, buckets, run_of_classes, "classes binary, totals array<long>"), "classes"))
 
     def score(table: pa.Table, words: Words, count: np.ndarray) -> pa.Table:
         at, ends, first = _token_places(words)
@@ -316,4 +367,4 @@ def score_documents(documents: DataFrame, training: DataFrame, sample_documents:
             "score": network.score(classes, first) / np.log(10) + add(share)})
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _with_counts(grouped(documents, groups), vocabulary, buckets, score, schema)
+    return _with_counts(grouped(documents, size // GROUP_BYTES + 1), vocabulary, buckets, score, schema)

@@ -170,6 +170,23 @@ def test_language_model_counts_and_order(spark):
     assert found[100]["score"] > found[101]["score"] and all(np.isfinite(r["score"]) for r in found.values())
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    training, read = [(i, words(i, i % 7)) for i in range(2500)], []
+    monkeypatch.setattr(language_model, "train_on_all", lambda runs: read.extend(runs.collect()) or language_model.Network(
+        *language_model.new_weights(np.ones(language_model.CLASSES))))
+    language_model.score_documents(docs(spark, training[:5]), docs(spark, training)).collect()
+    classes = np.frombuffer(b"".join(r["classes"] for r in read), np.uint8)
+    assert (classes == language_model.END).sum() == 2500 and len(classes) == 2500 + sum(len(t.split()) for _, t in training)
+
+
+def test_averaged_weights_learn_the_order_of_each_task(spark):
+    runs = [np.tile([a, a + 1, a + 2, language_model.END], 100_000) for a in (1, 11)]
+    rows = [(bytearray(r.astype(np.uint8).tobytes()), np.bincount(r, minlength=language_model.CLASSES).tolist()) for r in runs]
+    net = language_model.train_on_all(spark.createDataFrame(rows, "classes binary, totals array<long>").repartition(2))
+    right, wrong = (net.score(np.array(x), np.array([0, 4, 8])) for x in ([1, 2, 3, 73, 11, 12, 13, 73], [2, 1, 3, 73, 12, 11, 13, 73]))
+    assert (right > wrong + 1).all()
+
+
 def test_network_probabilities_sum_to_one():
     net = language_model.train_network(np.tile([1, 2, 3, language_model.END], 2000))
     one = np.array([net.score(np.array([c]), np.array([0, 1]))[0] for c in range(language_model.CLASSES)])
