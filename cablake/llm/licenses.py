@@ -1,6 +1,8 @@
 """Finds licence notices in documents, also slightly changed ones.
 
-Every template is a set of shingles of five words.  Overlapping windows of a
+Words are compared without punctuation, so comment marks at the start of lines,
+quotes and full stops make no difference.  Every template is a set of shingles
+of five words.  Overlapping windows of a
 template's size that hold at least one of its shingles get a MinHash
 signature; bands of the signature retrieve templates of that size.  A window
 that overlaps a match by half in Jaccard similarity is retrieved with a
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablake.llm.text import mix, slices, split_words, text_buffer
+from cablake.llm.text import SPACE, mix, slices, split_words, text_buffer
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -25,6 +27,10 @@ BANDS, ROWS = 16, 2
 MATCH = pa.struct([("license", pa.string()), ("start_word", pa.int64()), ("containment", pa.float64())])
 MATCH_TYPE = "array<struct<license: string, start_word: long, containment: double>>"
 
+# ASCII punctuation becomes white space.
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[i for i in range(33, 127) if not chr(i).isalnum()]] = 32
+
 # Names of licences and the notices by which texts declare them.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -42,6 +48,23 @@ TEMPLATES = [
 ]
 
 
+def without_punctuation(buffer: np.ndarray) -> np.ndarray:
+    """UTF-8 text with spaces for ASCII punctuation, typographic quotes,
+    dashes and bullets (U+2000 to U+203F) and no-break spaces."""
+    plain = _PLAIN[buffer]
+    wide = np.flatnonzero((buffer[:-2] == 0xE2) & (buffer[1:-1] == 0x80))
+    plain[wide] = plain[wide + 1] = plain[wide + 2] = 32
+    narrow = np.flatnonzero((buffer[:-1] == 0xC2) & (buffer[1:] == 0xA0))
+    plain[narrow] = plain[narrow + 1] = 32
+    return plain
+
+
+def word_number(text: np.ndarray, at: int) -> int:
+    """Which word of ``text``, counted between white space, holds byte ``at``."""
+    gap = np.concatenate([[True], SPACE[text[:at + 1]]])
+    return int((~gap[1:] & gap[:-1]).sum()) - 1
+
+
 def band_keys(windows: np.ndarray) -> np.ndarray:
     """Keys of every row of shingle hashes, one per band of its MinHash signature."""
     seeds = np.random.default_rng(21).integers(0, 2**63, BANDS * ROWS).astype(np.uint64)
@@ -59,7 +82,8 @@ class TemplateIndex:
         self.names, self.containment = [name for name, _ in templates], containment
         self.shingles, self.sizes = [], {}
         for i, (_, text) in enumerate(templates):
-            words = split_words(*text_buffer(pa.array([text])))
+            buffer, offsets = text_buffer(pa.array([text]))
+            words = split_words(without_punctuation(buffer), offsets)
             own = words.shingles(SHINGLE_WORDS)[0]
             self.shingles.append(np.unique(own))
             if len(own):
@@ -90,7 +114,7 @@ class TemplateIndex:
         return pa.array(out, pa.list_(MATCH))
 
     def _matches(self, buffer: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, float]]:
-        words, out = split_words(buffer, offsets), []
+        words, out = split_words(without_punctuation(buffer), offsets), []
         hashes, whole = words.shingles(SHINGLE_WORDS)
         mask = np.zeros(1 << 16, bool)
         mask[(self.known >> np.uint64(48)).astype(np.int64)] = True
@@ -117,14 +141,16 @@ class TemplateIndex:
                         share = len(np.unique(around[own])) / len(self.shingles[template])
                         if share >= self.containment:
                             doc = int(words.doc[start[i]])
-                            out.append((doc, template, int(low + np.argmax(own) - words.first[doc]), share))
+                            at = words.start[low + np.argmax(own)] - offsets[doc]
+                            out.append((doc, template, word_number(buffer[offsets[doc]:offsets[doc + 1]], at), share))
         return out
 
 
 def find_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
                   containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``(doc_id, license, start_word, containment)`` for every document row
-    and licence whose notice it holds.
+    and licence whose notice it holds.  ``start_word`` counts words between
+    white space, from 0.
 
     Documents without a notice, with a NULL text or with fewer than five words
     are absent, templates of fewer than five words match nothing, a NULL

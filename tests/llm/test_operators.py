@@ -119,6 +119,23 @@ def test_license_notices(spark):
     assert [r["license"] for r in licenses.find_licenses(docs(spark, [(1, words(62, 99) + " " + changed)])).collect()] == ["MIT"]
 
 
+@pytest.mark.parametrize("mark", ["# ", " * ", "// ", ";; ", "-- "])
+def test_license_headers_in_comments(spark, mark):
+    headers = [(i, name, text) for i, (name, text) in enumerate(licenses.TEMPLATES) if len(text) > 120]
+    comment = lambda text: "\n".join(mark + " ".join(text.split()[i:i + 9]) for i in range(0, len(text.split()), 9))
+    rows = [(i, "import os\n" + comment(text) + "\n" + words(i, 20)) for i, _, text in headers]
+    found = {(r["doc_id"], r["license"]): r for r in licenses.find_licenses(docs(spark, rows)).collect()}
+    assert set(found) == {(i, name) for i, name, _ in headers}
+    assert {r["start_word"] for r in found.values()} == {3} and {r["containment"] for r in found.values()} == {1.0}
+
+
+def test_license_notices_with_other_punctuation(spark):
+    rows = [(1, "Released under the MIT License"), (2, "(released under the \u201cMIT\u201d License)"), (3, "Licensed under the Apache License, Version 2.0;"),
+            (4, "Licensed under the\u00a0Apache License \u2013 Version 2.0"), (5, "Released under the other License.")]
+    found = {(r["doc_id"], r["license"], r["start_word"]) for r in licenses.find_licenses(docs(spark, rows)).collect()}
+    assert found == {(1, "MIT", 0), (2, "MIT", 0), (3, "Apache-2.0", 0), (4, "Apache-2.0", 0)}
+
+
 @pytest.mark.parametrize("sizes", [(1000, 1000), (7, 5)])
 def test_shards_are_even_and_complete(spark, sizes):
     rows = docs(spark, ODD * 3)
