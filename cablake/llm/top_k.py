@@ -7,7 +7,9 @@ adds at most the product of the two remaining lengths.  Only pairs that can
 still reach the query's best scores are computed in full.
 
 The longest vectors give every query a first bound.  Queries are shipped in
-blocks of bounded size, and each task keeps only its best rows per query.
+blocks of bounded size, and each task keeps only its best rows per query.  The
+result of a block is stored before the next block is fetched, so one block at a
+time is in memory, however many queries there are.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cablake.runtime import materialize
+
 QUERY_BLOCK = 16_384
 HEAD_ROWS = 4096
 CHUNK_ROWS = 2048
@@ -118,11 +122,18 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     if head.num_rows:
         top, top_ids = matrix(head.column(1).chunk(0), width), head.column(0).to_numpy()
     blocks = queries.count() // QUERY_BLOCK + 1
-    found = vectors.sparkSession.createDataFrame([], "query_id long, id long, score double")
-    for block in range(blocks):
-        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if own.num_rows:
-            asked = QueryBlock(own.column(0).to_numpy(), matrix(own.column(1).chunk(0), width), top, top_ids, k)
-            found = found.unionByName(vectors.mapInArrow(asked.search, found.schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+    def search(block: int) -> DataFrame | None:
+        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        if not own.num_rows:
+            return None
+        asked = QueryBlock(own.column(0).to_numpy(), matrix(own.column(1).chunk(0), width), top, top_ids, k)
+        found = vectors.mapInArrow(asked.search, "query_id long, id long, score double").withColumn("rank", F.row_number().over(order))
+        return materialize(found.where(F.col("rank") <= k).select("query_id", "rank", "id", "score"), "top-products")
+
+    best = vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    for block in range(blocks):
+        found = search(block)
+        best = best if found is None else best.unionByName(found)
+    return best

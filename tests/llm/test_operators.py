@@ -110,6 +110,16 @@ def test_top_products_match_brute_force(spark):
     assert top_k.top_products(vectors.where("false"), vectors, 7).count() == 0
 
 
+def test_blocks_of_queries_are_stored_one_by_one(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = spark.createDataFrame([(i, rng.integers(-3, 4, 6).astype(float).tolist()) for i in range(100)], "id long, vector array<double>")
+    whole = top_k.top_products(vectors, vectors.where("id % 5 = 0"), 3).collect()
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", 6)
+    found = top_k.top_products(vectors, vectors.where("id % 5 = 0"), 3)
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 60
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
 def test_license_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person"
     rows = ODD + [(30, words(60, 50) + " Released under the MIT License. " + words(61, 9)), (31, licenses.TEMPLATES[5][1] + " " + licenses.TEMPLATES[0][1]), (32, notice)]
