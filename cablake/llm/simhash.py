@@ -16,7 +16,7 @@ by bit.  Only links that join two groups leave a task, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from math import comb
 
@@ -180,17 +180,19 @@ def close_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every row of ``documents``:
     the fingerprint as 16 hex digits and the smallest ``doc_id`` reachable
     over links of at most ``max_bits`` bits.
 
     Texts without words have the fingerprint zero and are linked like others.
     A row without ``doc_id`` takes part in no group: its component is NULL.
-    Repeated rows stay repeated.  Extra columns are ignored.
+    Repeated rows stay repeated.  Of extra columns, those named in ``carry``
+    are returned too.
     """
     marked = materialize(
-        documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+        documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"), *carry), "fingerprints")
     distinct = materialize(
         marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     groups = connected_components(close_links(distinct, max_bits))
@@ -198,4 +200,4 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return spread_join(marked, named, ["fingerprint"], "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), *carry)

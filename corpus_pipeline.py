@@ -9,7 +9,7 @@ a lost executor costs at most the work of one step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablake.llm import decontaminate, jobs, line_dedup, packing, quality, simhash
@@ -35,10 +35,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with nearly the same fingerprint, keep the one with the
-    smallest id.  Documents without id are kept."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with nearly the same fingerprint, keep one row: that with
+    the smallest id.  Rows are told apart by id and text, so another text of
+    the same id is judged by itself.  Documents without id are kept."""
+    text_hash = F.xxhash64("text")
+    rows = simhash.near_duplicates(docs.select("doc_id", "text", text_hash.alias("hash")), carry=["hash"])
+    texts = materialize(rows.where("doc_id IS NOT NULL").groupBy("component_id", "doc_id", "hash").count(), "near-duplicates")
+    first = texts.groupBy("component_id").agg(F.min(F.struct("doc_id", "hash", "count")).alias("first")).select("first.*")
+    single, repeated = first.where("count = 1"), first.where("count > 1")
+
+    def same(other: DataFrame) -> Column:
+        return (docs["doc_id"] == other["doc_id"]) & (F.xxhash64(docs["text"]) == other["hash"])
+
+    # Few rows go, so the texts of the others need not move.
+    gone = texts.join(single, ["doc_id", "hash"], "left_anti")
+    one_each = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(gone, same(gone), "left_anti").unionByName(one_each)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_each_stage_acts_and_leaves_clean_documents(spark, tables_dir):
     assert {3004} == set(kept["simhash near-dedup"]) - set(kept["benchmark decontamination"])
 
 
+def test_one_row_of_each_group_stays(spark):
+    near = GOOD[0][1].replace(GOOD[0][1].split()[5], "changed", 1)
+    rows = [GOOD[0], GOOD[0], GOOD[0], GOOD[1], (4000, near), (4000, lines(4000)), (4001, lines(4000)), (None, near), (None, near)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs(spark, rows), "")
+    assert kept.columns == docs(spark, []).columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted(
+        (str(i), t) for i, t in [GOOD[0], GOOD[1], (4000, lines(4000)), (None, near), (None, near)])
+
+
 def test_result_is_packed_and_empty_tables_pass(spark, tables_dir):
     packed = corpus_pipeline.run(spark, tables_dir)
     assert packed.where("doc_id = 1001").count() > 0 and packed.where("doc_id = 3004").count() == 0
