@@ -29,6 +29,8 @@ DIMENSIONS, LEVELS = 4, 8
 RANGE_TOKENS = 4_000_000
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Tokens added to that vocabulary, which texts name as a whole.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # A single space within other white space, or at its end: a text with one cannot be cut at spaces.
 _WIDE_GAP = re.compile(r"\s (?:\s|$)")
 
@@ -64,22 +66,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def tokenize(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _width(ranks: dict[bytes, int], added: dict[str, int]) -> tuple[int, str]:
+    """The number of ids up to the largest, and the type that holds them."""
+    size = max([*ranks.values(), *added.values()]) + 1
+    return size, "<u2" if size <= 1 << 16 else "<u4"
+
+
+def tokenize(documents: DataFrame, ranks: dict[bytes, int], added: dict[str, int] = ADDED_TOKENS) -> DataFrame:
     """``(doc_id, ids, tokens, x0, x1, ...)``: each document's token ids with
     the end id (unsigned 16-bit if the vocabulary allows, else 32-bit), their
     number and the document's vector."""
-    width = "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
-    size = max(ranks.values()) + 1
+    size, width = _width(ranks, added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
         pieces = PieceIds(encoding.encode_ordinary, width)
         vectors = np.random.default_rng(5).standard_normal((size, DIMENSIONS)).astype(np.float32)
         end = np.array([END_ID], width).tobytes()
+
+        def ids_of(text: str) -> bytes:
+            # White space before an added token is split as at the end of a text.
+            if any(token in text for token in added):
+                return np.array(encoding.encode(text, allowed_special="all"), width).tobytes()
+            return pieces.text(text)
+
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [pieces.text(text or "") + end for text in part.column(1).to_pylist()]
+                texts = [ids_of(text or "") + end for text in part.column(1).to_pylist()]
                 ids = [np.frombuffer(text, width) for text in texts]
                 means = np.array([np.full(len(x), 1 / len(x), np.float32) @ vectors[x] for x in ids], np.float64).reshape(-1, DIMENSIONS)
                 yield pa.RecordBatch.from_arrays(
@@ -165,18 +179,19 @@ def cut_sequences(documents: Iterator[tuple[int | None, np.ndarray]], size: int)
         yield sequence
 
 
-def pack(documents: DataFrame, ranks: dict[bytes, int], size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(documents: DataFrame, ranks: dict[bytes, int], size: int = SEQUENCE_TOKENS,
+         added: dict[str, int] = ADDED_TOKENS) -> DataFrame:
     """One row per piece of a document in a sequence: ``(doc_id, start,
     length, ids, doc_tokens, sequence_id, offset)``.
 
     ``ids`` are the piece's token ids (binary, unsigned 32-bit, little-endian),
     ``start`` is their place in the document and ``offset`` that in the
     sequence.  Each document ends with the id 1, so a NULL or empty text has
-    one token.  A NULL ``doc_id`` stays NULL, repeated rows are packed each,
+    one token.  ``added`` tokens are recognised inside texts.  A NULL ``doc_id`` stays NULL, repeated rows are packed each,
     and extra columns are ignored.  ``size`` must be a power of two.
     """
-    width = "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
-    tokenized = materialize(tokenize(documents, ranks), "tokens")
+    _, width = _width(ranks, added)
+    tokenized = materialize(tokenize(documents, ranks, added), "tokens")
     total = tokenized.agg(F.sum("tokens")).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -253,8 +253,13 @@ def test_benchmark_passages_reach_recall(spark):
     assert decontaminate.remove_contaminated(docs(spark, rows + ODD), benchmark).count() == len(rows + ODD) - len(found)
 
 
+# Made-up texts that name the vocabulary's added token.
+ADDED = ["<|endoftext|>", "one <|endoftext|> two", "a\n <|endoftext|>  b<|endoftext|><|endoftext|>c", "<|endoftext| >"]
+
+
 def test_packing_is_a_round_trip(spark):
-    found = packing.pack(docs(spark, ODD), jobs.byte_ranks(), 64).collect()
+    rows = ODD + [(40 + i, text) for i, text in enumerate(ADDED)]
+    found = packing.pack(docs(spark, rows), jobs.byte_ranks(), 64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     sequences: dict[int, list] = {}
     pieces: dict[str, list] = {}
@@ -264,7 +269,7 @@ def test_packing_is_a_round_trip(spark):
     for parts in sequences.values():
         ends = [sum(n for _, n in sorted(parts)[:i]) for i in range(len(parts) + 1)]
         assert [o for o, _ in sorted(parts)] == ends[:-1] and ends[-1] & (ends[-1] - 1) == 0 and ends[-1] <= 64
-    for i, text in ODD:
+    for i, text in rows:
         if i != 5:
             ids = [x for _, part in sorted(pieces[str(i)]) for x in part]
             assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
