@@ -22,6 +22,7 @@ bucket; later copies of whole texts are found by digest and ask nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,12 @@ class Group:
         self.ids = table.column("doc_id").to_numpy()
         self.buffer, self.offsets = text_buffer(table.column("text").combine_chunks())
         step, item = answers.column("step").to_numpy(), answers.column("item").to_numpy()
+        # One id may have several texts; only the one with the digest is a copy.
+        copies = {(int(item[i]), answers.column("bits")[int(i)].as_py()) for i in np.flatnonzero(step == 0)}
         self.copy = np.isin(self.ids, item[step == 0])
+        for i in np.flatnonzero(self.copy):
+            text = self.buffer[self.offsets[i]:self.offsets[i + 1]].tobytes()
+            self.copy[i] = (int(self.ids[i]), sha256(text).digest()) in copies
         self.bits = {}
         for n in (1, 2):
             rows = np.flatnonzero(step == n)
@@ -208,7 +214,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     digests = materialize(rows.where("doc_id IS NOT NULL").select("doc_id", F.sha2("text", 256).alias("digest")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = spread_join(digests, firsts, ["digest"]).where("doc_id > first").select(
-        group, F.lit(0).alias("step"), F.col("doc_id").alias("item"), F.lit(None).cast("binary").alias("bits"))
+        group, F.lit(0).alias("step"), F.col("doc_id").alias("item"), F.unhex("digest").alias("bits"))
     answers = materialize(copies, "copies")
 
     def asking(step: int, ask):

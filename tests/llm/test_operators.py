@@ -76,7 +76,8 @@ def test_line_dedup_keeps_the_first_of_equal_lines(spark):
 
 def test_substring_dedup_matches_brute_force(spark):
     passage = words(50, 30)
-    rows = ODD + [(20, words(51, 20) + passage + words(52, 20)), (21, passage), (22, "q" * 300), (23, "q" * 200 + passage[:60])]
+    rows = ODD + [(20, words(51, 20) + passage + words(52, 20)), (21, passage), (22, "q" * 300), (23, "q" * 200 + passage[:60]),
+                  (24, passage), (24, words(53, 40)), (25, words(53, 40))]
     seen: dict[bytes, int] = {}
     for i, text in rows:
         raw = (text or "").encode()
