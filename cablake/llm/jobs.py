@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cablake.llm import decontaminate, language_model, licenses, line_dedup, packing, quality, sharding, simhash, substring_dedup, top_k
+from cablake.llm import (
+    decontaminate, infill, language_model, licenses, line_dedup, main_text, packing, quality, sharding, simhash, substring_dedup, top_k)
 from cablake.runtime import read_table
 
 
@@ -97,3 +98,17 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def fill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle samples of all documents; checksums stand for the
+    sample and for the document restored from it."""
+    samples = infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return samples.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("sample", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("sample"), F.col("form")), 256).alias("restored_sha256"))
