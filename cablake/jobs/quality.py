@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cablake.jobs.core import trips, zones
 from cablake.loaders.lake import store_statistics
+from cablake.plans import attempts
 from cablake.plans import logs as lg
 from cablake.plans import profiling as pf
 from cablake.plans import quality as q
@@ -131,3 +132,13 @@ def reconcile_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n != "annotations"]
+
+
+def overlapping_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which load attempts ran side by side, and for how long."""
+    return attempts.overlapping_loads(_logs(spark, tables_dir))
+
+
+def load_failure_episodes(spark: SparkSession, tables_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Failed load attempts joined into episodes, with the tasks still waiting for a success."""
+    return attempts.load_failure_episodes(_logs(spark, tables_dir), gap_hours)

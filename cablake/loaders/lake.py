@@ -83,10 +83,9 @@ def csv_files_to_lake(spark: SparkSession, paths: list[str], lake_path: str, tab
 
 def store_statistics(spark: SparkSession, table_name: str) -> DataFrame:
     """Compute exact statistics of every column of a table and store them
-    beside it, as the table ``<table_name>_statistics``.  The catalog's own
-    statistics, which the optimizer reads, are approximate and lack the bounds
-    of text columns; they are refreshed too."""
-    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    beside it, as the table ``<table_name>_statistics``.  The catalog gets the row
+    count and size, which the optimizer reads and Parquet footers give."""
+    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS")
     stored = f"{table_name}_statistics"
     table_statistics(spark.table(table_name)).write.mode("overwrite").saveAsTable(stored)
     return spark.table(stored)

@@ -1,11 +1,12 @@
 """Table profiling: column profile, per-column statistics and a load audit.
 
-Each profile is a single aggregation pass over the table: the per-column
-counts are computed side by side in one ``agg`` and then turned into one row
-per column, so a wide table is not scanned once per column."""
+The per-column counts are computed side by side in one ``agg`` and then turned
+into one row per column, so a wide table is not scanned once per column."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,53 +37,79 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return _rows_per_column(counts, structs)
 
 
-def _distinct_key(f: T.StructField) -> Column:
+# Values covered by one of Spark's bitmaps.
+BITMAP_VALUES = 32_768
+# A column is dense, and its values become bits, if there are at most this many possible ones per row.
+POSSIBLE_PER_ROW = 64
+
+
+def _whole_number(f: T.StructField) -> Column | None:
+    """The column as a whole number, None for types without one."""
     c = F.col(f"`{f.name}`")
-    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-        # -0.0 and 0.0 are one value.
-        return F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-    return c
+    if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("long")
+    return F.unix_date(c).cast("long") if isinstance(f.dataType, T.DateType) else None
+
+
+def _count_by_bitmap(df: DataFrame, dense: dict[int, tuple[Column, int, int]]) -> list[DataFrame]:
+    """Distinct values of dense columns, given as whole number, minimum and
+    maximum by position.  Tasks exchange bitmaps, never values."""
+    narrow = {i: (c, low) for i, (c, low, high) in dense.items() if high - low < BITMAP_VALUES}
+    wide = {i: c - low + 1 for i, (c, low, _) in dense.items() if i not in narrow}
+    counts = []
+    if narrow:
+        bits = df.agg(*(F.bitmap_count(F.bitmap_construct_agg(c - low)).alias(f"_{i}") for i, (c, low) in narrow.items()))
+        counts.append(_rows_per_column(bits, [
+            F.struct(F.lit(i).alias("_i"), F.col(f"_{i}").alias("distinct_count")) for i in narrow]))
+    if wide:
+        places = df.select(F.explode(F.array(*(F.struct(
+            F.lit(i).alias("_i"), F.bitmap_bucket_number(c).alias("_bucket"), F.bitmap_bit_position(c).alias("_bit"))
+            for i, c in wide.items()))).alias("_p")).select("_p.*").where("_bit IS NOT NULL")
+        bits = places.groupBy("_i", "_bucket").agg(F.bitmap_count(F.bitmap_construct_agg("_bit")).alias("_n"))
+        counts.append(bits.groupBy("_i").agg(F.sum("_n").alias("distinct_count")))
+    return counts
+
+
+def _count_by_value(df: DataFrame, fields: dict[int, T.StructField]) -> DataFrame:
+    """Distinct values of columns of one type, side by side.  Repeats are
+    combined before the shuffle; -0.0 and 0.0 are one value to a grouping."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(i).alias("_i"), F.col(f"`{f.name}`").alias("_v")) for i, f in fields.items())))
+    values = df.select(pairs.alias("_p")).select("_p.*").where("_v IS NOT NULL")
+    return values.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
 
 
 def table_statistics(df: DataFrame) -> DataFrame:
     """Per column: row count, NULL count, exact distinct count of non-NULL
     values, and smallest and largest value as text.
 
-    Counts, minima and maxima are one aggregate.  Distinct counts come from one
-    narrow pass: every non-NULL value becomes a (column, value text) pair --
-    the text of a value is unique to it once -0.0 is folded into 0.0 -- and two
-    hash aggregates count the distinct pairs per column, combining repeats
-    map-side before each shuffle."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
+    One pass finds counts and bounds.  The bounds show which whole-number columns
+    are dense: their distinct values are counted as bits of bitmaps.  Other columns
+    are counted by value, those of one type together, so that each column is read
+    once more and only values of sparse columns are shuffled."""
+    fields = dict(enumerate(df.schema.fields))
+    whole = {i: c for i, f in fields.items() if (c := _whole_number(f)) is not None}
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in fields.items():
         c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.min(c).cast("string").alias(f"_min{i}"),
-            F.max(c).cast("string").alias(f"_max{i}"),
-        ]
-    basic = df.agg(*aggs)
-    basic_rows = _rows_per_column(basic, [
-        F.struct(
-            F.lit(i).alias("_i"),
-            F.lit(f.name).alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_min{i}").alias("min_value"),
-            F.col(f"_max{i}").alias("max_value"),
-        )
-        for i, f in enumerate(fields)
-    ])
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), _distinct_key(f).cast("string").alias("_v")) for i, f in enumerate(fields)
-    ])).alias("_p")).select("_p._i", "_p._v").where(F.col("_v").isNotNull())
-    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
-    return basic_rows.join(distinct, "_i", "left").select(
-        "column_name", "row_count", "null_count",
-        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
-        "min_value", "max_value",
-    )
+        aggs += [F.count(c).alias(f"filled{i}"), F.min(c).cast("string").alias(f"min{i}"), F.max(c).cast("string").alias(f"max{i}")]
+        if i in whole:
+            aggs += [F.min(whole[i]).alias(f"low{i}"), F.max(whole[i]).alias(f"high{i}")]
+    found = df.agg(*aggs).collect()[0]
+
+    dense = {i: (c, found[f"low{i}"], found[f"high{i}"]) for i, c in whole.items() if found[f"filled{i}"]
+             and found[f"high{i}"] - found[f"low{i}"] < max(POSSIBLE_PER_ROW * found["rows"], BITMAP_VALUES)}
+    alike: dict[T.DataType, dict[int, T.StructField]] = {}
+    for i, f in fields.items():
+        if i not in dense:
+            alike.setdefault(f.dataType, {})[i] = f
+    counts = reduce(DataFrame.unionByName, [*_count_by_bitmap(df, dense), *(_count_by_value(df, same) for same in alike.values())])
+
+    rows = [(i, f.name, found["rows"], found["rows"] - found[f"filled{i}"], found[f"min{i}"], found[f"max{i}"]) for i, f in fields.items()]
+    known = df.sparkSession.createDataFrame(
+        rows, "_i int, column_name string, row_count long, null_count long, min_value string, max_value string")
+    return known.join(counts, "_i", "left").select(
+        "column_name", "row_count", "null_count", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        "min_value", "max_value")
 
 
 def load_audit(trips: DataFrame, batch_rows: int = LOAD_BATCH_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +28,30 @@ def with_source_month(df: DataFrame, file_col: str = "source_file") -> DataFrame
     return df.withColumn("source_month", month_of_file(F.col(file_col)))
 
 
+def _read_alike(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """``files`` in as few frames as their column types allow.
+
+    Spark's tasks read and merge the schemas of all files at once.  If types
+    differ, each half is tried alone; files of one publisher change their types
+    rarely, so few tries are needed."""
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*files)]
+    except Py4JJavaError as error:
+        if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+    half = len(files) // 2
+    return _read_alike(spark, files[:half]) + _read_alike(spark, files[half:])
+
+
 def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Read monthly trip Parquet files (``..._YYYY-MM....parquet``) that carry
     no ``source_file`` column, naming each row's file from the scan metadata.
 
-    Months may store a column at different types or lack it: files are read
-    with others of the same schema (taken from their footers) and cast to the
-    declared types before they are put together."""
-    alike: dict[str, list[str]] = {}
-    for file in sorted(spark.read.parquet(*paths).inputFiles()):
-        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    Months may store a column at different types or lack it: files that agree
+    are read together, and all are cast to the declared types."""
     months = [
-        conform_trips(spark.read.parquet(*files).withColumn("source_file", F.col("_metadata.file_name")))
-        for files in alike.values()
+        conform_trips(alike.withColumn("source_file", F.col("_metadata.file_name")))
+        for alike in _read_alike(spark, sorted(spark.read.parquet(*paths).inputFiles()))
     ]
     return with_source_month(reduce(DataFrame.unionByName, months))
 

@@ -99,10 +99,10 @@ def test_table_statistics_brute_force(spark, scale):
 
 def test_table_statistics_stored_in_catalog(spark):
     jobs.table_statistics(spark, tables("sf0.001"), table_name="stats_probe")
-    rows = spark.sql("DESCRIBE TABLE EXTENDED stats_probe vendorid").collect()
-    info = {r[0]: r[1] for r in rows}
-    assert info.get("distinct_count") not in (None, "NULL")
+    info = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED stats_probe").collect()}
     exact = {r.column_name: r for r in spark.table("stats_probe_statistics").collect()}
+    assert f"{exact['vendorid'].row_count} rows" in info["Statistics"]
+    assert exact["vendorid"].distinct_count > 1
     assert exact["store_and_fwd_flag"].max_value == "Y"
 
 
