@@ -1,6 +1,6 @@
 """Removal of multi-line passages that repeat across documents.
 
-Every two neighbouring lines that are not blank make a pair, with the blank
+Every two neighbouring lines that hold more than white space make a pair, with the blank
 lines between them.  A passage of two lines or more repeats exactly if all its
 pairs do, so the repeated pairs together cover every repeated passage from its
 first line to its last, whatever stands around it.  Pairs that occur more than
@@ -26,7 +26,7 @@ def _lines(text: Column) -> Column:
 
 def _pairs(text: Column) -> Column:
     """The pairs of a text: an array of (first line, number of lines, hash)."""
-    hashes = F.transform(_lines(text), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)).otherwise(F.lit(0)))
+    hashes = F.transform(_lines(text), lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)).otherwise(F.lit(0)))
 
     # transform over an array of one array binds that array, so that it is computed once.
     def pair_up(hashes: Column) -> Column:
