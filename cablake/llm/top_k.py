@@ -110,11 +110,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     A row with the query's own id is left out.  Rows whose id or vector is
     NULL, or whose vector holds a NULL or a number that is not finite, take no
-    part.  A shorter vector counts as ending in zeros.  With fewer than ``k``
+    part.  A query id is answered once, however often it is repeated; of several
+    vectors the first in order is asked.  Repeated rows of ``vectors`` each count.
+    A shorter vector counts as ending in zeros.  With fewer than ``k``
     rows all are returned.  Scores are exact for whole numbers up to 2**53.
     """
     finite = "id IS NOT NULL AND vector IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     vectors, queries = (d.select(F.col("id").cast("long"), F.col("vector").cast("array<double>")).where(finite) for d in (vectors, queries))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     width = max(d.agg(F.max(F.size("vector"))).first()[0] or 1 for d in (vectors, queries))
     head = vectors.orderBy(length.desc(), "id").limit(max(HEAD_ROWS, k + 1)).toArrow().combine_chunks()
