@@ -8,14 +8,18 @@ size of their count, and all unknown words are one class.
 
 Counts cover every training document.  They stay distributed: words are dealt
 by hash to buckets, and each group of documents asks the buckets for the counts
-of its own words.  The network learns from every training document too, by
-truncated backpropagation in tasks whose weights are averaged after each pass.
+of its own words.  A word that no training document has is unknown; its share of
+that class is the probability of its spelling, letter by letter, so invented
+words are rated by how much they look like real ones.  The network learns from every training document too, by
+truncated backpropagation over stored runs of text, whose weights are averaged
+after each pass.
 Its state is carried from window to window, so a score covers the complete
 document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.llm.text import Words, distinct, mix, split_sliced
+from cablake.llm.text import FOLD, SPACE, Words, distinct, mix, slices, split_sliced, text_buffer
 from cablake.runtime import materialize
 
 # Text of a group of documents, and text whose words share a bucket.
@@ -65,11 +69,14 @@ class Network:
         n = np.tanh(own[:, 2 * UNITS:] + r * before[:, 2 * UNITS:])
         return n + z * (h - n), z, r, n, before[:, 2 * UNITS:]
 
-    def log_shares(self, h: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the probability of every class."""
-        out = h @ self.v + self.b
-        out -= out.max(-1, keepdims=True)
-        return out - np.log(np.exp(out).sum(-1, keepdims=True))
+    def shares(self, h: np.ndarray) -> np.ndarray:
+        """The probability of every class.  States lie between -1 and 1, so the
+        exponentials stay finite."""
+        out = h @ self.v
+        out += self.b
+        np.exp(out, out=out)
+        out /= (out @ np.ones(CLASSES, out.dtype))[..., None]
+        return out
 
     def score(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of the classes of each document, ``first[i]`` to
@@ -130,7 +137,7 @@ class Trainer:
                 states.append(new)
                 h = new.astype(np.float32)
             state = np.stack(states)
-            wrong = np.exp(net.log_shares(state))
+            wrong = net.shares(state)
             wrong[np.arange(len(states))[:, None], np.arange(streams), wanted.T] -= 1
             wrong /= wanted.size
             flat, flat_wrong = state.reshape(-1, UNITS), wrong.reshape(-1, CLASSES)
@@ -177,9 +184,10 @@ def train_network(classes: np.ndarray, streams: int = 128, epochs: int = 3, seed
 
 
 def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
-    """Fit a network to all ``runs(classes, totals)``: in each pass every task
-    reads its runs, beginning with the same weights, and the mean of what the
-    tasks have learned, by their numbers of tokens, begins the next pass."""
+    """Fit a network to all ``runs(classes, totals)``: in each pass every run is
+    read from the same weights, and the mean of what the runs taught, by their
+    numbers of tokens, begins the next pass.  How runs are dealt to tasks makes no
+    difference."""
     shares = np.zeros(CLASSES)
     for row in runs.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).collect():
         shares[row["pos"]] = row["total"]
@@ -187,24 +195,21 @@ def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
 
     def read_all(weights: list[np.ndarray], epoch: int):
         def work(batches):
-            trainer, tokens = Trainer(weights), 0
             for batch in batches:
                 for run in batch.column(0):
-                    classes = np.frombuffer(run.as_buffer(), np.uint8).astype(np.int64)
+                    trainer, classes = Trainer(weights), np.frombuffer(run.as_buffer(), np.uint8).astype(np.int64)
                     trainer.read(classes, epoch / epochs, (epoch + 1) / epochs)
-                    tokens += len(classes)
-            if tokens:
-                learned = b"".join(w.tobytes() for w in trainer.weights)
-                yield pa.RecordBatch.from_arrays([pa.array([learned], pa.binary()), pa.array([tokens])], ["weights", "tokens"])
+                    learned = np.concatenate([w.ravel() for w in trainer.weights]).astype(np.float64) * len(classes)
+                    yield pa.RecordBatch.from_arrays([pa.array([learned.tolist()]), pa.array([len(classes)])], ["weights", "tokens"])
         return work
 
     cuts = np.cumsum([w.size for w in weights])[:-1]
     for epoch in range(epochs):
-        total, mean = 0, np.zeros(sum(w.size for w in weights))
-        for row in runs.select("classes").mapInArrow(read_all(weights, epoch), "weights binary, tokens long").collect():
-            total += row["tokens"]
-            mean += (np.frombuffer(row["weights"], np.float32) - mean) * (row["tokens"] / total)
-        if total:
+        learned = runs.select("classes").mapInArrow(read_all(weights, epoch), "weights array<double>, tokens long")
+        # One row per weight reaches the driver, however many runs there are.
+        mean = learned.select("tokens", F.posexplode("weights")).groupBy("pos").agg(
+            (F.sum("col") / F.sum("tokens")).alias("mean")).where("mean IS NOT NULL").toPandas().sort_values("pos")["mean"].to_numpy()
+        if len(mean):
             weights = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(mean, cuts), weights)]
     return Network(*weights)
 
@@ -264,6 +269,47 @@ def count_words(documents: DataFrame, buckets: int) -> DataFrame:
         total, "bucket long, hashes binary, counts binary, tokens long, kinds long, top array<struct<hash: long, count: long>>, mass array<double>")
 
 
+def _letters(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The bytes of a column of texts, slice by slice: first and last row, and the
+    bytes with A-Z as a-z and white space as a space."""
+    buffer, offsets = text_buffer(text)
+    for a, b in slices(offsets):
+        own = buffer[offsets[a]:offsets[b]]
+        yield a, b, np.where(SPACE[own], 32, FOLD[own]).astype(np.int64)
+
+
+def learn_spelling(documents: DataFrame) -> np.ndarray:
+    """Base-10 logarithms of the probability of each byte after each other one in
+    the words of ``documents``; a space begins and ends a word."""
+
+    def count(batches):
+        pairs = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for _, _, letters in _letters(batch.column(0)):
+                pairs += np.bincount(letters[:-1] * 256 + letters[1:], minlength=1 << 16)
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "count"])
+
+    # At most 65,536 rows.
+    found = documents.select("text").mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    pairs = np.zeros(1 << 16)
+    pairs[found.column("pair").to_numpy()] = found.column("count").to_numpy()
+    pairs = pairs.reshape(256, 256) + 0.5
+    # Several spaces in a row are no word.
+    pairs[32, 32] = 0
+    return np.log10(np.maximum(pairs, 1e-9) / pairs.sum(1, keepdims=True))
+
+
+def spell(text: pa.Array, words: Words, spelling: np.ndarray) -> np.ndarray:
+    """Base-10 logarithm of the probability of every word's spelling."""
+    out = [np.zeros(0)]
+    for a, b, letters in _letters(text):
+        start, end = (x[words.first[a]:words.first[b]] for x in (words.start, words.end))
+        steps = np.cumsum(np.concatenate([[0], spelling[letters[:-1], letters[1:]]]))
+        out.append(spelling[32, letters[start]] + steps[end - 1] - steps[start] + spelling[letters[end - 1], 32])
+    return np.concatenate(out)
+
+
 def _totals(vocabulary: DataFrame, documents: int) -> Counts:
     sums = vocabulary.agg(F.sum("tokens"), F.sum("kinds")).first()
     top = vocabulary.select(F.inline("top")).orderBy(F.desc("count"), "hash").limit(TOP_WORDS).collect()
@@ -325,7 +371,8 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     Tokens are the words and one end per text; A-Z count as a-z.  ``n_known``
     of them occur in the ``train_tokens`` training tokens.  ``score`` is the
-    base-10 logarithm of the model's probability of the whole text, and
+    base-10 logarithm of the model's probability of the whole text, unknown words
+    by their spelling, and
     ``base_score`` the same when every token is drawn by its smoothed count.
     Counts and the network's weights are learned from all training documents.
 
@@ -355,11 +402,15 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     network = train_on_all(materialize(_with_counts(
         grouped(training, learned // GROUP_BYTES + 1), vocabulary, buckets, run_of_classes, "classes binary, totals array<long>"), "classes"))
 
+    spelling = learn_spelling(training)
+
     def score(table: pa.Table, words: Words, count: np.ndarray) -> pa.Table:
         at, ends, first = _token_places(words)
         every, classes = np.full(first[-1], counts.documents, np.int64), np.full(first[-1], END)
         every[at], classes[at] = count, counts.classes(words.hash, count)
-        share = np.where(np.isin(classes, [END, UNKNOWN]) | (classes < TOP_WORDS), 0, np.log10((every + 0.5) / counts.mass[classes]))
+        share = np.where((classes == END) | (classes < TOP_WORDS), 0, np.log10((every + 0.5) / counts.mass[classes]))
+        spelled = spell(table.column("text").combine_chunks(), words, spelling)
+        share[at] = np.where(classes[at] == UNKNOWN, spelled, share[at])
         add = lambda values: np.add.reduceat(values, first[:-1])  # every document has a token
         return pa.table({
             "doc_id": table.column("doc_id"), "n_tokens": np.diff(first), "n_known": add((every > 0).astype(np.int64)),

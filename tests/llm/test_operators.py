@@ -56,6 +56,12 @@ def test_line_dedup(spark):
     assert line_dedup.dedup_lines(docs(spark, [])).count() == 0
 
 
+def test_single_repeated_lines_stay(spark):
+    texts = [f"same line{blank}y{i}" for blank in ("\r\n\r\n", "\n\t\n", "\n \x0b\n\n") for i in range(2)]
+    found = line_dedup.dedup_lines(docs(spark, list(enumerate(texts)))).collect()
+    assert sorted(r["text"] for r in found) == sorted(texts)
+
+
 @pytest.mark.parametrize("gap", ["\n", "\n\n"])
 def test_line_dedup_finds_short_passages_between_other_lines(spark, gap):
     passages = {n * 100 + i: gap.join(words(20_000 + n * 1000 + i * 10 + k, 9) for k in range(n)) for n in (2, 3, 4, 5) for i in range(20)}
@@ -111,6 +117,13 @@ def test_top_products_match_brute_force(spark):
     assert top_k.top_products(vectors.where("false"), vectors, 7).count() == 0
 
 
+def test_a_repeated_query_is_answered_once(spark):
+    rows = [(i, [float(i)]) for i in range(10)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    queries = spark.createDataFrame([rows[1], rows[1], (1, [2.0])], "id long, vector array<double>")
+    assert sorted((r["rank"], r["score"]) for r in top_k.top_products(vectors, queries, 3).collect()) == [(1, 9.0), (2, 8.0), (3, 7.0)]
+
+
 def test_blocks_of_queries_are_stored_one_by_one(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = spark.createDataFrame([(i, rng.integers(-3, 4, 6).astype(float).tolist()) for i in range(100)], "id long, vector array<double>")
@@ -198,6 +211,26 @@ def test_language_model_counts_and_order(spark):
     assert found[100]["score"] > found[101]["score"] and all(np.isfinite(r["score"]) for r in found.values())
 
 
+def test_invented_words_are_less_likely_than_real_ones(spark):
+    rng = random.Random(8)
+    known = [words(i, 1) for i in range(300)]
+    text = lambda n: " ".join(rng.choice(known) for _ in range(n))
+    rows = [(1000, text(60)), (1001, words(99, 60)), (1002, " ".join("".join(rng.choices("qxzvkw", k=8)) for _ in range(60)))]
+    found = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs(spark, rows), docs(spark, [(i, text(80)) for i in range(300)])).collect()}
+    assert found[1000] > found[1001] > found[1002]
+
+
+def test_spelling_is_that_of_a_plain_loop(spark):
+    texts = ["The cat", None, "  a\tDOG\n", "é"]
+    spelling = language_model.learn_spelling(docs(spark, [(1, "the dog sat"), (2, None), (3, "a cat")]))
+    found = language_model.spell(pa.array(texts), split_words(*text_buffer(pa.array(texts))), spelling)
+    wanted = []
+    for word in " ".join(t or "" for t in texts).lower().split():
+        letters = f" {word} ".encode()
+        wanted.append(sum(spelling[a, b] for a, b in zip(letters, letters[1:])))
+    assert np.allclose(found, wanted) and np.allclose((10**spelling).sum(1), 1)
+
+
 def test_network_learns_from_every_training_document(spark, monkeypatch):
     training, read = [(i, words(i, i % 7)) for i in range(2500)], []
     monkeypatch.setattr(language_model, "train_on_all", lambda runs: read.extend(runs.collect()) or language_model.Network(

@@ -54,6 +54,14 @@ def test_each_stage_acts_and_leaves_clean_documents(spark, tables_dir):
     assert {3004} == set(kept["simhash near-dedup"]) - set(kept["benchmark decontamination"])
 
 
+def test_a_copy_with_one_changed_line_leaves_no_fragment(spark):
+    original = lines(77).split("\n")
+    for changed in (0, 5, 11):
+        copy = "\n".join(words(9, 9) if i == changed else line for i, line in enumerate(original))
+        kept = corpus_pipeline.drop_repeated_lines(spark, docs(spark, [(1, lines(77)), (2, copy), (3, lines(78))]), "")
+        assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: lines(77), 3: lines(78)}
+
+
 def test_one_row_of_each_group_stays(spark):
     near = GOOD[0][1].replace(GOOD[0][1].split()[5], "changed", 1)
     rows = [GOOD[0], GOOD[0], GOOD[0], GOOD[1], (4000, near), (4000, lines(4000)), (4001, lines(4000)), (None, near), (None, near)]
