@@ -16,18 +16,25 @@ from cablake.llm import decontaminate, jobs, line_dedup, packing, quality, simha
 from cablake.runtime import materialize, read_table
 
 
+# Share of repeated lines from which a document counts as a copy.
+COPIED = 0.8
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality ranking, learned from ``labels``, rejects."""
+    """Drop documents that the quality ranking, learned from ``labels``, rejects.
+    A NULL text is judged as an empty one."""
     model = quality.train(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(model.column(docs["text"]) >= quality.ACCEPT)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove later copies of repeated multi-line passages; a document that
-    consists of nothing else goes."""
+    """Remove later copies of repeated multi-line passages.  A document that
+    loses four fifths of its lines is a copy of others with small changes: it goes
+    whole, so that no fragment of it stays.  NULL and empty texts stay."""
     kept = line_dedup.dedup_lines(docs)
-    changed = F.col("removed_lines") > 0
-    kept = kept.where(~changed | F.col("text").rlike(r"\S"))
+    changed, left = F.col("removed_lines") > 0, F.size(F.split("text", "\n", -1))
+    copied = F.col("removed_lines") >= COPIED * (F.col("removed_lines") + left)
+    kept = kept.where(~changed | (F.col("text").rlike(r"\S") & ~copied))
     if "n_chars" in docs.columns:
         length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
         kept = kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
@@ -54,12 +61,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of ``benchmark``."""
+    """Drop documents that hold a passage of ``benchmark``; NULL and empty texts
+    hold none."""
     return decontaminate.remove_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 2048 tokens."""
+    """Pack the token ids of all documents into sequences of 2048 tokens; a NULL
+    or empty text gives its closing token only."""
     return packing.pack(docs, jobs.byte_ranks())
 
 
