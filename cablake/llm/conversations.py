@@ -257,7 +257,7 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     facts = F.struct(*(c for c in pieces.columns if c not in ("conv_id", "turns")))
     whole = pieces.groupBy("conv_id").agg(F.array_sort(F.collect_list(facts)).alias("pieces"))
-    audits = _map_rows(whole, lambda row: [{"conv_id": row["conv_id"]} | _join_up(row["pieces"])], AUDIT)
+    audits = materialize(_map_rows(whole, lambda row: [{"conv_id": row["conv_id"]} | _join_up(row["pieces"])], AUDIT), "conversation-audits")
     steps = audits.select("conv_id", F.inline("steps"))
     turns = _map_rows(pieces.select("conv_id", "part", "number", "turns").join(steps, ["conv_id", "part", "number"]), _apply, REPAIRED)
     return audits.drop("steps"), turns
