@@ -115,3 +115,24 @@ def label_propagation(edges: DataFrame, max_iter: int | None = None) -> DataFram
         labels = moved.select("id", "label")
         if moved.where("gains").isEmpty():
             return labels
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Length of the shortest path between every two different nodes that
+    ``edges(src, dst, length)`` connect, as ``src``, ``dst`` and ``length``.
+
+    Each round joins the paths found so far end to end, which doubles the number of
+    edges a path may have, and keeps the shortest.  It ends when no path becomes
+    shorter.  Lengths must be positive."""
+    def shortest(paths: DataFrame) -> DataFrame:
+        return paths.where("src <> dst").groupBy("src", "dst").agg(F.min("length").alias("length"))
+
+    paths = _cut(shortest(edges.select("src", "dst", "length")))
+    while True:
+        onward = paths.select(F.col("src").alias("dst"), F.col("dst").alias("_end"), F.col("length").alias("_further"))
+        joined = paths.join(onward, "dst").select("src", F.col("_end").alias("dst"), (F.col("length") + F.col("_further")).alias("length"))
+        longer = _cut(shortest(paths.unionByName(joined)))
+        known = paths.withColumnRenamed("length", "_known")
+        if longer.join(known, ["src", "dst"], "left").where("_known IS NULL OR length < _known").isEmpty():
+            return paths
+        paths = longer

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cablake.operators.graph import connected_components, label_propagation, pagerank
+from cablake.operators.graph import connected_components, label_propagation, pagerank, shortest_paths
+from cablake.operators.medians import exact_medians
+from cablake.functions import duration_seconds
+from cablake.plans.rides import DROP, PICK, distinct_rides
+from cablake.runtime import materialize
 
 
 def _routed(trips: DataFrame) -> DataFrame:
@@ -95,3 +99,19 @@ def zone_communities(trips: DataFrame, min_trips: int = 1) -> DataFrame:
         size.cast("long").alias("community_size"),
         "internal_share",
     )
+
+
+def zone_travel_times(trips: DataFrame, min_rides: int = 3, max_seconds: int = 10_800) -> DataFrame:
+    """Seconds from every zone to every other that known routes connect.
+
+    A route is known from ``min_rides`` rides on; it takes the exact median of their
+    times (``direct_seconds``).  ``travel_seconds`` is the shortest way over any
+    number of known routes.  Rides within a zone, and those without a positive
+    length of at most ``max_seconds``, do not count."""
+    rides = distinct_rides(trips.where("pulocationid <> dolocationid")).select(
+        F.col("pulocationid").alias("src"), F.col("dolocationid").alias("dst"), duration_seconds(PICK, DROP).alias("seconds"))
+    medians = exact_medians(rides.where((F.col("seconds") > 0) & (F.col("seconds") <= max_seconds)), ["src", "dst"], "seconds")
+    routes = materialize(medians.where(F.col("n") >= min_rides).select("src", "dst", F.col("median").alias("length")), "route-times")
+    paths = shortest_paths(routes)
+    return paths.join(routes.withColumnRenamed("length", "direct_seconds"), ["src", "dst"], "left").select(
+        F.col("src").alias("from_id"), F.col("dst").alias("to_id"), F.col("length").alias("travel_seconds"), "direct_seconds")

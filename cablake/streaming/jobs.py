@@ -68,7 +68,7 @@ def _replace_result(path: str, finish: Callable[[DataFrame], DataFrame] | None =
 def _complete_aggregate(spark: SparkSession, agg: DataFrame, result_path: str, checkpoint: str,
                         finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     _run(agg.writeStream.outputMode("complete").foreachBatch(_replace_result(result_path, finish)), checkpoint)
-    return spark.read.parquet(result_path)
+    return _read_or_empty(spark, result_path, (finish(agg) if finish else agg).schema)
 
 
 def stream_daily_dropoffs(spark: SparkSession, source_dir: str, zones: DataFrame, result_path: str,
@@ -281,15 +281,18 @@ def stream_task_outcomes(spark: SparkSession, source_dir: str, result_path: str,
     for p in FAILURE_PREFIXES:
         failure = failure | F.col("line").contains(" - " + p)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*ATTEMPT).agg(
+    def facts(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*ATTEMPT).agg(
             F.count(F.lit(1)).alias("lines"),
             F.max(line_stamp(F.col("line"))).alias("last_logged_at"),
             F.max(F.col("line").contains(" - " + SUCCESS_PREFIX)).alias("success"),
             F.max(failure).alias("failed"),
-        ).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+        )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        facts(batch).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     _run(logs.writeStream.foreachBatch(store), checkpoint)
     outcome = F.when(F.max("success"), "success").when(F.max("failed"), "failed").otherwise("running")
-    return spark.read.parquet(result_path).groupBy(*ATTEMPT).agg(
+    return _read_or_empty(spark, result_path, facts(logs).schema).groupBy(*ATTEMPT).agg(
         F.sum("lines").alias("lines"), F.max("last_logged_at").alias("last_logged_at"), outcome.alias("outcome"))

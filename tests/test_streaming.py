@@ -154,3 +154,16 @@ def test_hourly_windows_with_allowed_lateness(spark, scratch):
     # that arrives after that, more than an hour late, is the one the caller chose to drop.
     assert got[0] == (dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 1, 10), 1, 2, decimal.Decimal("5.00"))
     assert [g[0] for g in got].count(dt.datetime(2024, 5, 1, 9)) == 1
+
+
+def test_empty_source_folders_give_empty_results(spark, scratch):
+    incoming, out, ck = _folders(scratch)
+    os.makedirs(incoming)
+    zones = clean_zones(zones_df(spark, BASIC_ZONES))
+    results = [
+        streaming.stream_task_outcomes(spark, incoming, f"{out}/1", f"{ck}/1"),
+        streaming.stream_daily_dropoffs(spark, incoming, zones, f"{out}/2", f"{ck}/2"),
+        streaming.stream_hourly_zone_pickups(spark, incoming, f"{out}/3", f"{ck}/3"),
+        streaming.stream_borough_revenue(spark, incoming, zones, f"{out}/4", f"{ck}/4"),
+    ]
+    assert [result.count() for result in results] == [0, 0, 0, 0] and all(result.columns for result in results)
