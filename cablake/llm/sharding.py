@@ -139,5 +139,6 @@ def shuffle_to_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: i
 
     dealing = T.StructType([*stored.schema.fields, T.StructField("_cell", T.LongType())])
     settled = T.StructType([*rows.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
-    return (stored.mapInArrow(deal, dealing).repartition(max(len(cells), 1), "_cell")
+    # One task per cell.
+    return (stored.mapInArrow(deal, dealing).repartitionById(max(len(cells), 1), F.col("_cell").cast("int"))
             .sortWithinPartitions("_cell", "_row").mapInArrow(settle, settled))
