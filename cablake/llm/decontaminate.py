@@ -17,7 +17,9 @@ Words are lower-cased runs of characters other than white space.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.llm.text import mix, slices, split_words, text_buffer
+from cablake.runtime import materialize
 
 MIN_SIMILARITY = 0.8
 # Shorter items name no passage and match nothing.
@@ -188,33 +191,35 @@ class ItemIndex:
         return rows[new]
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame, similarity: float = MIN_SIMILARITY) -> Column:
-    """A column with the benchmark items found in ``text``: an array of
-    (item_id, start_word, edits, similarity), ordered by item, empty if none.
-
-    ``benchmark(item_id, text)`` may have any size: it is shipped to the tasks
-    in blocks of about ``BLOCK_BYTES``, one pass over a batch of texts each.
-    Items without id or with fewer than five words match nothing, nor does a
-    NULL or empty text.  A passage that is repeated in a text counts once.
-    """
+def item_indexes(benchmark: DataFrame, similarity: float = MIN_SIMILARITY) -> Iterator[tuple[ItemIndex, bool]]:
+    """Indexes of the items of ``benchmark(item_id, text)``, which may have any size,
+    in blocks of about ``BLOCK_BYTES``, and whether a block is the only one."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, found = total // BLOCK_BYTES + 1, []
+    blocks = total // BLOCK_BYTES + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = ItemIndex(np.array([r.item_id for r in rows], np.int64), [r.text for r in rows], similarity)
-        found.append(index.column(text))
-    return found[0] if blocks == 1 else F.array_sort(F.concat(*found))
+        yield ItemIndex(np.array([r.item_id for r in rows], np.int64), [r.text for r in rows], similarity), blocks == 1
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, start_word, edits, similarity)`` for every document
     row and benchmark item found in it.  Documents without a match are absent;
-    a NULL ``doc_id`` stays NULL; extra columns are ignored."""
-    found = documents.select("doc_id", F.explode(benchmark_matches(F.col("text"), benchmark, similarity)).alias("match"))
-    return found.select("doc_id", "match.*")
+    a NULL ``doc_id`` stays NULL; extra columns are ignored.
+
+    Items without id or with fewer than five words match nothing, nor does a
+    NULL or empty text.  A passage that is repeated in a text counts once.  What a
+    block of a large benchmark matches is stored before the next block is fetched."""
+    parts = []
+    for index, alone in item_indexes(benchmark, similarity):
+        found = documents.select("doc_id", F.explode(index.column(F.col("text"))).alias("match")).select("doc_id", "match.*")
+        parts.append(found if alone else materialize(found, "benchmark-matches"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The rows of ``documents`` in which no benchmark item is found."""
-    return documents.where(F.size(benchmark_matches(F.col("text"), benchmark, similarity)) == 0)
+    for index, alone in item_indexes(benchmark, similarity):
+        documents = documents.where(F.size(index.column(F.col("text"))) == 0)
+        documents = documents if alone else materialize(documents, "clean-documents")
+    return documents

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import uuid
 import zlib
 from itertools import combinations
@@ -12,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -181,6 +183,12 @@ def test_cells_are_bounded_by_bytes(spark):
         assert slots == list(range(len(slots))) and len(slots) in (16, 17)
 
 
+def test_equal_shards_use_a_task_each(spark):
+    found = sharding.shuffle_to_shards(docs(spark, [(i, "x") for i in range(480)]), 24)
+    tasks = {(r["shard"], r["part"]) for r in found.select("shard", F.spark_partition_id().alias("part")).collect()}
+    assert len(tasks) == len({part for _, part in tasks}) == 24
+
+
 def test_whole_documents_are_sharded(spark, monkeypatch):
     folder, shuffle, given = f"{checkpoint_dir(spark)}/sharding-{uuid.uuid4().hex}", sharding.shuffle_to_shards, []
     docs(spark, ODD).write.parquet(f"{folder}/documents.parquet")
@@ -254,6 +262,17 @@ def test_network_probabilities_sum_to_one():
     assert np.exp(one).sum() == pytest.approx(1, abs=1e-4) and one.argmax() == 1
 
 
+def test_fingerprints_are_those_of_the_shingle_hashes(spark):
+    texts = {i: t for i, t in ODD if i is not None} | {70: "A b\tC d e", 71: "a b c d E", 72: "x " * 200_000}
+    found = {r["doc_id"]: r["fingerprint"] for r in jobs.simhash.near_duplicates(docs(spark, list(texts.items()))).collect()}
+    for i, text in texts.items():
+        own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(own[k:k + 4]) for k in range(len(own) - 3)] or [" ".join(own)] * bool(own)
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        bits = sum((sum(h >> b & 1 for h in hashes) * 2 > len(hashes)) << b for b in range(64))
+        assert found[i] == f"{bits:016x}", i
+
+
 def test_quality_ranking_on_held_out_rows(spark):
     good = [(i, words(i, 40 + i % 50)) for i in range(200)]
     bad = [(i + 200, " ".join(w + "$$" for w in words(i, 30).split())) for i in range(60)]
@@ -287,6 +306,18 @@ def test_benchmark_passages_reach_recall(spark):
     assert decontaminate.remove_contaminated(docs(spark, rows + ODD), benchmark).count() == len(rows + ODD) - len(found)
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    items = [(i, words(500 + i, 20)) for i in range(12)]
+    documents = docs(spark, [(i, words(i + 9000, 50_000) + " " + text) for i, text in items[::3]] + [(50, words(1, 50))] + ODD)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(decontaminate.find_contamination(documents, benchmark).collect())
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 400)
+    found = decontaminate.find_contamination(documents, benchmark)
+    assert sorted(found.collect()) == whole and [r["doc_id"] for r in whole] == [0, 3, 6, 9]
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
+    assert decontaminate.remove_contaminated(documents, benchmark).count() == 1 + len(ODD)
+
+
 # Made-up texts that name the vocabulary's added token.
 ADDED = ["<|endoftext|>", "one <|endoftext|> two", "a\n <|endoftext|>  b<|endoftext|><|endoftext|>c", "<|endoftext| >"]
 
