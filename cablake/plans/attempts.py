@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cablake.functions import duration_seconds
 from cablake.operators.running import running_sums
 from cablake.plans.logs import ATTEMPT, BATCH_INSERT_RATES_SQL, PARSED_SQL, SUCCESS_PREFIX, batch_insert_rates, parse_lines
 from cablake.runtime import materialize
