@@ -17,7 +17,7 @@ from cablake.plans.core import ENRICH_TRIPS_SQL, enrich_trips
 from cablake.plans.profiling import table_statistics
 from cablake.schemas import LAKE_TRIP_SCHEMA, SOURCED_TRIP_SCHEMA, conform, conform_trips
 from cablake.sinks.lake import LAKE_PARTITIONS, empty_files, read_lake, register_external_table, write_files
-from cablake.sources.csv_files import read_csv_lines, split_off_false_gzip
+from cablake.sources.csv_files import clean_trips, read_csv_lines, split_off_false_gzip
 from cablake.sources.csv_lines import parse_csv_lines
 
 
@@ -73,9 +73,12 @@ def load_csv_to_lake(spark: SparkSession, lines: DataFrame, lake_path: str, tabl
 def csv_files_to_lake(spark: SparkSession, paths: list[str], lake_path: str, table_name: str) -> CsvLoad:
     """Load trip CSV files (plain or gzip; globs allowed) from storage into the
     lake, by the rules of ``load_csv_to_lake``.  A file named ``.gz`` that is no
-    gzip file is rejected as ``not_gzip``."""
+    gzip file is rejected as ``not_gzip``.  Clean files go straight into the lake;
+    only the lines of others are stored on the way, to be judged one by one."""
     readable, false = split_off_false_gzip(spark, *paths)
-    load = load_csv_to_lake(spark, read_csv_lines(spark, *readable), lake_path, table_name)
+    trips, clean = clean_trips(spark, *readable)
+    write_files(conform(trips.withColumn("source_month", month_of_file("source_file")), LAKE_TRIP_SCHEMA), lake_path)
+    load = load_csv_to_lake(spark, read_csv_lines(spark, *readable, without=clean), lake_path, table_name)
     unread = spark.createDataFrame([(name, "not_gzip", None) for name in false], load.rejected.schema)
     load.rejected = load.rejected.unionByName(unread)
     return load

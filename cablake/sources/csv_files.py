@@ -12,12 +12,14 @@ time it is read, so the text is read once and stored with its splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cablake.runtime import broadcast_if_small, materialize
 from cablake.schemas import SOURCED_TRIP_SCHEMA, conform
-from cablake.sources.csv_lines import header_columns, header_kind, judge_lines, parse_csv_lines, trip_values
+from cablake.sources.csv_lines import STANDARD_HEADER, header_columns, header_kind, judge_lines, parse_csv_lines, trip_values
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
 
@@ -44,9 +46,10 @@ def split_off_false_gzip(spark: SparkSession, *paths: str) -> tuple[list[str], l
     return good, false
 
 
-def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per text line of the given files: file_name, 1-based line_no, line."""
-    raw = materialize(spark.read.text(list(paths)).select(
+def read_csv_lines(spark: SparkSession, *paths: str, without: Sequence[str] = ()) -> DataFrame:
+    """One row per text line of the given files: file_name, 1-based line_no, line.
+    Files named in ``without`` are not read."""
+    raw = materialize(spark.read.text(list(paths)).where(~F.col("_metadata.file_name").isin(*without)).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
@@ -75,19 +78,26 @@ def read_trip_csv(spark: SparkSession, *paths: str):
     return parse_csv_lines(read_csv_lines(spark, *paths))
 
 
-def _clean_trips(spark: SparkSession, source: str) -> DataFrame | None:
-    """Typed rows of one trip file whose lines are a header and valid data
-    lines, checked in one pass that stores nothing; None for any other file."""
-    text = spark.read.text(source).select("value", F.col("_metadata.file_name").alias("source_file"),
-                                          F.col("_metadata.file_block_start").alias("_split"))
-    first = text.where("_split = 0").first()
-    kind = first and spark.range(1).select(header_kind(header_columns(F.lit(first.value)))).first()[0]
-    if kind in (None, "other"):
-        return None
-    is_data = F.col("value") != first.value
-    lines = judge_lines(text.select("source_file", F.col("value").alias("line"), F.lit(kind).alias("_kind"), is_data.alias("_data")))
-    bad, headers = lines.agg(F.count("reason"), F.count(F.when(~F.col("_data"), 1))).first()
-    return lines.where("_data").select(*trip_values(), "source_file") if (bad, headers) == (0, 1) else None
+def clean_trips(spark: SparkSession, *paths: str) -> tuple[DataFrame, list[str]]:
+    """Typed rows of those trip files whose first line is the header and whose
+    other lines are all valid data, and the names of these files.  One pass over
+    the text checks the files and stores nothing; any other file, also one with
+    an empty last line, is left to ``read_trip_csv``."""
+    line = F.col("line")
+    text = spark.read.text(list(paths)).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("_path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_place"))
+    # Few lines look like a header, so few are compared with it.
+    header = F.when(F.lower(F.ltrim(line)).startswith(STANDARD_HEADER[0]), header_kind(header_columns(line)) != "other").otherwise(False)
+    kind = F.when(F.size(F.split(line, ",", -1)) == len(STANDARD_HEADER) + 1, "with_airport_fee").otherwise("standard")
+    lines = judge_lines(text.withColumns({"_data": ~header, "_kind": kind}))
+    clean = lines.groupBy("source_file").agg(
+        F.count("reason").alias("bad"), F.count(F.when(~F.col("_data"), 1)).alias("headers"), F.min_by("_data", "_place").alias("headless"),
+        (F.min("_kind") == F.max("_kind")).alias("even"), (F.min("_path") == F.max("_path")).alias("single"),
+    ).where("bad = 0 AND headers = 1 AND NOT headless AND even AND single")
+    # A name per file, as in the listing that Spark keeps of them.
+    names = [row.source_file for row in clean.select("source_file").collect()]
+    return lines.where(F.col("_data") & F.col("source_file").isin(names)).select(*trip_values(), "source_file"), names
 
 
 def csv_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -96,8 +106,8 @@ def csv_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
     is not a valid trip file, raises ``ValueError`` and writes nothing."""
     if not source.lower().endswith(CSV_SUFFIXES):
         raise ValueError(f"not a CSV file: {source}")
-    trips = _clean_trips(spark, source)
-    if trips is None:
+    trips, clean = clean_trips(spark, source)
+    if not clean:
         # Line numbers tell an empty last line, which is allowed, from bad lines.
         trips, rejected, _ = read_trip_csv(spark, source)
         problem = rejected.first()

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cablake.jobs import loads
 from cablake.loaders import lake
@@ -121,3 +122,28 @@ def test_conversion_refuses_bad_input(spark, scratch):
 def test_csv_loads_match_reference_sql(spark, scratch, name, sql, scale):
     df = getattr(loads, name)(spark, tables(scale), work_dir=tempfile.mkdtemp(prefix="run-", dir=scratch))
     assert_matches_sql(df, sql, tables(scale))
+
+
+def test_only_lines_of_unclean_files_are_stored(spark, scratch, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    data = [_line(i) for i in range(5)]
+    fee = [HEADER + ",airport_fee", *(line + ",1.25" for line in data)]
+    # Made-up faults: an empty last line (allowed), no header, a header further down, lines of both kinds, a broken line.
+    files = {"01": [HEADER, *data], "02": fee, "03": [HEADER, *data, ""], "04": data, "05": [data[0], HEADER, *data[1:]],
+             "06": [*fee, data[0]], "07": [HEADER, *data, "1,2"], "08": [HEADER]}
+    for month, lines in files.items():
+        with gzip.open(os.path.join(folder, f"yellow tripdata_2021-{month}.csv.gz"), "wt") as f:
+            f.write("\n".join(lines) + "\n")
+    stored = []
+
+    def read(*args, **kwargs):
+        stored.append(csv_files.read_csv_lines(*args, **kwargs))
+        return stored[-1]
+
+    monkeypatch.setattr(lake, "read_csv_lines", read)
+    load = lake.csv_files_to_lake(spark, [f"{folder}/*.csv.gz"], f"{folder}/lake", "mostly_clean")
+    months = lambda df, name: sorted(r[0][-9:-7] for r in df.select(name).distinct().collect())
+    assert months(stored[0], "file_name") == ["03", "04", "05", "06", "07"]
+    assert {r.source_month[-2:]: (r["count"], r.fees) for r in load.table.groupBy("source_month").agg(
+        F.count("*").alias("count"), F.sum("airport_fee").alias("fees")).collect()} == {"01": (5, None), "02": (5, 6.25), "03": (5, None)}
+    assert months(load.rejected, "file_name") == ["04", "05", "06", "07"]
