@@ -126,14 +126,34 @@ def test_a_repeated_query_is_answered_once(spark):
     assert sorted((r["rank"], r["score"]) for r in top_k.top_products(vectors, queries, 3).collect()) == [(1, 9.0), (2, 8.0), (3, 7.0)]
 
 
-def test_blocks_of_queries_are_stored_one_by_one(spark, monkeypatch):
+def test_blocks_meet_only_where_lengths_can_reach(spark, monkeypatch):
     rng = np.random.default_rng(2)
-    vectors = spark.createDataFrame([(i, rng.integers(-3, 4, 6).astype(float).tolist()) for i in range(100)], "id long, vector array<double>")
+    # A few long vectors win every query, so most blocks of short ones are of no use.
+    rows = [(i, (rng.random(6) * (20 if i % 10 == 0 else 1)).tolist()) for i in range(200)]
+    vectors = spark.createDataFrame(rows + [rows[7]] * 5, "id long, vector array<double>")
     whole = top_k.top_products(vectors, vectors.where("id % 5 = 0"), 3).collect()
-    monkeypatch.setattr(top_k, "QUERY_BLOCK", 6)
-    found = top_k.top_products(vectors, vectors.where("id % 5 = 0"), 3)
-    assert sorted(found.collect()) == sorted(whole) and len(whole) == 60
-    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    fetched, partners = [], []
+    to_arrow, meet = type(vectors).toArrow, top_k._partners
+
+    def fetch(df):
+        table = to_arrow(df)
+        fetched.append(table.num_rows)
+        return table
+
+    def note(*edges):
+        partners.append(meet(*edges))
+        return partners[-1]
+
+    monkeypatch.setattr(type(vectors), "toArrow", fetch)
+    monkeypatch.setattr(top_k, "_partners", note)
+    monkeypatch.setattr(top_k, "BLOCK_VALUES", 60)
+    monkeypatch.setattr(top_k, "HEAD_ROWS", 8)
+    found = top_k.top_products(vectors, vectors.where("id % 5 = 0"), 3).collect()
+    assert sorted(found) == sorted(whole) and len(whole) == 120
+    # Only the longest vectors reach the driver, no query does.
+    assert fetched == [8]
+    met = partners[0].values()
+    assert len(met) > 10 and sum(x == 0 for x in met) > len(met) / 2
 
 
 def test_license_notices(spark):
