@@ -118,12 +118,23 @@ class Search:
         return pa.table({"query_id": asked[kept[0]], "id": kept[2], "score": kept[1]})
 
 
-def _stored_blocks(rows: DataFrame, order: Column, width: int, name: str) -> DataFrame:
-    """``rows`` stored with a ``block`` number, in ``order`` from block to block.
-    Equal rows can fall into several blocks."""
-    blocks = rows.count() * width // BLOCK_VALUES + 1
-    ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(blocks, order, "_row").drop("_row")
-    return materialize(ranged.withColumn("block", F.spark_partition_id()), name)
+def _store(rows: DataFrame, order: Column, width: int, name: str) -> DataFrame:
+    """``rows`` stored in ``order`` from ``part`` to ``part``.  Equal rows can fall
+    into several parts."""
+    parts = rows.count() * width // BLOCK_VALUES + 1
+    ranged = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(parts, order, "_row").drop("_row")
+    return materialize(ranged.withColumn("part", F.spark_partition_id()), name)
+
+
+def _blocks(stored: DataFrame, edge: Column, width: int) -> tuple[dict[int, int], dict[int, float]]:
+    """The block of every part, and the least ``edge`` of every block.  Small
+    parts that follow each other share a block; only one row per part is fetched."""
+    block_of, edges, before = {}, {}, 0
+    for part in stored.groupBy("part").agg(F.count("*").alias("rows"), F.min(edge).alias("edge")).orderBy("part").collect():
+        block = block_of[part["part"]] = before * width // BLOCK_VALUES
+        edges[block] = min(edges.get(block, np.inf), part["edge"])
+        before += part["rows"]
+    return block_of, edges
 
 
 def _partners(own: dict[int, float], other: dict[int, float]) -> dict[int, int]:
@@ -134,11 +145,12 @@ def _partners(own: dict[int, float], other: dict[int, float]) -> dict[int, int]:
     return {b: int(blocks[n - 1]) + 1 if n else 0 for b, n in zip(own, reached)}
 
 
-def _meet(rows: DataFrame, partners: dict[int, int], own: str, other: str) -> DataFrame:
+def _meet(rows: DataFrame, block_of: dict[int, int], partners: dict[int, int], own: str, other: str) -> DataFrame:
     """A copy of each row for every block of the other side that its block meets:
     the first ``partners[block]`` of them."""
-    counts = rows.sparkSession.createDataFrame([x for x in partners.items() if x[1]], "block int, partners int")
-    return rows.join(counts, "block").withColumn(other, F.explode(F.sequence(F.lit(0), F.col("partners") - 1))).withColumnRenamed("block", own)
+    meeting = [(part, block, partners[block]) for part, block in block_of.items() if partners[block]]
+    counts = rows.sparkSession.createDataFrame(meeting, f"part int, {own} int, partners int")
+    return rows.join(counts, "part").withColumn(other, F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -158,17 +170,18 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     width = max(d.agg(F.max(F.size("vector"))).first()[0] or 1 for d in (vectors, queries))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    vectors = _stored_blocks(vectors.withColumn("length", length), F.desc("length"), width, "vectors-by-length")
+    vectors = _store(vectors.withColumn("length", length), F.desc("length"), width, "vectors-by-length")
     longest = vectors.orderBy(F.desc("length"), "id").limit(max(HEAD_ROWS, k + 1)).select("id", "vector").toArrow()
     search = Search(matrix(longest.column("vector"), width), longest.column("id").to_numpy(), k)
     aimed = queries.mapInArrow(search.aim, "id long, vector array<double>, floor double, need double")
-    queries = _stored_blocks(aimed, F.asc("need"), width, "queries-by-need")
-
-    # One number per block: its longest vector, and the least that its queries need.
-    lengths = {r["block"]: r["edge"] * (1 + SLACK) for r in vectors.groupBy("block").agg(F.max("length").alias("edge")).collect()}
-    needs = {r["block"]: r["edge"] for r in queries.groupBy("block").agg(F.min("need").alias("edge")).collect()}
-    vectors = _meet(vectors.select("id", "vector", "block"), _partners(lengths, needs), "vector_block", "query_block")
-    queries = _meet(queries.drop("need"), _partners({b: -x for b, x in needs.items()}, {b: -x for b, x in lengths.items()}), "query_block", "vector_block")
+    queries = _store(aimed, F.asc("need"), width, "queries-by-need")
+
+    # Edges ascend from block to block: lengths fall, needs rise.
+    length_blocks, shortness = _blocks(vectors, -F.col("length") * (1 + SLACK), width)
+    need_blocks, needs = _blocks(queries, F.col("need"), width)
+    reach = _partners({b: -x for b, x in shortness.items()}, needs), _partners({b: -x for b, x in needs.items()}, shortness)
+    vectors = _meet(vectors.select("id", "vector", "part"), length_blocks, reach[0], "vector_block", "query_block")
+    queries = _meet(queries.drop("need"), need_blocks, reach[1], "query_block", "vector_block")
     found = queries.groupBy("query_block", "vector_block").cogroup(vectors.groupBy("query_block", "vector_block")).applyInArrow(
         lambda asked, block: search.compare(asked, block), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
