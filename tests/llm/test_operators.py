@@ -158,10 +158,10 @@ def test_blocks_meet_only_where_lengths_can_reach(spark, monkeypatch):
 
 def test_license_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person"
-    rows = ODD + [(30, words(60, 50) + " Released under the MIT License. " + words(61, 9)), (31, licenses.TEMPLATES[5][1] + " " + licenses.TEMPLATES[0][1]), (32, notice)]
+    rows = ODD + [(30, words(60, 50) + " Released under the MIT License. " + words(61, 9)), (31, dict(licenses.TEMPLATES)["CC-BY-SA-4.0"] + " " + licenses.TEMPLATES[0][1]), (32, notice)]
     found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs(spark, rows)).collect()}
     assert found == {(30, "MIT"), (31, "CC-BY-SA-4.0"), (31, "Apache-2.0")}
-    changed = dict(licenses.TEMPLATES[-2:])["MIT"].replace("obtaining", "getting").replace("publish,", "print,")
+    changed = dict(licenses.TEMPLATES)["MIT"].replace("obtaining", "getting").replace("publish,", "print,")
     assert [r["license"] for r in licenses.find_licenses(docs(spark, [(1, words(62, 99) + " " + changed)])).collect()] == ["MIT"]
 
 
@@ -175,6 +175,20 @@ def test_license_headers_in_comments(spark, mark):
     assert {r["start_word"] for r in found.values()} == {3} and {r["containment"] for r in found.values()} == {1.0}
 
 
+def test_edited_notices_are_found_as_often_as_an_exact_comparison_finds_them(spark):
+    shingles = lambda text: {tuple(w[i:i + 5]) for w in [re.sub(r"[!-/:-@[-`{-~]", " ", text).lower().split()] for i in range(len(w) - 4)}
+    rng, rows, wanted = random.Random(6), [], set()
+    for i in range(30 * len(licenses.TEMPLATES)):
+        text = licenses.TEMPLATES[i % len(licenses.TEMPLATES)][1].split()
+        for _ in range(rng.randint(0, 3)):
+            text[rng.randrange(len(text))] = "edited"
+        rows.append((i, f"{words(i, 40)} {' '.join(text)} {words(i + 9999, 40)}"))
+        own = shingles(rows[-1][1])
+        wanted |= {(i, name) for name, notice in licenses.TEMPLATES if (s := shingles(notice)) and len(s & own) >= 0.8 * len(s)}
+    found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs(spark, rows)).collect()}
+    assert found <= wanted and len(found) >= 0.9 * len(wanted) and {name for _, name in wanted} == {name for name, _ in licenses.TEMPLATES}
+
+
 def test_license_notices_with_other_punctuation(spark):
     rows = [(1, "Released under the MIT License"), (2, "(released under the \u201cMIT\u201d License)"), (3, "Licensed under the Apache License, Version 2.0;"),
             (4, "Licensed under the\u00a0Apache License \u2013 Version 2.0"), (5, "Released under the other License.")]
