@@ -100,18 +100,27 @@ def clean_trips(spark: SparkSession, *paths: str) -> tuple[DataFrame, list[str]]
     return lines.where(F.col("_data") & F.col("source_file").isin(names)).select(*trip_values(), "source_file"), names
 
 
-def csv_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite one trip CSV file (plain or gzip) as Parquet at the declared
-    types and return it read back.  A path without a CSV suffix, or a file that
-    is not a valid trip file, raises ``ValueError`` and writes nothing."""
-    if not source.lower().endswith(CSV_SUFFIXES):
-        raise ValueError(f"not a CSV file: {source}")
-    trips, clean = clean_trips(spark, source)
-    if not clean:
+def csv_to_parquet(spark: SparkSession, source: str | Sequence[str], target: str, rejected_to: str | None = None) -> DataFrame:
+    """Rewrite trip CSV files (plain or gzip) as Parquet at the declared types
+    and return them read back.  Many files are converted together, each into its
+    own partition ``source_file`` of ``target``; a single path is written as it is.
+
+    A path without a CSV suffix raises ``ValueError`` and writes nothing, and so
+    does a file that is not a valid trip file.  With ``rejected_to`` such files are
+    left out instead and listed there with their reasons."""
+    paths = [source] if isinstance(source, str) else list(source)
+    for path in paths:
+        if not path.lower().endswith(CSV_SUFFIXES):
+            raise ValueError(f"not a CSV file: {path}")
+    trips, clean = clean_trips(spark, *paths)
+    trips = conform(trips, SOURCED_TRIP_SCHEMA)
+    if len(clean) < len(spark.read.text(paths).inputFiles()):
         # Line numbers tell an empty last line, which is allowed, from bad lines.
-        trips, rejected, _ = read_trip_csv(spark, source)
-        problem = rejected.first()
-        if problem is not None:
+        others, rejected, _ = parse_csv_lines(read_csv_lines(spark, *paths, without=clean))
+        trips = trips.unionByName(conform(others, SOURCED_TRIP_SCHEMA)) if clean else conform(others, SOURCED_TRIP_SCHEMA)
+        if rejected_to is not None:
+            rejected.write.mode("overwrite").parquet(rejected_to)
+        elif (problem := rejected.first()) is not None:
             raise ValueError(f"{problem.file_name} rejected: {problem.reason} ({problem.bad_lines} bad lines)")
-    conform(trips, SOURCED_TRIP_SCHEMA).write.mode("overwrite").parquet(target)
+    trips.write.mode("overwrite").partitionBy(*([] if isinstance(source, str) else ["source_file"])).parquet(target)
     return spark.read.schema(SOURCED_TRIP_SCHEMA).parquet(target)

@@ -89,6 +89,21 @@ def test_conversion_of_plain_files_in_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_many_files_are_converted_together(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    # Made-up faults: an empty last line (allowed) in the second file, a broken line in the third.
+    for month, tail in enumerate(([], [""], ["1,2"]), 1):
+        with gzip.open(os.path.join(folder, f"yellow_tripdata_2021-{month:02d}.csv.gz"), "wt") as f:
+            f.write("\n".join([HEADER, *map(_line, range(month)), *tail]) + "\n")
+    source = [f"{folder}/*.csv.gz"]
+    with pytest.raises(ValueError, match="2021-03.csv.gz rejected"):
+        csv_files.csv_to_parquet(spark, source, f"{folder}/refused")
+    assert not os.path.exists(f"{folder}/refused")
+    out = csv_files.csv_to_parquet(spark, source, f"{folder}/trips", f"{folder}/rejected")
+    assert {r.source_file[-9:-7]: r["count"] for r in out.groupBy("source_file").count().collect()} == {"01": 1, "02": 2}
+    assert [(r.file_name[-9:-7], r.reason) for r in spark.read.parquet(f"{folder}/rejected").collect()] == [("03", "field_count")]
+
+
 def test_files_that_are_no_gzip_are_reported(spark, scratch):
     folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
     # Made-up error page, saved unzipped under a data file's name.
