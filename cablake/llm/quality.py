@@ -16,10 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.llm.text import slices, split_words, text_buffer
+from cablake.runtime import broadcast_if_small, materialize
 
 # ASCII marks other than letters, digits and white space: one class each.
 _MARKS = [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]
@@ -31,6 +35,9 @@ _CLASS[_MARKS] = np.arange(5, _CLASSES)
 
 # A document at this score or above is accepted.
 ACCEPT = 0.3
+# Labelled documents compared with each other in one group, how often each is
+# compared at least, and how many of either kind a group gets.
+GROUP, COMPARISONS, LEAST_OF_A_KIND = 2_000, 4, 50
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -70,8 +77,11 @@ class QualityModel:
     weights: np.ndarray
     threshold: float
 
+    def standard(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.centre) / self.scale, -8, 8)
+
     def score(self, rows: np.ndarray) -> np.ndarray:
-        raw = np.clip((rows - self.centre) / self.scale, -8, 8) @ self.weights - self.threshold
+        raw = self.standard(rows) @ self.weights - self.threshold
         return 1 / (1 + np.exp(-np.clip(raw + np.log(ACCEPT / (1 - ACCEPT)), -500, 500)))
 
     def column(self, text: Column) -> Column:
@@ -85,46 +95,66 @@ class QualityModel:
         return quality_score(text)
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, steps: int = 600, pairs: int = 4096, seed: int = 7) -> QualityModel:
-    """Fit the ranking to feature ``rows`` of which those in ``good`` are
-    preferred to the others.  With only one kind of label every document is
-    accepted or rejected alike."""
-    centre, scale = (rows.mean(0), rows.std(0) + 1e-3) if len(rows) else (np.zeros(_CLASSES + 6), np.ones(_CLASSES + 6))
-    weights = np.zeros(len(centre))
-    best, worst = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(best) or not len(worst):
-        return QualityModel(centre, scale, weights, 1.0 if len(worst) else -1.0)
-    x, rng = np.clip((rows - centre) / scale, -8, 8), np.random.default_rng(seed)
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
-        difference = x[rng.choice(best, pairs)] - x[rng.choice(worst, pairs)]
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        gradient = -(wrong @ difference) / pairs + 1e-3 * weights
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    threshold = float(np.quantile(x @ weights, len(worst) / len(rows)))
-    return QualityModel(centre, scale, weights, threshold)
-
-
-def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel:
-    """Fit the ranking to ``labels(doc_id, quality)`` of ``documents(doc_id,
-    text)``.
-
-    At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their id; only their ids are broadcast and only their features reach the
-    driver.  Rows whose id or label is NULL are left out; of several labels
-    for one id the lowest counts.
-    """
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    )
+def describe(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key``, ``good`` and ``features`` of every labelled document, stored.  Rows
+    whose id or label is NULL are left out; of several labels for one id the
+    lowest counts."""
+    labelled = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
 
     @F.arrow_udf("array<double>")
     def described(column: pa.Array) -> pa.Array:
         return pa.array(list(features(column)), pa.list_(pa.float64()))
 
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", described("text").alias("features")).orderBy("doc_id").collect()
-    values = np.array([r.features for r in rows]).reshape(len(rows), _CLASSES + 6)
-    return fit_ranking(values, np.array([r.quality > 0 for r in rows], bool))
+    rows = documents.select("doc_id", "text").join(broadcast_if_small(labelled), "doc_id")
+    return materialize(rows.select(F.xxhash64("doc_id").alias("key"), (F.col("quality") > 0).alias("good"),
+                                   described("text").alias("features")), "quality-features")
+
+
+def compare(rows: DataFrame, best: int, worst: int, model: QualityModel) -> DataFrame:
+    """Preference pairs of ``rows`` as feature differences: ``label`` tells whether
+    the preferred document comes first.
+
+    Documents are dealt into groups of about ``GROUP`` and compared within them,
+    each at least ``COMPARISONS`` times.  When one kind is rare, its documents
+    are shown to several groups, so that no group lacks it."""
+    groups = -(-(best + worst) // GROUP)
+    copies = [min(groups, -(-LEAST_OF_A_KIND * groups // count)) for count in (best, worst)]
+    shown = F.explode(F.sequence(F.lit(1), F.when(F.col("good"), copies[0]).otherwise(copies[1])))
+    dealt = rows.select("*", shown.alias("copy")).withColumn("group", F.pmod(F.xxhash64("key", "copy"), F.lit(groups)))
+
+    def differences(group: pa.Table) -> pa.Table:
+        x = model.standard(np.array(group["features"].to_pylist()))
+        order = np.lexsort((x.sum(1), group["key"].to_numpy()))
+        x, good = x[order], group["good"].to_numpy()[order]
+        high, low = x[good], x[~good]
+        turn, place = np.divmod(np.arange(COMPARISONS * len(x) * bool(len(high) and len(low))), max(len(high), len(low)))
+        first = place % 2 == 0
+        pairs = (high[(place + turn) % max(len(high), 1)] - low[place % max(len(low), 1)]) * np.where(first, 1, -1)[:, None]
+        return pa.table({"label": pa.array(first.astype(float)), "difference": pa.array(list(pairs), pa.list_(pa.float64()))})
+
+    return dealt.groupBy("group").applyInArrow(differences, "label double, difference array<double>")
+
+
+def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the ranking to all ``labels(doc_id, quality)`` of ``documents(doc_id,
+    text)``.  With only one kind of label every document is accepted or rejected
+    alike.  Only sums, weights and the threshold reach the driver."""
+    rows = describe(documents, labels)
+    counts = {row["good"]: row["count"] for row in rows.groupBy("good").count().collect()}
+    best, worst = counts.get(True, 0), counts.get(False, 0)
+    width = _CLASSES + 6
+    if not best or not worst:
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 1.0 if worst else -1.0)
+    spread = rows.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("s")).first().s
+    model = QualityModel(spread.mean.toArray(), spread.std.toArray() + 1e-3, np.zeros(width), 0.0)
+    pairs = compare(rows, best, worst, model).select("label", array_to_vector("difference").alias("features"))
+    model.weights = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-3).fit(pairs).coefficients.toArray()
+
+    @F.arrow_udf("double")
+    def ranked(column: pa.Array) -> pa.Array:
+        return pa.array(model.standard(np.array(column.to_pylist())) @ model.weights, pa.float64())
+
+    # Between the last document to reject and the first to accept.
+    ends = [worst / (best + worst), (worst + 1) / (best + worst)]
+    model.threshold = float(np.mean(rows.select(F.percentile_approx(ranked("features"), ends, 100_000)).first()[0]))
+    return model

@@ -319,6 +319,17 @@ def test_quality_ranking_on_held_out_rows(spark):
     assert quality.train(documents.where("false"), labels).score(np.zeros((1, len(model.weights))))[0] >= quality.ACCEPT
 
 
+def test_every_labelled_document_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUP", 20)
+    # One kind is rare; every document has a feature of its own.
+    rows = spark.createDataFrame([(i, i >= 5, [float(i == k) for k in range(120)]) for i in range(120)], "key long, good boolean, features array<double>")
+    plain = quality.QualityModel(np.zeros(120), np.ones(120), np.zeros(120), 0.0)
+    pairs = quality.compare(rows, 115, 5, plain).collect()
+    ordered = np.array([r.difference for r in pairs]) * np.where([r.label for r in pairs], 1, -1)[:, None]
+    assert (ordered[:, 5:].sum(0) >= quality.COMPARISONS).all() and (ordered[:, :5].sum(0) <= -quality.COMPARISONS).all()
+    assert 0.4 < np.mean([r.label for r in pairs]) < 0.6
+
+
 def edited(text: str, edits: int, seed: int) -> str:
     rng, out = random.Random(seed), text.split()
     for _ in range(edits):
