@@ -14,6 +14,7 @@ import pytest
 from cablake.jobs import analysis, models
 from cablake.operators.graph import connected_components, label_propagation
 from cablake.plans import approx
+from cablake.plans import models as model_plans
 from tests.builders import trip, trips_df
 from tests.conftest import tables
 
@@ -168,6 +169,13 @@ def test_communities_cover_every_zone(spark):
     assert all(r.community_id <= r.location_id for r in got)
 
 
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model_plans, "ROWS_PER_TASK", 100)
+    sizes = lambda n: [len(part) for part in model_plans.spread_rows(spark.range(n).coalesce(1), n).rdd.glom().collect()]
+    assert sizes(100) == [100]
+    assert sum(sizes(2000)) == 2000 and max(sizes(2000)) < 110
+
+
 @pytest.mark.parametrize("name,factor", [("fare_model", 0.5), ("tip_model", 0.8), ("duration_model", 0.9)])
 def test_models_beat_the_median(spark, scratch, name, factor):
     import tempfile
