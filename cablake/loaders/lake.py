@@ -118,7 +118,8 @@ LAYOUT_KEYS = {
 }
 PICKUP_LAYOUT = ("pickup_date", "pulocationid")
 DROPOFF_LAYOUT = ("dropoff_date", "dolocationid")
-ROWS_PER_FILE = 5_000_000
+# A task sorts the rows of a file in memory.
+ROWS_PER_FILE = 1_000_000
 LEAST_FILES = 8
 
 

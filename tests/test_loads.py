@@ -151,6 +151,11 @@ def test_consolidated_layout_by_chosen_keys(spark, scratch, layout):
     assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
 
 
+def test_a_task_can_sort_the_rows_of_a_file():
+    # An enriched trip takes up to 500 bytes in memory.
+    assert lake.ROWS_PER_FILE * 500 <= 500_000_000
+
+
 def test_consolidated_snapshot_is_a_snapshot(spark, scratch):
     work = fresh(scratch)
     zones = zones_df(spark, [(1, "Eastvale", "Harbor", "Yellow Zone")])
