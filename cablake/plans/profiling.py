@@ -78,23 +78,39 @@ def _count_by_value(df: DataFrame, fields: dict[int, T.StructField]) -> DataFram
     return values.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
 
 
+def column_bounds(df: DataFrame, whole: dict[int, Column]) -> list[DataFrame]:
+    """One-row frames with the row count and, by column position, the filled
+    values and the bounds, for ``whole`` numbers also as numbers.
+
+    Text columns are in a frame of their own: their bounds rule out Spark's fast
+    aggregation for every column beside them."""
+    frames = []
+    for text in (False, True):
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, f in enumerate(df.schema.fields):
+            if isinstance(f.dataType, T.StringType) != text:
+                continue
+            c = F.col(f"`{f.name}`")
+            aggs += [F.count(c).alias(f"filled{i}"), F.min(c).cast("string").alias(f"min{i}"), F.max(c).cast("string").alias(f"max{i}")]
+            if i in whole:
+                aggs += [F.min(whole[i]).alias(f"low{i}"), F.max(whole[i]).alias(f"high{i}")]
+        frames.append(df.agg(*aggs))
+    return frames
+
+
 def table_statistics(df: DataFrame) -> DataFrame:
     """Per column: row count, NULL count, exact distinct count of non-NULL
     values, and smallest and largest value as text.
 
-    One pass finds counts and bounds.  The bounds show which whole-number columns
+    Counts and bounds come first, each column read once.  The bounds show which whole-number columns
     are dense: their distinct values are counted as bits of bitmaps.  Other columns
     are counted by value, those of one type together, so that each column is read
     once more and only values of sparse columns are shuffled."""
     fields = dict(enumerate(df.schema.fields))
     whole = {i: c for i, f in fields.items() if (c := _whole_number(f)) is not None}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in fields.items():
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"filled{i}"), F.min(c).cast("string").alias(f"min{i}"), F.max(c).cast("string").alias(f"max{i}")]
-        if i in whole:
-            aggs += [F.min(whole[i]).alias(f"low{i}"), F.max(whole[i]).alias(f"high{i}")]
-    found = df.agg(*aggs).collect()[0]
+    found = {}
+    for bounds in column_bounds(df, whole):
+        found |= bounds.first().asDict()
 
     dense = {i: (c, found[f"low{i}"], found[f"high{i}"]) for i, c in whole.items() if found[f"filled{i}"]
              and found[f"high{i}"] - found[f"low{i}"] < max(POSSIBLE_PER_ROW * found["rows"], BITMAP_VALUES)}

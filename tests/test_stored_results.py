@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cablake.jobs import core, loads
 from cablake.loaders import layout, summaries
-from cablake.plans.profiling import table_statistics
+from cablake.plans.profiling import column_bounds, table_statistics
 from cablake.sources import any_csv
 from tests.compare import assert_matches_sql, duck_rows, rows_of
 from tests.conftest import tables
@@ -135,3 +135,11 @@ def test_any_csv_tables(spark, folder):
     assert [tuple(r) for r in loaded.quarantine.collect()] == [("a.csv", 4, "7,8")]
     table = spark.read.parquet(f"{folder}/tables/csv_file=a.csv")
     assert table.columns == ["n", "N_2", "column_3", "when", "day", "yes"] and sorted(r[0] for r in table.collect()) == [-2, 1, 99]
+
+
+def test_text_columns_do_not_slow_down_the_bounds_of_others(spark):
+    rows = spark.createDataFrame([(1, 2.5, "a"), (3, None, "b")], "n int, amount double, name string")
+    others, text = column_bounds(rows, {})
+    assert "SortAggregate" not in others._jdf.queryExecution().executedPlan().toString()
+    assert others.first().asDict() == {"rows": 2, "filled0": 2, "min0": "1", "max0": "3", "filled1": 1, "min1": "2.5", "max1": "2.5"}
+    assert text.first().asDict() == {"rows": 2, "filled2": 2, "min2": "a", "max2": "b"}
