@@ -30,12 +30,16 @@ from pyspark.sql import functions as F
 from cablake.llm.text import FOLD, SPACE, Words, distinct, mix, slices, split_sliced, text_buffer
 from cablake.runtime import materialize
 
-# Text of a group of documents, and text whose words share a bucket.
-GROUP_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+# Text of a group of documents that is learned from and of one that is scored, and
+# text whose words share a bucket.  A group takes as many steps as its longest
+# document has words, so larger ones are scored with fewer steps.
+GROUP_BYTES, SCORED_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20, 16 << 20
 TOP_WORDS, COUNT_CLASSES = 32, 40
 UNKNOWN, END = TOP_WORDS + COUNT_CLASSES, TOP_WORDS + COUNT_CLASSES + 1
 CLASSES = END + 1
 UNITS, WINDOW = 24, 32
+# Runs of text that a task learns from side by side.
+RUNS = 8
 TOP = pa.struct([("hash", pa.int64()), ("count", pa.int64())])
 
 
@@ -53,117 +57,149 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 @dataclass
 class Network:
     """A gated recurrent unit over token classes, with a softmax over the next
-    class."""
+    class.  States and gates have a row per unit and a column per text.  Weights
+    may be stacked, for networks that read at the same time."""
 
     x: np.ndarray  # inputs of the update gate, the reset gate and the new state, by class
     u: np.ndarray  # the same from the last state
     v: np.ndarray  # outputs by class
     b: np.ndarray
 
-    def step(self, last: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Read one token class per row; return the new state and what
-        backpropagation needs."""
-        own, before = self.x[last], h @ self.u
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (own[:, :2 * UNITS] + before[:, :2 * UNITS]))
-        z, r = gates[:, :UNITS], gates[:, UNITS:]
-        n = np.tanh(own[:, 2 * UNITS:] + r * before[:, 2 * UNITS:])
-        return n + z * (h - n), z, r, n, before[:, 2 * UNITS:]
-
-    def shares(self, h: np.ndarray) -> np.ndarray:
-        """The probability of every class.  States lie between -1 and 1, so the
-        exponentials stay finite."""
-        out = h @ self.v
-        out += self.b
-        np.exp(out, out=out)
-        out /= (out @ np.ones(CLASSES, out.dtype))[..., None]
-        return out
+    def step(self, own: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one token per column; return the new state and the last one's part
+        in it.  ``own``, the inputs of the tokens, becomes the gates and what is
+        new in the state."""
+        before, gates, n = self.u.mT @ h, own[..., :2 * UNITS, :], own[..., 2 * UNITS:, :]
+        gates += before[..., :2 * UNITS, :]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        inner = before[..., 2 * UNITS:, :]
+        n += gates[..., UNITS:, :] * inner
+        np.tanh(n, out=n)
+        new = h - n
+        new *= gates[..., :UNITS, :]
+        new += n
+        return new, inner
 
     def score(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of the classes of each document, ``first[i]`` to
         ``first[i + 1]`` of ``classes``."""
+        # Classes without weights are equally likely after every token.
+        learned = self.v.any(axis=0)
+        learned[END] = True
+        place, fixed = np.cumsum(learned) - 1, float(np.exp(self.b[~learned]).sum())
+        v, b, ones = np.ascontiguousarray(self.v[:, learned].T), self.b[learned][:, None], np.ones(learned.sum(), np.float32)
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
         size, start, total = size[order], first[:-1][order], np.zeros(len(order))
-        h, last = np.zeros((len(order), UNITS), np.float32), np.full(len(order), END)
-        longest, ones = int(size.max(initial=0)), np.ones(CLASSES, np.float32)
+        h, last = np.zeros((UNITS, len(order)), np.float32), np.full(len(order), END)
+        longest = int(size.max(initial=0))
         for begin in range(0, longest, WINDOW):
             states, tokens, rows = [], [], []
             for t in range(begin, min(begin + WINDOW, longest)):
                 live = int(np.searchsorted(-size, -t, "left"))
-                h = self.step(last[:live], h[:live])[0]
+                h = self.step(np.ascontiguousarray(self.x.take(last[:live], axis=0).T), h[:, :live])[0]
                 last = classes[start[:live] + t]
                 states.append(h)
                 tokens.append(last)
                 rows.append(np.arange(live))
-            states, tokens, rows = map(np.concatenate, (states, tokens, rows))
-            for i in range(0, len(rows), 8192):
-                part = slice(i, i + 8192)
-                out = states[part] @ self.v
-                out += self.b
-                chosen = out[np.arange(len(out)), tokens[part]]
-                total += np.bincount(rows[part], chosen - np.log(np.exp(out, out=out) @ ones), len(total))
+            states, tokens, rows = np.concatenate(states, axis=1), np.concatenate(tokens), np.concatenate(rows)
+            for i in range(0, len(rows), 4096):
+                part = slice(i, i + 4096)
+                out, own = v @ states[:, part], tokens[part]
+                out += b
+                chosen = np.where(learned[own], out[place[own], np.arange(len(own))], self.b[own])
+                # States lie between -1 and 1, so the exponentials stay finite.
+                total += np.bincount(rows[part], chosen - np.log(ones @ np.exp(out, out=out) + fixed), len(total))
         out = np.zeros(len(order))
         out[order] = total
         return out
 
 
-class Trainer:
-    """Fits a network by backpropagation through windows of ``WINDOW`` tokens."""
-
-    def __init__(self, weights: list[np.ndarray]) -> None:
-        self.weights = [w.copy() for w in weights]
-        self.mean, self.square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-        self.count = 0
-
-    def read(self, classes: np.ndarray, begun: float, done: float, streams: int = 128) -> None:
-        """Learn from one long run of classes, in which ``END`` closes every
-        document.  ``begun`` and ``done`` are the shares of the whole training
-        before and after it; steps become smaller with them."""
-        if not len(classes):
-            return
-        weights, net = self.weights, Network(*self.weights)
-        # The run is cut into streams of equal length; its first tokens fill up the last one.
-        length = -(-len(classes) // streams)
-        rows = np.concatenate([np.full((streams, 1), END), np.resize(classes, (streams, length))], axis=1)
-        h = np.zeros((streams, UNITS), np.float32)
-        for begin in range(0, length, WINDOW):
-            self.count += 1
-            seen, wanted = rows[:, begin:begin + WINDOW][:, :length - begin], rows[:, begin + 1:begin + 1 + WINDOW]
-            kept, states = [], []
-            for t in range(wanted.shape[1]):
-                h = h * (seen[:, t] != END)[:, None]
-                new, *rest = net.step(seen[:, t], h)
-                kept.append((h, *rest))
-                states.append(new)
-                h = new.astype(np.float32)
-            state = np.stack(states)
-            wrong = net.shares(state)
-            wrong[np.arange(len(states))[:, None], np.arange(streams), wanted.T] -= 1
-            wrong /= wanted.size
-            flat, flat_wrong = state.reshape(-1, UNITS), wrong.reshape(-1, CLASSES)
-            down, carried, inputs, inners = wrong @ net.v.T, np.zeros_like(h), [], []
-            for t in range(len(states) - 1, -1, -1):
-                before, z, r, n, inner = kept[t]
-                dh = down[t] + carried
-                dn = dh * (1 - z) * (1 - n * n)
-                gate = np.concatenate([dh * (before - n) * z * (1 - z), dn * inner * r * (1 - r)], axis=1)
-                back = np.concatenate([gate, dn * r], axis=1)
-                inners.append(back)
-                inputs.append(np.concatenate([gate, dn], axis=1))
-                carried = (dh * z + back @ net.u.T) * (seen[:, t] != END)[:, None]
-            read = seen.T[::-1].reshape(-1)
-            order = np.argsort(read, kind="stable")
-            known, first = np.unique(read[order], return_index=True)
-            dx = np.zeros_like(net.x)
-            dx[known] = np.add.reduceat(np.concatenate(inputs)[order], first)
-            dv, db = flat.T @ flat_wrong, flat_wrong.sum(0)
-            du = np.concatenate([k[0] for k in kept[::-1]]).T @ np.concatenate(inners)
-            rate = 0.01 * (1 - 0.9 * (begun + (done - begun) * min(begin + WINDOW, length) / length))
-            for w, g, m, s in zip(weights, (dx, du, dv, db), self.mean, self.square):
-                np.clip(g, -0.1, 0.1, out=g)
+def _slopes(net: Network, seen: np.ndarray, wanted: np.ndarray, h: np.ndarray, end: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The states after a window of tokens, and how the loss of each stacked
+    network changes with its weights.  Tokens are ordered by time, network and
+    stream."""
+    (steps, nets, streams), kinds = seen.shape, net.b.shape[1]
+    going, which, kept = (seen != end).astype(np.float32)[:, :, None], np.arange(nets)[:, None], []
+    inputs, table = seen + which * kinds, net.x.reshape(-1, 3 * UNITS)
+    for t in range(steps):
+        h = h * going[t]
+        own = np.ascontiguousarray(table.take(inputs[t], axis=0).mT)
+        new, inner = net.step(own, h)
+        kept.append((h, own, inner, new))
+        h = new
+
+    dx, du, dv, db = (np.zeros_like(w) for w in (net.x.mT, net.u, net.v, net.b))
+    classes, chosen, carried = np.eye(kinds, dtype=np.float32), (wanted + which * kinds) * streams + np.arange(streams), np.zeros_like(h)
+    of_classes, of_streams, share = np.ones(kinds, np.float32), np.ones(streams, np.float32), np.float32(1 / (steps * streams))
+    back = np.empty((nets, 3 * UNITS, streams), np.float32)
+    to_gates, to_inner = back[:, :2 * UNITS], back[:, 2 * UNITS:]
+    for t in range(steps - 1, -1, -1):
+        before, own, inner, after = kept[t]
+        wrong = net.v.mT @ after
+        wrong += net.b[:, :, None]
+        np.exp(wrong, out=wrong)
+        wrong *= (share / (of_classes @ wrong))[:, None]
+        wrong.reshape(-1)[chosen[t]] -= share
+        dv += after @ wrong.mT
+        db += wrong @ of_streams
+        down = net.v @ wrong
+        down += carried
+
+        gates, n = own[:, :2 * UNITS], own[:, 2 * UNITS:]
+        carried = down * gates[:, :UNITS]
+        to_update = before - n
+        to_update *= down
+        n *= n
+        np.subtract(1, n, out=n)
+        n *= down - carried
+        np.multiply(n, gates[:, UNITS:], out=to_inner)
+        np.subtract(1, gates, out=to_gates)
+        gates *= to_gates
+        gates[:, :UNITS] *= to_update
+        inner *= n
+        gates[:, UNITS:] *= inner
+        to_gates[:] = gates
+        carried += net.u @ back
+        carried *= going[t]
+        du += before @ back.mT
+        dx += own @ classes.take(seen[t], axis=0)
+    return h, [dx.mT, du, dv, db]
+
+
+def read_runs(weights: list[np.ndarray], runs: list[np.ndarray], begun: float, done: float,
+              streams: int = 128, end: int = END) -> list[list[np.ndarray]]:
+    """What each of several runs of classes teaches a network with ``weights``,
+    by backpropagation through windows of ``WINDOW`` tokens.  ``end`` closes every
+    document of a run.  ``begun`` and ``done`` are the shares of the whole
+    training before and after the runs; steps become smaller with them.
+
+    Runs do not influence one another.  They are read side by side because work on
+    a few large arrays takes less time than on many small ones."""
+    order = sorted(range(len(runs)), key=lambda i: -len(runs[i]))
+    # A run is cut into streams of equal length; its first tokens fill up the last one.
+    length = np.array([-(-len(runs[i]) // streams) for i in order])
+    rows = [np.concatenate([np.full((1, streams), end), np.resize(runs[i], (streams, n)).T]) for i, n in zip(order, length)]
+    weights = [np.repeat(w[None], len(runs), axis=0) for w in weights]
+    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    h = np.zeros((len(runs), UNITS, streams), np.float32)
+    for count, begin in enumerate(range(0, int(length.max(initial=0)), WINDOW), 1):
+        # Runs that fill the window are read together, those that end in it alone.
+        whole, live = int((length >= begin + WINDOW).sum()), int((length > begin).sum())
+        for own in [slice(0, whole)] * (whole > 0) + [slice(i, i + 1) for i in range(whole, live)]:
+            stop = min(begin + WINDOW, int(length[own][0]))
+            tokens = np.stack([r[begin:stop + 1] for r in rows[own]], axis=1, dtype=np.int64)
+            h[own], slopes = _slopes(Network(*(w[own] for w in weights)), tokens[:-1], tokens[1:], h[own], end)
+            rate = (0.01 * (1 - 0.9 * (begun + (done - begun) * stop / length[own]))).astype(np.float32)
+            for w, g, m, s in zip(weights, slopes, mean, square):
+                g, w, m, s = np.clip(g, -0.1, 0.1), w[own], m[own], s[own]
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
-                w -= rate * (m / (1 - 0.9**self.count)) / (np.sqrt(s / (1 - 0.99**self.count)) + 1e-7)
+                w -= rate.reshape(-1, *[1] * (w.ndim - 1)) * (m / (1 - 0.9**count)) / (np.sqrt(s / (1 - 0.99**count)) + 1e-7)
+    return [[w[order.index(i)] for w in weights] for i in range(len(runs))]
 
 
 def new_weights(shares: np.ndarray, seed: int = 3) -> list[np.ndarray]:
@@ -177,10 +213,10 @@ def new_weights(shares: np.ndarray, seed: int = 3) -> list[np.ndarray]:
 def train_network(classes: np.ndarray, streams: int = 128, epochs: int = 3, seed: int = 3) -> Network:
     """Fit a network to one long run of classes, in which ``END`` closes every
     document."""
-    trainer = Trainer(new_weights(np.bincount(classes, minlength=CLASSES), seed))
+    weights = new_weights(np.bincount(classes, minlength=CLASSES), seed)
     for epoch in range(epochs):
-        trainer.read(classes, epoch / epochs, (epoch + 1) / epochs, streams)
-    return Network(*trainer.weights)
+        weights, = read_runs(weights, [classes], epoch / epochs, (epoch + 1) / epochs, streams)
+    return Network(*weights)
 
 
 def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
@@ -191,16 +227,21 @@ def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
     shares = np.zeros(CLASSES)
     for row in runs.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total")).collect():
         shares[row["pos"]] = row["total"]
-    weights = new_weights(shares)
+    x, u, v, b = new_weights(shares)
+    # A class that no run has keeps its first weights: there is nothing to learn about it.
+    found = np.union1d(np.flatnonzero(shares), END)
+    weights = [x[found], u, v[:, found], b[found]]
+    place = np.zeros(CLASSES, np.uint8)
+    place[found] = np.arange(len(found))
 
     def read_all(weights: list[np.ndarray], epoch: int):
         def work(batches):
             for batch in batches:
-                for run in batch.column(0):
-                    trainer, classes = Trainer(weights), np.frombuffer(run.as_buffer(), np.uint8).astype(np.int64)
-                    trainer.read(classes, epoch / epochs, (epoch + 1) / epochs)
-                    learned = np.concatenate([w.ravel() for w in trainer.weights]).astype(np.float64) * len(classes)
-                    yield pa.RecordBatch.from_arrays([pa.array([learned.tolist()]), pa.array([len(classes)])], ["weights", "tokens"])
+                for first in range(0, len(batch), RUNS):
+                    read = [place[np.frombuffer(run.as_buffer(), np.uint8)] for run in batch.column(0)[first:first + RUNS]]
+                    for classes, taught in zip(read, read_runs(weights, read, epoch / epochs, (epoch + 1) / epochs, end=int(place[END]))):
+                        learned = np.concatenate([w.ravel() for w in taught]).astype(np.float64) * len(classes)
+                        yield pa.RecordBatch.from_arrays([pa.array([learned.tolist()]), pa.array([len(classes)])], ["weights", "tokens"])
         return work
 
     cuts = np.cumsum([w.size for w in weights])[:-1]
@@ -211,7 +252,8 @@ def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
             (F.sum("col") / F.sum("tokens")).alias("mean")).where("mean IS NOT NULL").toPandas().sort_values("pos")["mean"].to_numpy()
         if len(mean):
             weights = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(mean, cuts), weights)]
-    return Network(*weights)
+    x[found], u, v[:, found], b[found] = weights
+    return Network(x, u, v, b)
 
 
 @dataclass
@@ -418,4 +460,4 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
             "score": network.score(classes, first) / np.log(10) + add(share)})
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _with_counts(grouped(documents, size // GROUP_BYTES + 1), vocabulary, buckets, score, schema)
+    return _with_counts(grouped(documents, size // SCORED_BYTES + 1), vocabulary, buckets, score, schema)

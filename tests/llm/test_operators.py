@@ -290,6 +290,32 @@ def test_averaged_weights_learn_the_order_of_each_task(spark):
     assert (right > wrong + 1).all()
 
 
+def test_runs_read_side_by_side_teach_the_same_as_alone():
+    rng, weights = np.random.default_rng(4), language_model.new_weights(np.ones(language_model.CLASSES))
+    runs = [rng.integers(0, language_model.CLASSES, n) for n in (9000, 0, 21_000, 100)]
+    for run, taught in zip(runs, language_model.read_runs(weights, runs, 0, 1 / 3)):
+        alone, = language_model.read_runs(weights, [run], 0, 1 / 3)
+        assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(alone, taught))
+        assert len(run) == 0 or not np.allclose(taught[3], weights[3], atol=1e-3)
+
+
+def test_slopes_are_those_of_the_loss():
+    end, rng = language_model.END, np.random.default_rng(5)
+    weights = [w + rng.normal(0, 0.3, w.shape) for w in language_model.new_weights(np.ones(language_model.CLASSES))]
+    text = np.array([3, 9, 3, 40, 9, end])
+    loss = lambda: -language_model.Network(*weights).score(text, np.array([0, len(text)]))[0] / len(text)
+    seen = np.concatenate([[end], text])[:, None, None]
+    start = np.zeros((1, language_model.UNITS, 1))
+    _, slopes = language_model._slopes(language_model.Network(*(w[None] for w in weights)), seen[:-1], seen[1:], start, end)
+    for weight, slope in zip(weights, slopes):
+        at = np.unravel_index(np.abs(slope[0]).argmax(), weight.shape)
+        weight[at] += 1e-4
+        more = loss()
+        weight[at] -= 2e-4
+        assert (more - loss()) / 2e-4 == pytest.approx(slope[0][at], rel=1e-3)
+        weight[at] += 1e-4
+
+
 def test_network_probabilities_sum_to_one():
     net = language_model.train_network(np.tile([1, 2, 3, language_model.END], 2000))
     one = np.array([net.score(np.array([c]), np.array([0, 1]))[0] for c in range(language_model.CLASSES)])
