@@ -38,8 +38,9 @@ TOP_WORDS, COUNT_CLASSES = 32, 40
 UNKNOWN, END = TOP_WORDS + COUNT_CLASSES, TOP_WORDS + COUNT_CLASSES + 1
 CLASSES = END + 1
 UNITS, WINDOW = 24, 32
-# Runs of text that a task learns from side by side.
-RUNS = 8
+# Most runs of text that a task learns from side by side, and most texts that it scores so.
+RUNS, TEXTS = 12, 512
+LETTERS = np.where(SPACE, np.uint8(32), FOLD)
 TOP = pa.struct([("hash", pa.int64()), ("count", pa.int64())])
 
 
@@ -54,6 +55,40 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([np.searchsorted(hashes, edges), [len(hashes)]])
 
 
+def _ranks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every hash among the different ones in order, and how often
+    each different one occurs."""
+    # Hashes that carry their index in the lowest bits sort much faster than by argsort.
+    # Only hashes that differ in no other bits can come out of order.
+    bits = np.uint64(len(hashes).bit_length())
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)) & ((np.uint64(1) << bits) - np.uint64(1))
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(hashes, kind="stable")
+        ordered = hashes[order]
+    new = np.ones(len(hashes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    ranks = np.empty(len(hashes), np.int64)
+    ranks[order] = np.cumsum(new) - 1
+    return ranks, np.diff(np.flatnonzero(new), append=len(hashes))
+
+
+def _step(own: np.ndarray, before: np.ndarray, inner: np.ndarray, after: np.ndarray) -> None:
+    """Write the states that follow ``before`` to ``after``.  ``own``, half the
+    inputs of the gates and those of the new state, becomes the gates and what is
+    new in the state; ``inner`` is the last state's part in that."""
+    gates, n = own[..., :2 * UNITS, :], own[..., 2 * UNITS:, :]
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    np.multiply(gates[..., UNITS:, :], inner, out=after)
+    n += after
+    np.tanh(n, out=n)
+    np.subtract(before, n, out=after)
+    after *= gates[..., :UNITS, :]
+    after += n
+
+
 @dataclass
 class Network:
     """A gated recurrent unit over token classes, with a softmax over the next
@@ -65,23 +100,10 @@ class Network:
     v: np.ndarray  # outputs by class
     b: np.ndarray
 
-    def step(self, own: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one token per column; return the new state and the last one's part
-        in it.  ``own``, the inputs of the tokens, becomes the gates and what is
-        new in the state."""
-        before, gates, n = self.u.mT @ h, own[..., :2 * UNITS, :], own[..., 2 * UNITS:, :]
-        gates += before[..., :2 * UNITS, :]
-        gates *= 0.5
-        np.tanh(gates, out=gates)
-        gates *= 0.5
-        gates += 0.5
-        inner = before[..., 2 * UNITS:, :]
-        n += gates[..., UNITS:, :] * inner
-        np.tanh(n, out=n)
-        new = h - n
-        new *= gates[..., :UNITS, :]
-        new += n
-        return new, inner
+    def halved(self) -> tuple[np.ndarray, np.ndarray]:
+        """``x`` and the transposed ``u`` as a step reads them: gates take half their inputs."""
+        half = np.repeat(np.array([0.5, 1], self.u.dtype), [2 * UNITS, UNITS])
+        return self.x * half, np.ascontiguousarray((self.u * half).mT)
 
     def score(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of the classes of each document, ``first[i]`` to
@@ -90,84 +112,124 @@ class Network:
         learned = self.v.any(axis=0)
         learned[END] = True
         place, fixed = np.cumsum(learned) - 1, float(np.exp(self.b[~learned]).sum())
-        v, b, ones = np.ascontiguousarray(self.v[:, learned].T), self.b[learned][:, None], np.ones(learned.sum(), np.float32)
+        v, b, ones = np.ascontiguousarray(self.v[:, learned].T), self.b[learned][:, None], np.ones(learned.sum(), self.v.dtype)
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
         size, start, total = size[order], first[:-1][order], np.zeros(len(order))
-        h, last = np.zeros((UNITS, len(order)), np.float32), np.full(len(order), END)
-        longest = int(size.max(initial=0))
-        for begin in range(0, longest, WINDOW):
-            states, tokens, rows = [], [], []
-            for t in range(begin, min(begin + WINDOW, longest)):
-                live = int(np.searchsorted(-size, -t, "left"))
-                h = self.step(np.ascontiguousarray(self.x.take(last[:live], axis=0).T), h[:, :live])[0]
-                last = classes[start[:live] + t]
-                states.append(h)
-                tokens.append(last)
-                rows.append(np.arange(live))
-            states, tokens, rows = np.concatenate(states, axis=1), np.concatenate(tokens), np.concatenate(rows)
-            for i in range(0, len(rows), 4096):
-                part = slice(i, i + 4096)
-                out, own = v @ states[:, part], tokens[part]
-                out += b
-                chosen = np.where(learned[own], out[place[own], np.arange(len(own))], self.b[own])
-                # States lie between -1 and 1, so the exponentials stay finite.
-                total += np.bincount(rows[part], chosen - np.log(ones @ np.exp(out, out=out) + fixed), len(total))
+        x, u = self.halved()
+        # Texts of like length are read together, as many as fit the processor's cache.
+        for left in range(0, len(order), TEXTS):
+            own_size, own_start = size[left:left + TEXTS], start[left:left + TEXTS]
+            longest = int(own_size.max(initial=0))
+            reading = np.searchsorted(-own_size, -np.arange(longest), "left").tolist()
+            h, last = np.zeros((UNITS, len(own_size)), self.u.dtype), np.full(len(own_size), END)
+            for begin in range(0, longest, WINDOW):
+                live = reading[begin:begin + WINDOW]
+                states, tokens = np.empty((UNITS, sum(live)), h.dtype), np.empty(sum(live), np.int64)
+                done = 0
+                for t, n in enumerate(live, begin):
+                    h = h[:, :n]
+                    own, before = np.ascontiguousarray(x.take(last[:n], axis=0).T), u @ h
+                    own[:2 * UNITS] += before[:2 * UNITS]
+                    after = np.empty_like(h)
+                    _step(own, h, before[2 * UNITS:], after)
+                    h, last = after, classes[own_start[:n] + t]
+                    states[:, done:done + n], tokens[done:done + n] = h, last
+                    done += n
+                rows = np.concatenate([np.arange(n) for n in live])
+                for i in range(0, len(rows), 4096):
+                    part = slice(i, i + 4096)
+                    out, own = v @ states[:, part], tokens[part]
+                    out += b
+                    chosen = np.where(learned[own], out[place[own], np.arange(len(own))], self.b[own])
+                    # States lie between -1 and 1, so the exponentials stay finite.
+                    total[left:left + TEXTS] += np.bincount(
+                        rows[part], chosen - np.log(ones @ np.exp(out, out=out) + fixed), len(own_size))
         out = np.zeros(len(order))
         out[order] = total
         return out
 
 
-def _slopes(net: Network, seen: np.ndarray, wanted: np.ndarray, h: np.ndarray, end: int) -> tuple[np.ndarray, list[np.ndarray]]:
+class Room:
+    """Arrays that every window writes anew, so that it need not ask the system for
+    memory each time."""
+
+    def __init__(self, kind: np.dtype):
+        self.kind, self.kept = kind, {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        size = int(np.prod(shape))
+        if name not in self.kept or self.kept[name].size < size:
+            self.kept[name] = np.empty(size, self.kind)
+        return self.kept[name][:size].reshape(shape)
+
+
+def _slopes(net: Network, seen: np.ndarray, wanted: np.ndarray, h: np.ndarray, end: int,
+            room: Room | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
     """The states after a window of tokens, and how the loss of each stacked
     network changes with its weights.  Tokens are ordered by time, network and
     stream."""
-    (steps, nets, streams), kinds = seen.shape, net.b.shape[1]
-    going, which, kept = (seen != end).astype(np.float32)[:, :, None], np.arange(nets)[:, None], []
-    inputs, table = seen + which * kinds, net.x.reshape(-1, 3 * UNITS)
+    (steps, nets, streams), kinds, kind = seen.shape, net.b.shape[1], net.u.dtype
+    room = room or Room(kind)
+    which = np.arange(nets)[:, None]
+    # After the end of a document the state begins anew.
+    at, *ended = np.nonzero(seen == end)
+    cuts = np.searchsorted(at, np.arange(steps + 1)).tolist()
+    ended = [(ended[0][a:b], slice(None), ended[1][a:b]) for a, b in zip(cuts, cuts[1:])]
+    x, u = net.halved()
+    inputs, table, to_gates, to_new = seen + which * kinds, x.reshape(-1, 3 * UNITS), u[:, :2 * UNITS], u[:, 2 * UNITS:]
+    states, owns = room.array("states", steps + 1, nets, UNITS + 1, streams), room.array("owns", steps, nets, 3 * UNITS, streams)
+    inners, before = room.array("inners", steps, nets, UNITS, streams), room.array("before", nets, UNITS, streams)
+    pair, rows = room.array("pair", nets, 2 * UNITS, streams), room.array("rows", nets, streams, 3 * UNITS)
+    # A last row of ones carries the constants of the outputs.
+    states[0, :, :UNITS], states[:, :, UNITS] = h, 1
     for t in range(steps):
-        h = h * going[t]
-        own = np.ascontiguousarray(table.take(inputs[t], axis=0).mT)
-        new, inner = net.step(own, h)
-        kept.append((h, own, inner, new))
-        h = new
-
-    dx, du, dv, db = (np.zeros_like(w) for w in (net.x.mT, net.u, net.v, net.b))
-    classes, chosen, carried = np.eye(kinds, dtype=np.float32), (wanted + which * kinds) * streams + np.arange(streams), np.zeros_like(h)
-    of_classes, of_streams, share = np.ones(kinds, np.float32), np.ones(streams, np.float32), np.float32(1 / (steps * streams))
-    back = np.empty((nets, 3 * UNITS, streams), np.float32)
-    to_gates, to_inner = back[:, :2 * UNITS], back[:, 2 * UNITS:]
+        own, inner = owns[t], inners[t]
+        before[:] = states[t, :, :UNITS]
+        before[ended[t]] = 0
+        own[:] = table.take(inputs[t], axis=0, out=rows, mode="clip").mT
+        own[:, :2 * UNITS] += np.matmul(to_gates, before, out=pair)
+        _step(own, before, np.matmul(to_new, before, out=inner), states[t + 1, :, :UNITS])
+    h = states[steps, :, :UNITS].copy()
+
+    outputs = np.ascontiguousarray(np.concatenate([net.v, net.b[:, None]], axis=1).mT)
+    from_gates, from_new = net.u[..., :2 * UNITS].copy(), net.u[..., 2 * UNITS:].copy()
+    dx, du, dv = (np.zeros((nets, *shape), kind) for shape in ((3 * UNITS, kinds), (3 * UNITS, UNITS), (kinds, UNITS + 1)))
+    classes, chosen, carried = np.eye(kinds, dtype=kind), (wanted + which * kinds) * streams + np.arange(streams), np.zeros_like(h)
+    of_classes, share = np.ones(kinds, kind), kind.type(1 / (steps * streams))
+    wrong, hot, down = room.array("wrong", nets, kinds, streams), room.array("hot", nets, streams, kinds), room.array("down", nets, UNITS, streams)
     for t in range(steps - 1, -1, -1):
-        before, own, inner, after = kept[t]
-        wrong = net.v.mT @ after
-        wrong += net.b[:, :, None]
+        own, inner, after = owns[t], inners[t], states[t + 1]
+        np.matmul(outputs, after, out=wrong)
         np.exp(wrong, out=wrong)
         wrong *= (share / (of_classes @ wrong))[:, None]
         wrong.reshape(-1)[chosen[t]] -= share
-        dv += after @ wrong.mT
-        db += wrong @ of_streams
-        down = net.v @ wrong
+        dv += wrong @ after.mT
+        np.matmul(net.v, wrong, out=down)
         down += carried
 
-        gates, n = own[:, :2 * UNITS], own[:, 2 * UNITS:]
-        carried = down * gates[:, :UNITS]
-        to_update = before - n
+        gates, n, to_update = own[:, :2 * UNITS], own[:, 2 * UNITS:], after[:, :UNITS]
+        before[:] = states[t, :, :UNITS]
+        before[ended[t]] = 0
+        np.multiply(down, gates[:, :UNITS], out=carried)
+        np.subtract(before, n, out=to_update)
         to_update *= down
+        down -= carried
         n *= n
         np.subtract(1, n, out=n)
-        n *= down - carried
-        np.multiply(n, gates[:, UNITS:], out=to_inner)
-        np.subtract(1, gates, out=to_gates)
-        gates *= to_gates
-        gates[:, :UNITS] *= to_update
+        n *= down
+        np.multiply(n, gates[:, UNITS:], out=down)
         inner *= n
+        gates *= np.subtract(1, gates, out=pair)
+        gates[:, :UNITS] *= to_update
         gates[:, UNITS:] *= inner
-        to_gates[:] = gates
-        carried += net.u @ back
-        carried *= going[t]
-        du += before @ back.mT
-        dx += own @ classes.take(seen[t], axis=0)
-    return h, [dx.mT, du, dv, db]
+        carried += from_gates @ gates
+        carried += from_new @ down
+        carried[ended[t]] = 0
+        du[:, :2 * UNITS] += gates @ before.mT
+        du[:, 2 * UNITS:] += down @ before.mT
+        dx += own @ classes.take(seen[t], axis=0, out=hot, mode="clip")
+    return h, [np.ascontiguousarray(w) for w in (dx.mT, du.mT, dv[..., :UNITS].mT, dv[..., UNITS])]
 
 
 def read_runs(weights: list[np.ndarray], runs: list[np.ndarray], begun: float, done: float,
@@ -185,14 +247,14 @@ def read_runs(weights: list[np.ndarray], runs: list[np.ndarray], begun: float, d
     rows = [np.concatenate([np.full((1, streams), end), np.resize(runs[i], (streams, n)).T]) for i, n in zip(order, length)]
     weights = [np.repeat(w[None], len(runs), axis=0) for w in weights]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    h = np.zeros((len(runs), UNITS, streams), np.float32)
+    h, room = np.zeros((len(runs), UNITS, streams), np.float32), Room(np.dtype(np.float32))
     for count, begin in enumerate(range(0, int(length.max(initial=0)), WINDOW), 1):
         # Runs that fill the window are read together, those that end in it alone.
         whole, live = int((length >= begin + WINDOW).sum()), int((length > begin).sum())
         for own in [slice(0, whole)] * (whole > 0) + [slice(i, i + 1) for i in range(whole, live)]:
             stop = min(begin + WINDOW, int(length[own][0]))
             tokens = np.stack([r[begin:stop + 1] for r in rows[own]], axis=1, dtype=np.int64)
-            h[own], slopes = _slopes(Network(*(w[own] for w in weights)), tokens[:-1], tokens[1:], h[own], end)
+            h[own], slopes = _slopes(Network(*(w[own] for w in weights)), tokens[:-1], tokens[1:], h[own], end, room)
             rate = (0.01 * (1 - 0.9 * (begun + (done - begun) * stop / length[own]))).astype(np.float32)
             for w, g, m, s in zip(weights, slopes, mean, square):
                 g, w, m, s = np.clip(g, -0.1, 0.1), w[own], m[own], s[own]
@@ -237,8 +299,9 @@ def train_on_all(runs: DataFrame, epochs: int = 3) -> Network:
     def read_all(weights: list[np.ndarray], epoch: int):
         def work(batches):
             for batch in batches:
-                for first in range(0, len(batch), RUNS):
-                    read = [place[np.frombuffer(run.as_buffer(), np.uint8)] for run in batch.column(0)[first:first + RUNS]]
+                # In sets of like size: a few runs left over would take longer each.
+                for own in np.array_split(np.arange(len(batch)), -(-len(batch) // RUNS) or 1):
+                    read = [place[np.frombuffer(batch.column(0)[int(i)].as_buffer(), np.uint8)] for i in own]
                     for classes, taught in zip(read, read_runs(weights, read, epoch / epochs, (epoch + 1) / epochs, end=int(place[END]))):
                         learned = np.concatenate([w.ravel() for w in taught]).astype(np.float64) * len(classes)
                         yield pa.RecordBatch.from_arrays([pa.array([learned.tolist()]), pa.array([len(classes)])], ["weights", "tokens"])
@@ -311,13 +374,14 @@ def count_words(documents: DataFrame, buckets: int) -> DataFrame:
         total, "bucket long, hashes binary, counts binary, tokens long, kinds long, top array<struct<hash: long, count: long>>, mass array<double>")
 
 
-def _letters(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The bytes of a column of texts, slice by slice: first and last row, and the
-    bytes with A-Z as a-z and white space as a space."""
+def _letters(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The bytes of a column of texts, slice by slice: first and last row, the
+    bytes with A-Z as a-z and white space as a space, and 256 times each byte plus
+    the next one."""
     buffer, offsets = text_buffer(text)
     for a, b in slices(offsets):
-        own = buffer[offsets[a]:offsets[b]]
-        yield a, b, np.where(SPACE[own], 32, FOLD[own]).astype(np.int64)
+        letters = LETTERS[buffer[offsets[a]:offsets[b]]]
+        yield a, b, letters, letters[:-1].astype(np.uint16) << 8 | letters[1:]
 
 
 def learn_spelling(documents: DataFrame) -> np.ndarray:
@@ -327,8 +391,8 @@ def learn_spelling(documents: DataFrame) -> np.ndarray:
     def count(batches):
         pairs = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for _, _, letters in _letters(batch.column(0)):
-                pairs += np.bincount(letters[:-1] * 256 + letters[1:], minlength=1 << 16)
+            for _, _, _, follow in _letters(batch.column(0)):
+                pairs += np.bincount(follow, minlength=1 << 16)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "count"])
 
@@ -345,9 +409,9 @@ def learn_spelling(documents: DataFrame) -> np.ndarray:
 def spell(text: pa.Array, words: Words, spelling: np.ndarray) -> np.ndarray:
     """Base-10 logarithm of the probability of every word's spelling."""
     out = [np.zeros(0)]
-    for a, b, letters in _letters(text):
+    for a, b, letters, follow in _letters(text):
         start, end = (x[words.first[a]:words.first[b]] for x in (words.start, words.end))
-        steps = np.cumsum(np.concatenate([[0], spelling[letters[:-1], letters[1:]]]))
+        steps = np.cumsum(np.concatenate([[0], spelling.reshape(-1)[follow]]))
         out.append(spelling[32, letters[start]] + steps[end - 1] - steps[start] + spelling[letters[end - 1], 32])
     return np.concatenate(out)
 
@@ -392,7 +456,7 @@ def _with_counts(documents: DataFrame, vocabulary: DataFrame, buckets: int, work
         words = _group_words(table.column("text"))
         order = np.argsort(answers.column("bucket").to_numpy()) if answers.num_rows else []
         counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(answers.column("counts")[int(i)].as_buffer(), np.int64) for i in order)])
-        return work(table, words, counts[np.unique(words.hash, return_inverse=True)[1]])
+        return work(table, words, counts[_ranks(words.hash)[0]])
 
     asked = documents.groupBy("group").applyInArrow(ask, "bucket long, group long, asked binary")
     answers = asked.groupBy("bucket").cogroup(vocabulary.select("bucket", "hashes", "counts").groupBy("bucket")).applyInArrow(
@@ -432,7 +496,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def run_of_classes(table: pa.Table, words: Words, count: np.ndarray) -> pa.Table:
         # A training text counts itself; without its own words it looks like a new one.
-        _, own, repeats = np.unique(mix(words.hash ^ mix(words.doc.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
+        own, repeats = _ranks(mix(words.hash ^ mix(words.doc.astype(np.uint64) + np.uint64(1))))
         at, ends, first = _token_places(words)
         classes = np.full(first[-1], END, np.uint8)
         classes[at] = counts.classes(words.hash, np.maximum(count - repeats[own], 0))

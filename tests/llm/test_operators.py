@@ -299,6 +299,25 @@ def test_runs_read_side_by_side_teach_the_same_as_alone():
         assert len(run) == 0 or not np.allclose(taught[3], weights[3], atol=1e-3)
 
 
+def test_texts_scored_in_sets_score_the_same_as_alone(monkeypatch):
+    monkeypatch.setattr(language_model, "TEXTS", 3)
+    rng = np.random.default_rng(6)
+    net = language_model.Network(*(w + rng.normal(0, 0.3, w.shape) for w in language_model.new_weights(np.ones(language_model.CLASSES))))
+    texts = [rng.integers(0, language_model.CLASSES, n) for n in (5, 70, 1, 33, 32, 5, 64)]
+    together = net.score(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert np.allclose(together, [net.score(t, np.array([0, len(t)]))[0] for t in texts])
+
+
+def test_ranks_of_hashes_are_those_of_their_order():
+    rng = np.random.default_rng(7)
+    # Hashes that differ only in their lowest bits, others, and none.
+    for hashes in (rng.integers(0, 9, 500), rng.integers(0, 2**63, 500).repeat(2), rng.integers(0, 9, 0)):
+        hashes = rng.permutation(hashes.astype(np.uint64))
+        ranks, repeats = language_model._ranks(hashes)
+        _, wanted, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        assert ranks.tolist() == wanted.tolist() and repeats.tolist() == counts.tolist()
+
+
 def test_slopes_are_those_of_the_loss():
     end, rng = language_model.END, np.random.default_rng(5)
     weights = [w + rng.normal(0, 0.3, w.shape) for w in language_model.new_weights(np.ones(language_model.CLASSES))]
